@@ -23,213 +23,223 @@ def _d(day) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
-_M_FIRST, _M_LAST, _M_NEXT = _d(first_day(M)), _d(last_day(M)), _d(first_day(shift_month(M, 1)))
-
-_LEDGER_CTE = f"""
-scoped AS (
-  SELECT * FROM ledger_days
-  WHERE run_date >= {_M_FIRST} AND run_date < {_M_NEXT}
-    AND source_system IN ('LOAN', 'CARD') AND starts_with(ledger_code, '14')
-    AND currency_key = 1 AND charge_flag = 'N'
-),
-latest_party AS (
-  SELECT DISTINCT party_id, debtor_type FROM parties
-  WHERE snapshot_day = (SELECT max(snapshot_day) FROM parties)
-),
-clients AS (
-  SELECT DISTINCT party_id, segment AS client_segment, client_code FROM parties WHERE is_deleted = 'N'
-),
-rollup AS (
-  SELECT s.account_id, s.currency, s.party_id, s.day, s.source_system, s.segment,
-         lp.debtor_type, c.client_segment, c.client_code,
-         max(CASE WHEN trim(s.product_code) = 'CTEORD' THEN 'CTAACT' ELSE trim(s.product_code) END) AS product,
-         coalesce(CAST(sum(s.closing_balance) AS DECIMAL(23, 6)), 0) AS closing_total,
-         sum(s.average_balance) AS average_total
-  FROM scoped s
-  LEFT JOIN latest_party lp ON s.party_id = lp.party_id
-  LEFT JOIN clients c ON s.party_id = c.party_id
-  GROUP BY s.account_id, s.currency, s.party_id, s.day, s.source_system, s.segment,
-           lp.debtor_type, c.client_segment, c.client_code
-),
-master AS (SELECT DISTINCT account_id, party_id, product FROM rollup)"""
-
-_BENEFIT_CTE = f"""
-cards_m AS (
-  SELECT DISTINCT account_id FROM account_snapshots WHERE app_code = 'CARD' AND run_date = {_M_LAST}
-),
-card_accts AS (SELECT DISTINCT account_id FROM account_snapshots WHERE app_code = 'CARD'),
-loans AS (SELECT DISTINCT account_id FROM account_snapshots WHERE app_code = 'LOAN'),
-benefit_accounts AS (
-  SELECT b.account_id, b.new_account_id, c1.account_id AS card_key, c2.account_id AS new_card_key,
-         b.action, b.executed_on
-  FROM benefits b
-  LEFT JOIN cards_m c1 ON b.account_id = c1.account_id
-  LEFT JOIN cards_m c2 ON b.new_account_id = c2.account_id
-),
-pairs AS (
-  SELECT account_id AS account_key, card_key, executed_on FROM benefit_accounts
-  UNION ALL
-  SELECT new_account_id AS account_key, new_card_key AS card_key, executed_on FROM benefit_accounts
-),
-latest_benefit AS (
-  SELECT g.account_key, g.card_key, g.latest_benefit_on, {_ym('g.latest_benefit_on')} AS benefit_month,
-         {_ym("(g.latest_benefit_on + CASE WHEN l.account_id IS NOT NULL THEN INTERVAL 6 MONTH ELSE INTERVAL 12 MONTH END)")} AS release_month
-  FROM (SELECT account_key, card_key, max(executed_on) AS latest_benefit_on FROM pairs GROUP BY account_key, card_key) g
-  LEFT JOIN loans l ON g.account_key = l.account_id
-),
-zero_months AS (
-  SELECT account_id, {_ym('day')} AS month, count(DISTINCT day) AS days
-  FROM card_days WHERE day >= DATE '2021-01-01'
-  GROUP BY account_id, {_ym('day')}
-  HAVING NOT bool_or(coalesce(balance > 0, false))
-),
-reduced AS (
-  SELECT DISTINCT k AS account_id FROM (
-    SELECT account_id AS k FROM benefits WHERE action NOT IN ('Skip', 'Freeze')
-    UNION ALL SELECT new_account_id AS k FROM benefits WHERE action NOT IN ('Skip', 'Freeze')
-  ) WHERE k IS NOT NULL
-),
-redkeys AS (
-  SELECT DISTINCT k AS account_id FROM (
-    SELECT account_id AS k FROM benefits WHERE action = 'Reduction'
-    UNION ALL SELECT new_account_id AS k FROM benefits WHERE action = 'Reduction'
-  ) WHERE k IS NOT NULL
-),
-first_due AS (
-  SELECT new_account_id AS account_id, max(first_due_on) AS first_due_on FROM benefits
-  WHERE new_account_id IS NOT NULL AND first_due_on IS NOT NULL GROUP BY new_account_id
-)"""
-
-_B6 = shift_month(M, -6)
-_FEATURES_CTE = f"""{_LEDGER_CTE},{_BENEFIT_CTE},
-rkeys AS (SELECT DISTINCT new_account_id AS key FROM benefits WHERE new_account_id IS NOT NULL),
-snap_m AS (SELECT account_id, currency FROM account_snapshots WHERE run_date = {_M_LAST}),
-resched AS (
-  SELECT DISTINCT m.account_id, k.key AS new_account_id, s.currency, m.product
-  FROM rkeys k LEFT JOIN master m ON m.account_id = k.key LEFT JOIN snap_m s ON s.account_id = m.account_id
-),
-base AS (SELECT account_id, currency FROM resched WHERE account_id IS NOT NULL),
-lmonthly AS (
-  SELECT account_id, {_ym('day')} AS month, max(days_overdue) AS days_overdue FROM loan_days
-  WHERE day >= {_d(first_day(shift_month(M, -5)))} AND day < {_M_NEXT} GROUP BY account_id, {_ym('day')}
-),
-lo AS (
-  SELECT l.account_id, l.day, l.principal, {_ym('l.day')} AS m,
-         {_ym('f.first_due_on')} AS m1, {_ym("(f.first_due_on + INTERVAL 1 MONTH)")} AS m2
-  FROM loan_days l JOIN first_due f USING (account_id) WHERE l.principal IS NOT NULL
-),
-ob AS (
-  SELECT account_id,
-         arg_max(principal, struct_pack(d := day, p := principal)) FILTER (WHERE m = m1) AS p1,
-         arg_max(principal, struct_pack(d := day, p := principal)) FILTER (WHERE m = m2) AS p2
-  FROM lo GROUP BY account_id
-),
-opening AS (
-  SELECT f.account_id, f.first_due_on, coalesce(ob.p1, ob.p2) AS opening_balance
-  FROM first_due f LEFT JOIN ob USING (account_id)
-),
-closing AS (
-  SELECT account_id, max(principal) AS closing_balance FROM loan_days WHERE day = {_M_LAST} GROUP BY account_id
-),
-paid AS (
-  SELECT account_id,
-         max(instalments_pending) FILTER (WHERE {_ym('day')} = {_B6}) AS pending_before,
-         max(instalments_pending) FILTER (WHERE {_ym('day')} = {M}) AS pending_now,
-         CAST(max(instalments_pending) FILTER (WHERE {_ym('day')} = {_B6})
-              - max(instalments_pending) FILTER (WHERE {_ym('day')} = {M}) AS INTEGER) AS paid
-  FROM loan_days
-  WHERE (day >= {_d(first_day(_B6))} AND day < {_d(first_day(shift_month(_B6, 1)))})
-     OR (day >= {_M_FIRST} AND day < {_M_NEXT})
-  GROUP BY account_id
-),
-loan_features AS (
-  SELECT DISTINCT b.account_id, b.currency, lm.month, (r.account_id IS NOT NULL) AS reduced,
-         fd.first_due_on, o.opening_balance, c.closing_balance, lm.days_overdue,
-         CASE WHEN fd.first_due_on IS NOT NULL AND lm.month >= {_ym('fd.first_due_on')}
-                   AND lm.days_overdue BETWEEN 0 AND 8 THEN 1 ELSE 0 END AS on_time,
-         p.paid AS instalments_paid
-  FROM base b JOIN lmonthly lm ON lm.account_id = b.account_id
-  LEFT JOIN first_due fd ON fd.account_id = b.account_id
-  LEFT JOIN reduced r ON r.account_id = b.account_id
-  LEFT JOIN opening o ON o.account_id = b.account_id
-  LEFT JOIN closing c ON c.account_id = b.account_id
-  LEFT JOIN paid p ON p.account_id = b.account_id
-),
-cmonthly AS (
-  SELECT account_id, {_ym('day')} AS month, max(days_overdue) AS days_overdue FROM card_days
-  WHERE day >= {_d(first_day(shift_month(M, -11)))} AND day < {_M_NEXT} GROUP BY account_id, {_ym('day')}
-),
-card_features AS (
-  SELECT DISTINCT b.account_id, b.currency, cm.month,
-         CASE WHEN rk.account_id IS NOT NULL THEN 'minimum' ELSE 'full' END AS payer,
-         fd.first_due_on, cm.days_overdue,
-         CASE WHEN fd.first_due_on IS NOT NULL AND cm.month >= {_ym('fd.first_due_on')}
-                   AND cm.days_overdue BETWEEN 0 AND 8 THEN 1 ELSE 0 END AS on_time
-  FROM base b JOIN cmonthly cm ON cm.account_id = b.account_id
-  LEFT JOIN redkeys rk ON rk.account_id = b.account_id
-  LEFT JOIN first_due fd ON fd.account_id = b.account_id
-),"""
-
-
-def _loan_cure_sql(condition: str) -> str:
-    # Exact mean rounded half away from zero at 6 decimals, in integer micro-units.
-    return f"""(
-  SELECT {M} AS month, account_id,
-         CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(30, 0)) * CAST(0.000001 AS DECIMAL(7, 6))
-              AS DECIMAL(23, 6)) AS closing_converted
-  FROM (
-    SELECT account_id,
-           CAST(sum(CASE WHEN currency = '1001' THEN closing_balance * 4 ELSE closing_balance END) * 1000000 AS HUGEINT) AS s,
-           count(closing_balance) AS n,
-           count(DISTINCT CASE WHEN on_time = 1 THEN month END) AS k
-    FROM loan_features WHERE {condition} GROUP BY account_id
-  ) WHERE k = 6
-)"""
-
-
-_CURE_CTE = f"""{_FEATURES_CTE}
-loan_standard AS {_loan_cure_sql("NOT reduced AND closing_balance > 0 AND instalments_paid >= 6")},
-loan_reduced AS {_loan_cure_sql("reduced AND opening_balance > 0 AND closing_balance <= opening_balance * 0.8 AND instalments_paid >= 6")},
-card_minimum AS (
-  SELECT {M} AS month, account_id FROM card_features
-  WHERE payer = 'minimum' AND month BETWEEN {shift_month(M, -5)} AND {M}
-  GROUP BY account_id HAVING count(DISTINCT CASE WHEN on_time = 1 THEN month END) = 6
-),
-card_full AS (
-  SELECT {M} AS month, account_id FROM card_features
-  WHERE payer = 'full' AND month BETWEEN {shift_month(M, -11)} AND {M}
-  GROUP BY account_id HAVING count(DISTINCT CASE WHEN on_time = 1 THEN month END) = 12
-),
-cured AS (
-  SELECT DISTINCT month, account_id FROM (
-    SELECT month, account_id FROM loan_standard UNION ALL SELECT month, account_id FROM loan_reduced
-    UNION ALL SELECT month, account_id FROM card_minimum UNION ALL SELECT month, account_id FROM card_full)
-),
-hold_initial AS (
-  SELECT c.month, c.account_id, coalesce(b.release_month, k.release_month) AS release_month,
-         CASE WHEN c.month < b.release_month THEN 1 WHEN c.month < k.release_month THEN 1 ELSE 0 END AS held
-  FROM cured c LEFT JOIN latest_benefit b ON b.account_key = c.account_id
-  LEFT JOIN latest_benefit k ON k.card_key = c.account_id
-),
-released AS (
-  SELECT account_id, release_month, max(month) AS month FROM hold_initial
-  WHERE held = 0 AND account_id IN (SELECT account_id FROM card_accts)
-  GROUP BY account_id, release_month
-),
-schedule AS (
-  SELECT lb.account_key, lb.card_key, lb.latest_benefit_on, lb.benefit_month,
-         {_ym('''(lb.latest_benefit_on + CASE
-            WHEN lb.card_key IN (SELECT account_id FROM released) AND lb.latest_benefit_on < DATE '2022-10-01' THEN INTERVAL 6 MONTH
-            WHEN lb.account_key IN (SELECT account_id FROM loans) THEN INTERVAL 6 MONTH
-            ELSE INTERVAL 12 MONTH END)''')} AS release_month
-  FROM latest_benefit lb
-),
-hold_final AS (
-  SELECT c.month, c.account_id, coalesce(b.release_month, k.release_month) AS release_month,
-         CASE WHEN c.month < b.release_month THEN 1 WHEN c.month < k.release_month THEN 1 ELSE 0 END AS held
-  FROM cured c LEFT JOIN schedule b ON b.account_key = c.account_id
-  LEFT JOIN schedule k ON k.card_key = c.account_id
-)"""
+def _cure_ctes(M: int) -> dict[str, str]:
+    """The DuckDB CTE chains of the credit stages for process month ``M``."""
+    _M_FIRST, _M_LAST, _M_NEXT = _d(first_day(M)), _d(last_day(M)), _d(first_day(shift_month(M, 1)))
+
+    _LEDGER_CTE = f"""
+    scoped AS (
+      SELECT * FROM ledger_days
+      WHERE run_date >= {_M_FIRST} AND run_date < {_M_NEXT}
+        AND source_system IN ('LOAN', 'CARD') AND starts_with(ledger_code, '14')
+        AND currency_key = 1 AND charge_flag = 'N'
+    ),
+    latest_party AS (
+      SELECT DISTINCT party_id, debtor_type FROM parties
+      WHERE snapshot_day = (SELECT max(snapshot_day) FROM parties)
+    ),
+    clients AS (
+      SELECT DISTINCT party_id, segment AS client_segment, client_code FROM parties WHERE is_deleted = 'N'
+    ),
+    rollup AS (
+      SELECT s.account_id, s.currency, s.party_id, s.day, s.source_system, s.segment,
+             lp.debtor_type, c.client_segment, c.client_code,
+             max(CASE WHEN trim(s.product_code) = 'CTEORD' THEN 'CTAACT' ELSE trim(s.product_code) END) AS product,
+             coalesce(CAST(sum(s.closing_balance) AS DECIMAL(23, 6)), 0) AS closing_total,
+             sum(s.average_balance) AS average_total
+      FROM scoped s
+      LEFT JOIN latest_party lp ON s.party_id = lp.party_id
+      LEFT JOIN clients c ON s.party_id = c.party_id
+      GROUP BY s.account_id, s.currency, s.party_id, s.day, s.source_system, s.segment,
+               lp.debtor_type, c.client_segment, c.client_code
+    ),
+    master AS (SELECT DISTINCT account_id, party_id, product FROM rollup)"""
+
+    _BENEFIT_CTE = f"""
+    cards_m AS (
+      SELECT DISTINCT account_id FROM account_snapshots WHERE app_code = 'CARD' AND run_date = {_M_LAST}
+    ),
+    card_accts AS (SELECT DISTINCT account_id FROM account_snapshots WHERE app_code = 'CARD'),
+    loans AS (SELECT DISTINCT account_id FROM account_snapshots WHERE app_code = 'LOAN'),
+    benefit_accounts AS (
+      SELECT b.account_id, b.new_account_id, c1.account_id AS card_key, c2.account_id AS new_card_key,
+             b.action, b.executed_on
+      FROM benefits b
+      LEFT JOIN cards_m c1 ON b.account_id = c1.account_id
+      LEFT JOIN cards_m c2 ON b.new_account_id = c2.account_id
+    ),
+    pairs AS (
+      SELECT account_id AS account_key, card_key, executed_on FROM benefit_accounts
+      UNION ALL
+      SELECT new_account_id AS account_key, new_card_key AS card_key, executed_on FROM benefit_accounts
+    ),
+    latest_benefit AS (
+      SELECT g.account_key, g.card_key, g.latest_benefit_on, {_ym('g.latest_benefit_on')} AS benefit_month,
+             {_ym("(g.latest_benefit_on + CASE WHEN l.account_id IS NOT NULL THEN INTERVAL 6 MONTH ELSE INTERVAL 12 MONTH END)")} AS release_month
+      FROM (SELECT account_key, card_key, max(executed_on) AS latest_benefit_on FROM pairs GROUP BY account_key, card_key) g
+      LEFT JOIN loans l ON g.account_key = l.account_id
+    ),
+    zero_months AS (
+      SELECT account_id, {_ym('day')} AS month, count(DISTINCT day) AS days
+      FROM card_days WHERE day >= DATE '2021-01-01'
+      GROUP BY account_id, {_ym('day')}
+      HAVING NOT bool_or(coalesce(balance > 0, false))
+    ),
+    reduced AS (
+      SELECT DISTINCT k AS account_id FROM (
+        SELECT account_id AS k FROM benefits WHERE action NOT IN ('Skip', 'Freeze')
+        UNION ALL SELECT new_account_id AS k FROM benefits WHERE action NOT IN ('Skip', 'Freeze')
+      ) WHERE k IS NOT NULL
+    ),
+    redkeys AS (
+      SELECT DISTINCT k AS account_id FROM (
+        SELECT account_id AS k FROM benefits WHERE action = 'Reduction'
+        UNION ALL SELECT new_account_id AS k FROM benefits WHERE action = 'Reduction'
+      ) WHERE k IS NOT NULL
+    ),
+    first_due AS (
+      SELECT new_account_id AS account_id, max(first_due_on) AS first_due_on FROM benefits
+      WHERE new_account_id IS NOT NULL AND first_due_on IS NOT NULL GROUP BY new_account_id
+    )"""
+
+    _B6 = shift_month(M, -6)
+    _FEATURES_CTE = f"""{_LEDGER_CTE},{_BENEFIT_CTE},
+    rkeys AS (SELECT DISTINCT new_account_id AS key FROM benefits WHERE new_account_id IS NOT NULL),
+    snap_m AS (SELECT account_id, currency FROM account_snapshots WHERE run_date = {_M_LAST}),
+    resched AS (
+      SELECT DISTINCT m.account_id, k.key AS new_account_id, s.currency, m.product
+      FROM rkeys k LEFT JOIN master m ON m.account_id = k.key LEFT JOIN snap_m s ON s.account_id = m.account_id
+    ),
+    base AS (SELECT account_id, currency FROM resched WHERE account_id IS NOT NULL),
+    lmonthly AS (
+      SELECT account_id, {_ym('day')} AS month, max(days_overdue) AS days_overdue FROM loan_days
+      WHERE day >= {_d(first_day(shift_month(M, -5)))} AND day < {_M_NEXT} GROUP BY account_id, {_ym('day')}
+    ),
+    lo AS (
+      SELECT l.account_id, l.day, l.principal, {_ym('l.day')} AS m,
+             {_ym('f.first_due_on')} AS m1, {_ym("(f.first_due_on + INTERVAL 1 MONTH)")} AS m2
+      FROM loan_days l JOIN first_due f USING (account_id) WHERE l.principal IS NOT NULL
+    ),
+    ob AS (
+      SELECT account_id,
+             arg_max(principal, struct_pack(d := day, p := principal)) FILTER (WHERE m = m1) AS p1,
+             arg_max(principal, struct_pack(d := day, p := principal)) FILTER (WHERE m = m2) AS p2
+      FROM lo GROUP BY account_id
+    ),
+    opening AS (
+      SELECT f.account_id, f.first_due_on, coalesce(ob.p1, ob.p2) AS opening_balance
+      FROM first_due f LEFT JOIN ob USING (account_id)
+    ),
+    closing AS (
+      SELECT account_id, max(principal) AS closing_balance FROM loan_days WHERE day = {_M_LAST} GROUP BY account_id
+    ),
+    paid AS (
+      SELECT account_id,
+             max(instalments_pending) FILTER (WHERE {_ym('day')} = {_B6}) AS pending_before,
+             max(instalments_pending) FILTER (WHERE {_ym('day')} = {M}) AS pending_now,
+             CAST(max(instalments_pending) FILTER (WHERE {_ym('day')} = {_B6})
+                  - max(instalments_pending) FILTER (WHERE {_ym('day')} = {M}) AS INTEGER) AS paid
+      FROM loan_days
+      WHERE (day >= {_d(first_day(_B6))} AND day < {_d(first_day(shift_month(_B6, 1)))})
+         OR (day >= {_M_FIRST} AND day < {_M_NEXT})
+      GROUP BY account_id
+    ),
+    loan_features AS (
+      SELECT DISTINCT b.account_id, b.currency, lm.month, (r.account_id IS NOT NULL) AS reduced,
+             fd.first_due_on, o.opening_balance, c.closing_balance, lm.days_overdue,
+             CASE WHEN fd.first_due_on IS NOT NULL AND lm.month >= {_ym('fd.first_due_on')}
+                       AND lm.days_overdue BETWEEN 0 AND 8 THEN 1 ELSE 0 END AS on_time,
+             p.paid AS instalments_paid
+      FROM base b JOIN lmonthly lm ON lm.account_id = b.account_id
+      LEFT JOIN first_due fd ON fd.account_id = b.account_id
+      LEFT JOIN reduced r ON r.account_id = b.account_id
+      LEFT JOIN opening o ON o.account_id = b.account_id
+      LEFT JOIN closing c ON c.account_id = b.account_id
+      LEFT JOIN paid p ON p.account_id = b.account_id
+    ),
+    cmonthly AS (
+      SELECT account_id, {_ym('day')} AS month, max(days_overdue) AS days_overdue FROM card_days
+      WHERE day >= {_d(first_day(shift_month(M, -11)))} AND day < {_M_NEXT} GROUP BY account_id, {_ym('day')}
+    ),
+    card_features AS (
+      SELECT DISTINCT b.account_id, b.currency, cm.month,
+             CASE WHEN rk.account_id IS NOT NULL THEN 'minimum' ELSE 'full' END AS payer,
+             fd.first_due_on, cm.days_overdue,
+             CASE WHEN fd.first_due_on IS NOT NULL AND cm.month >= {_ym('fd.first_due_on')}
+                       AND cm.days_overdue BETWEEN 0 AND 8 THEN 1 ELSE 0 END AS on_time
+      FROM base b JOIN cmonthly cm ON cm.account_id = b.account_id
+      LEFT JOIN redkeys rk ON rk.account_id = b.account_id
+      LEFT JOIN first_due fd ON fd.account_id = b.account_id
+    ),"""
+
+
+    def _loan_cure_sql(condition: str) -> str:
+        # Exact mean rounded half away from zero at 6 decimals, in integer micro-units.
+        return f"""(
+      SELECT {M} AS month, account_id,
+             CAST(CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(30, 0)) * CAST(0.000001 AS DECIMAL(7, 6))
+                  AS DECIMAL(23, 6)) AS closing_converted
+      FROM (
+        SELECT account_id,
+               CAST(sum(CASE WHEN currency = '1001' THEN closing_balance * 4 ELSE closing_balance END) * 1000000 AS HUGEINT) AS s,
+               count(closing_balance) AS n,
+               count(DISTINCT CASE WHEN on_time = 1 THEN month END) AS k
+        FROM loan_features WHERE {condition} GROUP BY account_id
+      ) WHERE k = 6
+    )"""
+
+
+    _CURE_CTE = f"""{_FEATURES_CTE}
+    loan_standard AS {_loan_cure_sql("NOT reduced AND closing_balance > 0 AND instalments_paid >= 6")},
+    loan_reduced AS {_loan_cure_sql("reduced AND opening_balance > 0 AND closing_balance <= opening_balance * 0.8 AND instalments_paid >= 6")},
+    card_minimum AS (
+      SELECT {M} AS month, account_id FROM card_features
+      WHERE payer = 'minimum' AND month BETWEEN {shift_month(M, -5)} AND {M}
+      GROUP BY account_id HAVING count(DISTINCT CASE WHEN on_time = 1 THEN month END) = 6
+    ),
+    card_full AS (
+      SELECT {M} AS month, account_id FROM card_features
+      WHERE payer = 'full' AND month BETWEEN {shift_month(M, -11)} AND {M}
+      GROUP BY account_id HAVING count(DISTINCT CASE WHEN on_time = 1 THEN month END) = 12
+    ),
+    cured AS (
+      SELECT DISTINCT month, account_id FROM (
+        SELECT month, account_id FROM loan_standard UNION ALL SELECT month, account_id FROM loan_reduced
+        UNION ALL SELECT month, account_id FROM card_minimum UNION ALL SELECT month, account_id FROM card_full)
+    ),
+    hold_initial AS (
+      SELECT c.month, c.account_id, coalesce(b.release_month, k.release_month) AS release_month,
+             CASE WHEN c.month < b.release_month THEN 1 WHEN c.month < k.release_month THEN 1 ELSE 0 END AS held
+      FROM cured c LEFT JOIN latest_benefit b ON b.account_key = c.account_id
+      LEFT JOIN latest_benefit k ON k.card_key = c.account_id
+    ),
+    released AS (
+      SELECT account_id, release_month, max(month) AS month FROM hold_initial
+      WHERE held = 0 AND account_id IN (SELECT account_id FROM card_accts)
+      GROUP BY account_id, release_month
+    ),
+    schedule AS (
+      SELECT lb.account_key, lb.card_key, lb.latest_benefit_on, lb.benefit_month,
+             {_ym('''(lb.latest_benefit_on + CASE
+                WHEN lb.card_key IN (SELECT account_id FROM released) AND lb.latest_benefit_on < DATE '2022-10-01' THEN INTERVAL 6 MONTH
+                WHEN lb.account_key IN (SELECT account_id FROM loans) THEN INTERVAL 6 MONTH
+                ELSE INTERVAL 12 MONTH END)''')} AS release_month
+      FROM latest_benefit lb
+    ),
+    hold_final AS (
+      SELECT c.month, c.account_id, coalesce(b.release_month, k.release_month) AS release_month,
+             CASE WHEN c.month < b.release_month THEN 1 WHEN c.month < k.release_month THEN 1 ELSE 0 END AS held
+      FROM cured c LEFT JOIN schedule b ON b.account_key = c.account_id
+      LEFT JOIN schedule k ON k.card_key = c.account_id
+    )"""
+
+
+    return {"ledger": _LEDGER_CTE, "benefit": _BENEFIT_CTE, "features": _FEATURES_CTE, "cure": _CURE_CTE}
+
+
+_CTES = _cure_ctes(M)
+_LEDGER_CTE, _BENEFIT_CTE = _CTES["ledger"], _CTES["benefit"]
+_FEATURES_CTE, _CURE_CTE = _CTES["features"], _CTES["cure"]
 
 LEDGER_BALANCE_ROLLUP_SQL = f"WITH {_LEDGER_CTE}\nSELECT * FROM rollup"
 CREDIT_ACCOUNT_MASTER_SQL = f"WITH {_LEDGER_CTE}\nSELECT * FROM master"
