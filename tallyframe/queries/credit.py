@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.config import DEFAULT_MONTH
-from tallyframe.functions.periods import first_day, last_day, shift_month
+from tallyframe.config import DEFAULT_MONTH, DEFAULT_RANGE
+from tallyframe.functions.periods import first_day, last_day, process_months, shift_month
 from tallyframe.plans import credit as C
+from tallyframe.plans import credit_jobs as J
+from tallyframe.runtime import file_fingerprint, work_path
+from tallyframe.sources.tables import table_path
 
 M = DEFAULT_MONTH
 
@@ -253,11 +256,6 @@ SELECT DISTINCT lb.card_key FROM latest_benefit lb
 WHERE lb.account_key IN (SELECT account_id FROM card_accts)
   AND EXISTS (SELECT 1 FROM zero_months z WHERE z.account_id = lb.account_key AND z.month >= lb.benefit_month)
 """
-CREDIT_CURE_MONTH_RUN_SQL = f"""WITH {_BENEFIT_CTE}
-SELECT DISTINCT {M} AS process_month, lb.card_key FROM latest_benefit lb
-WHERE lb.account_key IN (SELECT account_id FROM card_accts)
-  AND EXISTS (SELECT 1 FROM zero_months z WHERE z.account_id = lb.account_key AND z.month >= lb.benefit_month)
-"""
 LOAN_MONTHLY_WORST_OVERDUE_SQL = f"""
 SELECT account_id, {_ym('day')} AS month, max(days_overdue) AS worst_overdue, count(DISTINCT day) AS days
 FROM loan_days GROUP BY account_id, {_ym('day')}
@@ -405,3 +403,76 @@ def credit_hold_final(spark: SparkSession, root: str) -> DataFrame:
 def credit_held_cards(spark: SparkSession, root: str) -> DataFrame:
     """Cured card accounts still held under the revised schedule."""
     return C.credit_held_cards(_tables(spark, root), M)
+
+
+def _month_run_sql(month: int) -> str:
+    benefit = _cure_ctes(month)["benefit"]
+    return f"""SELECT * FROM (WITH {benefit}
+SELECT DISTINCT CAST({month} AS INTEGER) AS process_month, lb.card_key FROM latest_benefit lb
+WHERE lb.account_key IN (SELECT account_id FROM card_accts)
+  AND EXISTS (SELECT 1 FROM zero_months z WHERE z.account_id = lb.account_key AND z.month >= lb.benefit_month))"""
+
+
+def _cured_sql(month: int) -> str:
+    return f"SELECT * FROM (WITH {_cure_ctes(month)['cure']}\nSELECT * FROM cured)"
+
+
+_RULE_NAMES = ["loan_standard", "loan_reduced", "card_minimum", "card_full"]
+
+
+def _summary_sql(months: list[int]) -> str:
+    grid = " UNION ALL ".join(
+        f"SELECT CAST({m} AS INTEGER) AS month, '{r}' AS rule" for m in months for r in _RULE_NAMES
+    )
+    counts = " UNION ALL ".join(
+        f"SELECT * FROM (WITH {_cure_ctes(m)['cure']}\n"
+        + " UNION ALL ".join(
+            f"SELECT CAST({m} AS INTEGER) AS month, '{r}' AS rule, count(DISTINCT account_id) AS n FROM {r}"
+            for r in _RULE_NAMES
+        )
+        + ")"
+        for m in months
+    )
+    return f"""SELECT g.month, g.rule, CAST(coalesce(c.n, 0) AS BIGINT) AS accounts
+FROM ({grid}) g LEFT JOIN ({counts}) c ON g.month = c.month AND g.rule = c.rule"""
+
+
+_RANGE = process_months(*DEFAULT_RANGE)
+CREDIT_CURE_MONTH_RUN_SQL = _month_run_sql(M)
+CREDIT_CURE_BACKFILL_SQL = "\nUNION ALL\n".join(_month_run_sql(m) for m in _RANGE)
+CREDIT_CURED_BACKFILL_SQL = "SELECT DISTINCT * FROM (" + "\nUNION ALL\n".join(_cured_sql(m) for m in _RANGE) + ")"
+CREDIT_CURE_SUMMARY_SQL = _summary_sql(_RANGE)
+
+_ZERO_BALANCE_INPUTS = ["benefits", "account_snapshots", "card_days"]
+
+
+def _job_target(spark: SparkSession, root: str, job: str) -> str:
+    """Output folder of a credit job in the shared work folder, keyed by its input files.
+
+    A rerun on the same files writes into the same table (so only the month's partition is
+    replaced and a backfill resumes), while changed inputs get a table of their own.
+    """
+    paths = [table_path(root, n) for n in _ZERO_BALANCE_INPUTS]
+    return work_path(spark, job, file_fingerprint(spark, paths))
+
+
+def credit_cure_month_run(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly credit job for the default month: write partition M and return its rows."""
+    t = _tables(spark, root, *_ZERO_BALANCE_INPUTS)
+    return J.credit_cure_month_run(spark, t, M, _job_target(spark, root, "credit_cure_month_run"))
+
+
+def credit_cure_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly credit job for every month of the default range, restartable."""
+    t = _tables(spark, root, *_ZERO_BALANCE_INPUTS)
+    return J.credit_cure_backfill(spark, t, *DEFAULT_RANGE, _job_target(spark, root, "credit_cure_backfill"))
+
+
+def credit_cured_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Cured accounts for every month of the default range, keyed by month."""
+    return J.credit_cured_backfill(_tables(spark, root), *DEFAULT_RANGE)
+
+
+def credit_cure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cured accounts per month and cure rule over the default range."""
+    return J.credit_cure_summary(_tables(spark, root), *DEFAULT_RANGE)
