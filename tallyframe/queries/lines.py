@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyframe.operators import lines as L
 from tallyframe.operators import stats as S
 from tallyframe.operators import words as W
+from tallyframe.plans import reports as R
+from tallyframe.runtime import new_run_folder
 from tallyframe.sources.tables import scan_table
 
 # The whitespace class of tallyframe.functions.text in RE2 syntax, for the DuckDB texts.
@@ -255,3 +257,23 @@ def words_by_frequency(spark: SparkSession, root: str) -> DataFrame:
 def word_distinct_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct words per text file, and the exact token count."""
     return W.word_distinct_approx(L.files_of_kind(_lines(spark, root), L.TEXT_PREFIX))
+
+
+STATISTICS_REPORT_JOB_SQL = LINE_STATS_DESCRIBE_SQL
+WORD_COUNT_REPORT_JOB_SQL = WORD_TOTALS_SQL
+RADIX_REPORT_JOB_SQL = RADIX_ENCODE_SQL.replace("SELECT dataset, line_no, raw,", "SELECT dataset, dataset_ord, line_no, raw,")
+
+
+def statistics_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The statistics job: describe every number file and write the matrix report."""
+    return R.statistics_report_job(_lines(spark, root), new_run_folder(spark, "statistics_report"))
+
+
+def word_count_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The word count job: count words per text file and write them with a total per file."""
+    return R.word_count_report_job(_lines(spark, root), new_run_folder(spark, "word_count_report"))
+
+
+def radix_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The number conversion job: write every integer line's binary and hexadecimal form."""
+    return R.radix_report_job(_lines(spark, root), new_run_folder(spark, "radix_report"))

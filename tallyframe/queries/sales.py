@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import sales as S
+from tallyframe.plans import reports as R
+from tallyframe.runtime import new_run_folder
 from tallyframe.sources.tables import scan_table
 
 PURCHASES_PRICED_SQL = """
@@ -44,3 +46,11 @@ def purchases_unmatched(spark: SparkSession, root: str) -> DataFrame:
 def sales_total(spark: SparkSession, root: str) -> DataFrame:
     """Total sales value of each case."""
     return S.sales_total(*_inputs(spark, root))
+
+
+SALES_REPORT_JOB_SQL = SALES_TOTAL_SQL
+
+
+def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sales job: price sale lines, report unknown products and write each case's total."""
+    return R.sales_report_job(*_inputs(spark, root), new_run_folder(spark, "sales_report"))

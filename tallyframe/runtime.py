@@ -75,3 +75,10 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         ).first()[0]
         total = (total * 1_000_003 + int(value or 0)) % (1 << 61)
     return f"{total:016x}"
+
+
+def new_run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the shared work folder."""
+    import uuid
+
+    return work_path(spark, job, f"run-{uuid.uuid4().hex}")
