@@ -476,3 +476,28 @@ def credit_cured_backfill(spark: SparkSession, root: str) -> DataFrame:
 def credit_cure_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cured accounts per month and cure rule over the default range."""
     return J.credit_cure_summary(_tables(spark, root), *DEFAULT_RANGE)
+
+
+LEDGER_MONTH_CLOSE_SQL = f"""
+WITH scoped AS (
+  SELECT *, {_ym('run_date')} AS run_month FROM ledger_days
+  WHERE source_system IN ('LOAN', 'CARD') AND starts_with(ledger_code, '14')
+    AND currency_key = 1 AND charge_flag = 'N'
+),
+latest_party AS (
+  SELECT DISTINCT party_id, debtor_type FROM parties WHERE snapshot_day = (SELECT max(snapshot_day) FROM parties)
+),
+clients AS (
+  SELECT DISTINCT party_id, segment AS client_segment, client_code FROM parties WHERE is_deleted = 'N'
+),
+rollup AS (
+  SELECT s.run_month, s.account_id, s.party_id,
+         max(CASE WHEN trim(s.product_code) = 'CTEORD' THEN 'CTAACT' ELSE trim(s.product_code) END) AS product
+  FROM scoped s
+  LEFT JOIN latest_party lp ON s.party_id = lp.party_id
+  LEFT JOIN clients c ON s.party_id = c.party_id
+  GROUP BY s.run_month, s.account_id, s.currency, s.party_id, s.day, s.source_system, s.segment,
+           lp.debtor_type, c.client_segment, c.client_code
+)
+SELECT DISTINCT CAST(run_month AS INTEGER) AS month, account_id, party_id, product FROM rollup
+"""
