@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators.scan import prefix_scan, row_number_scan
+from tallyframe.operators.scan import prefix_scan, prefix_scans, row_number_scan
 
 HOTEL_COLUMNS = ["row_id", "name", "location", "capacity", "rooms_available"]
 RESERVATION_COLUMNS = ["row_id", "customer_name", "hotel_name", "num_bedrooms"]
@@ -166,9 +166,9 @@ def customer_replay(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_create = (F.col("op") == "create_customer").cast("long")
     is_delete = (F.col("op") == "delete_customer").cast("long")
     step = is_create - is_delete
-    scanned = prefix_scan(named, ["name"], [F.col("seq")], step, sum_col="_x", min_col="_m")
-    scanned = prefix_scan(scanned, ["name"], [F.col("seq")], is_create, sum_col="_creates")
-    scanned = prefix_scan(scanned, ["name"], [F.col("seq")], is_delete, sum_col="_deletes")
+    scanned = prefix_scans(
+        named, ["name"], [F.col("seq")], {"_x": step, "_creates": is_create, "_deletes": is_delete}, min_col="_m"
+    )
     scanned = scanned.withColumn("_s", F.col("_deletes") + F.least(F.lit(0), F.col("_m")))
 
     creates = scanned.filter(F.col("op") == "create_customer").select(

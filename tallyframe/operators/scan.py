@@ -39,23 +39,29 @@ def _same_as_previous(keys: pd.DataFrame, carry: tuple | None) -> np.ndarray:
         prev = col.shift(1)
         eq = (col == prev) | (col.isna() & prev.isna())
         eq = eq.to_numpy(dtype=bool)
-        if carry is None:
-            eq[0] = False
-        else:
+        if carry is not None:
             c = carry[list(keys.columns).index(name)]
             v = col.iloc[0]
             eq[0] = (pd.isna(v) and pd.isna(c)) if (pd.isna(v) or pd.isna(c)) else bool(v == c)
         same &= eq
+    if carry is None and n:
+        same[0] = False
     return same
 
 
-def _local_scan(by: list[str], columns: list[str]):
+def _local_scan(by: list[str], columns: list[str], k: int):
+    """Per-partition running sums of ``k`` value columns, plus one summary row per edge group."""
+    values = [f"{_V}{j}" for j in range(k)]
+    sums = [f"{_LS}{j}" for j in range(k)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
         carry_key: tuple | None = None
-        carry_sum = 0
+        carry_sum = np.zeros(k, dtype=np.int64)
         carry_min = 0
-        first: list | None = None  # [key, total, min] of the partition's first group
+        first_key: tuple | None = None
+        first_sum = np.zeros(k, dtype=np.int64)
+        first_min = 0
         first_open = True
         for pdf in batches:
             if pdf.empty:
@@ -63,43 +69,45 @@ def _local_scan(by: list[str], columns: list[str]):
             keys = pdf[by]
             same = _same_as_previous(keys, carry_key)
             group = np.cumsum(~same)
-            v = pdf[_V].to_numpy(dtype=np.int64)
-            series = pd.Series(v)
-            cum = series.groupby(group).cumsum().to_numpy(dtype=np.int64)
-            cum = np.where(group == 0, cum + carry_sum, cum)
-            cmin = pd.Series(cum).groupby(group).cummin().to_numpy(dtype=np.int64)
-            cmin = np.where(group == 0, np.minimum(cmin, carry_min), cmin)
-            if first is None:
-                first = [tuple(keys.iloc[0]), 0, 0]
-            if first_open:
-                in_first = group == 0 if carry_key is not None else group == 1
-                if in_first.any():
-                    last_idx = np.flatnonzero(in_first)[-1]
-                    first[1], first[2] = int(cum[last_idx]), int(cmin[last_idx])
-                if not in_first.all():
-                    first_open = False
+            cont = group == 0
+            v = pdf[values].to_numpy(dtype=np.int64)
+            cum = pd.DataFrame(v).groupby(group).cumsum().to_numpy(dtype=np.int64)
+            cum[cont] += carry_sum
+            cmin = pd.Series(cum[:, 0]).groupby(group).cummin().to_numpy(dtype=np.int64)
+            cmin = np.where(cont, np.minimum(cmin, carry_min), cmin)
+            if first_key is None:
+                first_key = tuple(keys.iloc[0])
+                in_first = group == 1
+            else:
+                in_first = cont if first_open else np.zeros(len(pdf), dtype=bool)
+            if first_open and in_first.any():
+                last = np.flatnonzero(in_first)[-1]
+                first_sum, first_min = cum[last].copy(), int(cmin[last])
+            if first_open and not in_first.all():
+                first_open = False
             carry_key = tuple(keys.iloc[-1])
-            carry_sum, carry_min = int(cum[-1]), int(cmin[-1])
+            carry_sum, carry_min = cum[-1].copy(), int(cmin[-1])
             out = pdf[columns].copy()
-            out[_V] = v
             out[_PID] = pid
-            out[_LS] = cum
+            for j, name in enumerate(sums):
+                out[name] = cum[:, j]
             out[_LMIN] = cmin
             out[_KIND] = "D"
             yield out
-        if first is None:
+        if first_key is None:
             return
-        summary = [(first[0], first[1], first[2])]
-        if not first_open or carry_key != first[0]:
-            if carry_key != first[0] or not first_open:
-                summary.append((carry_key, carry_sum, carry_min))
+        summary = [(first_key, first_sum, first_min)]
+        if not first_open:
+            summary.append((carry_key, carry_sum, carry_min))
         rows = []
         for key, total, low in summary:
             row = {c: None for c in columns}
             row.update(dict(zip(by, key)))
-            row.update({_V: 0, _PID: pid, _LS: total, _LMIN: low, _KIND: "S"})
+            row[_PID] = pid
+            row.update({name: int(total[j]) for j, name in enumerate(sums)})
+            row.update({_LMIN: low, _KIND: "S"})
             rows.append(row)
-        yield pd.DataFrame(rows, columns=[*columns, _V, _PID, _LS, _LMIN, _KIND])
+        yield pd.DataFrame(rows, columns=[*columns, _PID, *sums, _LMIN, _KIND])
 
     return run
 
@@ -112,65 +120,79 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, names: Sequence[str]) ->
     return cond
 
 
-def prefix_scan(
+def prefix_scans(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
-    value: Column | None = None,
-    sum_col: str = "running_sum",
+    sums: dict[str, Column],
     min_col: str | None = None,
 ) -> DataFrame:
-    """Add the running total of ``value`` (default 1) within each ``by`` group in ``order``.
+    """Add running totals of several integer columns within ``by`` groups in ``order``.
 
-    The total includes the row itself, so with the default value it is a row number when
-    ``order`` is unique within the group. With ``min_col``, also add the smallest running
-    total seen so far in the group, which turns a +1/-1 stream into a counter clamped at
-    zero. ``value`` must be an integer. Payload columns must be flat (no arrays or structs).
+    ``sums`` maps each output name to its value column; totals include the row itself.
+    With ``min_col``, also add the smallest running total of the *first* value seen so far
+    in the group, which turns a +1/-1 stream into a counter clamped at zero. All totals
+    come from one range-partitioned pass. Payload columns must be flat.
     """
     by = list(by)
+    names = list(sums)
+    k = len(names)
     columns = df.columns
-    staged = df.withColumn(_V, (value if value is not None else F.lit(1)).cast("long"))
+    staged = df.select(*columns, *[sums[n].cast("long").alias(f"{_V}{j}") for j, n in enumerate(names)])
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
     ranged = staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
     fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
     schema = T.StructType(
         fields
-        + [
-            T.StructField(_V, T.LongType(), True),
-            T.StructField(_PID, T.IntegerType(), True),
-            T.StructField(_LS, T.LongType(), True),
-            T.StructField(_LMIN, T.LongType(), True),
-            T.StructField(_KIND, T.StringType(), True),
-        ]
+        + [T.StructField(_PID, T.IntegerType(), True)]
+        + [T.StructField(f"{_LS}{j}", T.LongType(), True) for j in range(k)]
+        + [T.StructField(_LMIN, T.LongType(), True), T.StructField(_KIND, T.StringType(), True)]
     )
-    local = ranged.mapInPandas(_local_scan(by, columns), schema)
+    local = ranged.mapInPandas(_local_scan(by, columns, k), schema)
 
-    summary = local.filter(F.col(_KIND) == "S").select(*by, _PID, _LS, _LMIN)
+    summary = local.filter(F.col(_KIND) == "S").select(*by, _PID, *[f"{_LS}{j}" for j in range(k)], _LMIN)
     w = Window.partitionBy(*by).orderBy(_PID)
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = summary
+    for j in range(k):
+        offsets = offsets.withColumn(f"_off{j}", F.coalesce(F.sum(f"{_LS}{j}").over(earlier), F.lit(0)))
     offsets = (
-        summary.withColumn("_off", F.coalesce(F.sum(_LS).over(earlier), F.lit(0)))
-        .withColumn("_low", F.col("_off") + F.col(_LMIN))
+        offsets.withColumn("_low", F.col("_off0") + F.col(_LMIN))
         .withColumn("_emin", F.min("_low").over(earlier))
-        .filter(F.col("_off").isNotNull() & F.col("_emin").isNotNull())
-        .select(*by, _PID, "_off", "_emin")
+        .filter(F.col("_emin").isNotNull())
+        .select(*by, _PID, *[f"_off{j}" for j in range(k)], "_emin")
     )
     data = local.filter(F.col(_KIND) == "D")
     o = F.broadcast(offsets.alias("o"))
     d = data.alias("d")
     cond = _null_safe_keys(d, o, by) & (F.col(f"d.{_PID}") == F.col(f"o.{_PID}"))
     joined = d.join(o, cond, "left")
-    off = F.coalesce(F.col("o._off"), F.lit(0))
-    out = joined.select(
-        *[F.col(f"d.{c}").alias(c) for c in columns],
-        (F.col(f"d.{_LS}") + off).alias(sum_col),
-        F.when(
-            F.col("o._emin").isNull(), F.col(f"d.{_LMIN}") + off
-        ).otherwise(F.least(F.col("o._emin"), F.col(f"d.{_LMIN}") + off)).alias("_scan_min"),
-    )
-    if min_col is None:
-        return out.drop("_scan_min")
-    return out.withColumnRenamed("_scan_min", min_col)
+    out_cols = [F.col(f"d.{c}").alias(c) for c in columns]
+    for j, name in enumerate(names):
+        out_cols.append((F.col(f"d.{_LS}{j}") + F.coalesce(F.col(f"o._off{j}"), F.lit(0))).alias(name))
+    if min_col is not None:
+        local_min = F.col(f"d.{_LMIN}") + F.coalesce(F.col("o._off0"), F.lit(0))
+        out_cols.append(
+            F.when(F.col("o._emin").isNull(), local_min).otherwise(F.least(F.col("o._emin"), local_min)).alias(min_col)
+        )
+    return joined.select(*out_cols)
+
+
+def prefix_scan(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    value: Column | None = None,
+    sum_col: str = "running_sum",
+    min_col: str | None = None,
+) -> DataFrame:
+    """Add the running total of ``value`` (default 1) within each ``by`` group in ``order``.
+
+    The total includes the row itself, so with the default value it is a row number when
+    ``order`` is unique within the group. With ``min_col``, also add the smallest running
+    total seen so far in the group. ``value`` must be an integer.
+    """
+    return prefix_scans(df, by, order, {sum_col: value if value is not None else F.lit(1)}, min_col)
 
 
 def row_number_scan(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
