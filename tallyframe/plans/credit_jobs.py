@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tallyframe.config import CureConfig
 from tallyframe.functions.periods import process_months
+from tallyframe.operators.relational import union_distinct
 from tallyframe.plans import credit as C
 from tallyframe.sources.sinks import read_table_or_empty, sink_partition_overwrite, write_partition
 
@@ -88,7 +89,7 @@ def credit_cured_backfill(t: C.CreditTables, start: int | None, end: int | None,
     if not months:
         return _empty_cured(t)
     parts = [C.credit_cured(t, m, cfg) for m in months]
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    return union_distinct(*parts)
 
 
 def _empty_cured(t: C.CreditTables) -> DataFrame:
