@@ -61,9 +61,9 @@ def first_hotels(hotels: DataFrame) -> DataFrame:
     )
 
 
-def _max_row_id(table: DataFrame) -> DataFrame:
-    """One-row frame with the table's greatest row_id (0 when empty)."""
-    return table.agg(F.coalesce(F.max("row_id"), F.lit(0)).cast("long").alias("_base"))
+def _max_row_id(table: DataFrame) -> Column:
+    """The table's greatest row_id (0 when empty), as a scalar subquery."""
+    return table.agg(F.coalesce(F.max("row_id"), F.lit(0)).cast("long")).scalar()
 
 
 def _global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
@@ -73,9 +73,8 @@ def _global_rank(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
 def _append_rows(table: DataFrame, new_rows: DataFrame, order: list[Column]) -> DataFrame:
     """Append ``new_rows`` with row_id = previous greatest row_id + rank in ``order``."""
-    base = F.broadcast(_max_row_id(table))
-    ranked = _global_rank(new_rows, order, "_rank").crossJoin(base)
-    appended = ranked.withColumn("row_id", F.col("_base") + F.col("_rank")).select(*table.columns)
+    ranked = _global_rank(new_rows, order, "_rank")
+    appended = ranked.withColumn("row_id", _max_row_id(table) + F.col("_rank")).select(*table.columns)
     return table.unionByName(appended)
 
 

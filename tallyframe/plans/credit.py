@@ -28,6 +28,7 @@ from tallyframe.functions.periods import (
     last_day,
     month_code,
     shift_month,
+    shift_months_col,
 )
 from tallyframe.sources.tables import require_columns, scan_table
 
@@ -90,6 +91,37 @@ def load_credit_tables(spark: SparkSession, root: str, names: list[str] | None =
     return CreditTables(**frames)
 
 
+# --------------------------------------------------------------------------- process months
+#
+# Every stage below is computed for a list of process months at once and carries a
+# ``process_month`` column; the single-month functions call it with one month and drop
+# the column. A backfill over many months therefore reads each daily table once,
+# aggregates it to (account, month) once, and fans the small monthly rows out to the
+# process months whose window holds them, through a spine of (process month, month)
+# pairs whose size depends only on the months asked for.
+
+
+def _months(months: list[int]) -> list[int]:
+    if not months:
+        raise ValueError("no process months")
+    return sorted({check_month(m) for m in months})
+
+
+def _spine(spark: SparkSession, months: list[int], window: int) -> DataFrame:
+    """(process_month, month) for every month of each process month's trailing window."""
+    rows = [(p, shift_month(p, -k)) for p in months for k in range(window)]
+    return F.broadcast(spark.createDataFrame(rows, "process_month int, month int"))
+
+
+def _each_month(months: list[int]) -> Column:
+    """One output row per process month for each input row (a short literal list)."""
+    return F.explode(F.array(*[F.lit(m).cast("int") for m in months]))
+
+
+def _one(df: DataFrame) -> DataFrame:
+    return df.drop("process_month")
+
+
 # --------------------------------------------------------------------------- ledger
 
 
@@ -102,16 +134,26 @@ def clean_product(code: Column, cfg: CureConfig = DEFAULT) -> Column:
     return out
 
 
+def scoped_ledger_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Ledger rows loaded in the process months, for the configured scope, with ``process_month``."""
+    months = _months(months)
+    return (
+        t.get("ledger_days")
+        .filter(
+            in_months("run_date", months[0], months[-1])
+            & F.col("source_system").isin(*cfg.source_systems)
+            & F.col("ledger_code").startswith(cfg.ledger_prefix)
+            & (F.col("currency_key") == cfg.currency_key)
+            & (F.col("charge_flag") == cfg.charge_flag)
+        )
+        .withColumn("process_month", month_code("run_date"))
+        .filter(F.col("process_month").isin(*months))
+    )
+
+
 def scoped_ledger(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Ledger rows loaded in month M for the configured systems, prefix, currency key and flag."""
-    check_month(month)
-    return t.get("ledger_days").filter(
-        in_months("run_date", month, month)
-        & F.col("source_system").isin(*cfg.source_systems)
-        & F.col("ledger_code").startswith(cfg.ledger_prefix)
-        & (F.col("currency_key") == cfg.currency_key)
-        & (F.col("charge_flag") == cfg.charge_flag)
-    )
+    return _one(scoped_ledger_by_month(t, [month], cfg))
 
 
 def party_latest_snapshot(t: CreditTables) -> DataFrame:
@@ -134,21 +176,22 @@ def client_attributes(t: CreditTables) -> DataFrame:
 _ROLLUP_KEYS = ["account_id", "currency", "party_id", "day", "source_system", "segment"]
 
 
-def ledger_balance_rollup(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Scoped ledger rolled up per account, day and party attributes.
+def ledger_balance_rollup_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Scoped ledger rolled up per process month, account, day and party attributes.
 
     The ledger is aggregated on its own keys first; the party attributes are joined after,
     which gives the same groups (every party-attribute combination is distinct) while the
     join sees one row per account and day. A party holding a large share of the rows is
     split by adaptive execution's skew handling in the sort-merge join.
     """
-    pre = scoped_ledger(t, month, cfg).groupBy(*_ROLLUP_KEYS).agg(
+    pre = scoped_ledger_by_month(t, months, cfg).groupBy("process_month", *_ROLLUP_KEYS).agg(
         F.max(clean_product(F.col("product_code"), cfg)).alias("product"),
         F.sum("closing_balance").alias("closing_sum"),
         F.sum("average_balance").alias("average_sum"),
     )
     enriched = pre.join(party_latest_snapshot(t), "party_id", "left").join(client_attributes(t), "party_id", "left")
     return enriched.select(
+        "process_month",
         *_ROLLUP_KEYS,
         "debtor_type",
         "client_segment",
@@ -159,9 +202,20 @@ def ledger_balance_rollup(t: CreditTables, month: int, cfg: CureConfig = DEFAULT
     )
 
 
+def ledger_balance_rollup(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Scoped ledger of month M rolled up per account, day and party attributes."""
+    return _one(ledger_balance_rollup_by_month(t, [month], cfg))
+
+
+def credit_account_master_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Distinct (process_month, account_id, party_id, product) booked in each month's scoped ledger."""
+    rolled = ledger_balance_rollup_by_month(t, months, cfg)
+    return rolled.select("process_month", "account_id", "party_id", "product").distinct()
+
+
 def credit_account_master(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Distinct (account_id, party_id, product) booked in the month's scoped ledger."""
-    return ledger_balance_rollup(t, month, cfg).select("account_id", "party_id", "product").distinct()
+    return _one(credit_account_master_by_month(t, [month], cfg))
 
 
 # --------------------------------------------------------------------------- benefits
@@ -177,27 +231,29 @@ def loan_accounts(t: CreditTables, cfg: CureConfig = DEFAULT) -> DataFrame:
     return t.get("account_snapshots").filter(F.col("app_code") == cfg.loan_app_code).select("account_id").distinct()
 
 
-def month_end_cards(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Distinct card accounts in the snapshot of month M's last calendar day."""
+def month_end_cards_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Distinct (process_month, account_id) of cards in each month's last-day snapshot."""
+    ends = [last_day(m) for m in _months(months)]
     return (
         t.get("account_snapshots")
-        .filter((F.col("app_code") == cfg.card_app_code) & (F.col("run_date") == F.lit(last_day(month))))
-        .select("account_id")
+        .filter((F.col("app_code") == cfg.card_app_code) & F.col("run_date").isin(*ends))
+        .select(month_code("run_date").alias("process_month"), "account_id")
         .distinct()
     )
 
 
-def credit_benefit_accounts(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Each benefit with its old and new keys kept only if in the month-end card snapshot."""
-    check_month(month)
-    cards = month_end_cards(t, month, cfg)
-    b = t.get("benefits").alias("b")
-    c1 = cards.select(F.col("account_id").alias("k1"))
-    c2 = cards.select(F.col("account_id").alias("k2"))
+def credit_benefit_accounts_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Each benefit per process month, with each key kept only if in that month's card snapshot."""
+    months = _months(months)
+    cards = month_end_cards_by_month(t, months, cfg)
+    b = t.get("benefits").withColumn("process_month", _each_month(months)).alias("b")
+    c1 = cards.select(F.col("process_month").alias("m1"), F.col("account_id").alias("k1"))
+    c2 = cards.select(F.col("process_month").alias("m2"), F.col("account_id").alias("k2"))
     return (
-        b.join(c1, F.col("b.account_id") == F.col("k1"), "left")
-        .join(c2, F.col("b.new_account_id") == F.col("k2"), "left")
+        b.join(c1, (F.col("b.account_id") == F.col("k1")) & (F.col("b.process_month") == F.col("m1")), "left")
+        .join(c2, (F.col("b.new_account_id") == F.col("k2")) & (F.col("b.process_month") == F.col("m2")), "left")
         .select(
+            F.col("b.process_month").alias("process_month"),
             F.col("b.account_id").alias("account_id"),
             F.col("b.new_account_id").alias("new_account_id"),
             F.col("k1").alias("card_key"),
@@ -208,31 +264,37 @@ def credit_benefit_accounts(t: CreditTables, month: int, cfg: CureConfig = DEFAU
     )
 
 
+def credit_benefit_accounts(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Each benefit with its old and new keys kept only if in the month-end card snapshot."""
+    return _one(credit_benefit_accounts_by_month(t, [month], cfg))
+
+
 def _key_pairs(benefit_accounts: DataFrame) -> DataFrame:
-    """Both (account key, card key, executed_on) pairs of each benefit row."""
+    """Both (account key, card key, executed_on) pairs of each benefit row, per process month."""
     return benefit_accounts.select(
+        "process_month",
         F.inline(
             F.array(
                 F.struct(F.col("account_id").alias("account_key"), F.col("card_key"), F.col("executed_on")),
                 F.struct(F.col("new_account_id").alias("account_key"), F.col("new_card_key").alias("card_key"),
                          F.col("executed_on")),
             )
-        )
+        ),
     )
 
 
-def credit_latest_benefit(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Latest benefit per (account key, card key) and the month a cure may be released.
+def credit_latest_benefit_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Latest benefit per (process month, account key, card key) and its release month.
 
     Release is 6 months after the benefit month for loan accounts, otherwise 12.
     """
-    groups = _key_pairs(credit_benefit_accounts(t, month, cfg)).groupBy("account_key", "card_key").agg(
-        F.max("executed_on").alias("latest_benefit_on")
-    )
+    pairs = _key_pairs(credit_benefit_accounts_by_month(t, months, cfg))
+    groups = pairs.groupBy("process_month", "account_key", "card_key").agg(F.max("executed_on").alias("latest_benefit_on"))
     loans = loan_accounts(t, cfg).select(F.col("account_id").alias("loan_key"))
     g = groups.join(loans, groups.account_key == loans.loan_key, "left")
     hold = F.when(F.col("loan_key").isNotNull(), F.lit(cfg.loan_hold_months)).otherwise(F.lit(cfg.card_hold_months))
     return g.select(
+        "process_month",
         "account_key",
         "card_key",
         "latest_benefit_on",
@@ -241,6 +303,11 @@ def credit_latest_benefit(t: CreditTables, month: int, cfg: CureConfig = DEFAULT
     )
 
 
+def credit_latest_benefit(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Latest benefit per (account key, card key) and the month a cure may be released."""
+    return _one(credit_latest_benefit_by_month(t, [month], cfg))
+
+
 def credit_reduced_accounts(t: CreditTables, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Both keys of every benefit whose action is not a skip or a freeze (null excluded)."""
     b = t.get("benefits").filter(F.col("action").isNotNull() & ~F.col("action").isin(*cfg.non_reducing_actions))
@@ -271,21 +338,24 @@ def latest_first_due(t: CreditTables) -> DataFrame:
     )
 
 
-def credit_rescheduled_master(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Post-benefit keys matched to the month's account master, with month-end currency."""
+def credit_rescheduled_master_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Per process month: post-benefit keys matched to that month's master, with month-end currency."""
+    months = _months(months)
     keys = (
         t.get("benefits").select(F.col("new_account_id").alias("key")).filter(F.col("key").isNotNull()).distinct()
-    )
-    master = credit_account_master(t, month, cfg).alias("m")
+    ).withColumn("process_month", _each_month(months))
+    master = credit_account_master_by_month(t, months, cfg).alias("m")
+    ends = [last_day(m) for m in months]
     snap = (
         t.get("account_snapshots")
-        .filter(F.col("run_date") == F.lit(last_day(month)))
-        .select(F.col("account_id").alias("snap_id"), "currency")
+        .filter(F.col("run_date").isin(*ends))
+        .select(F.col("account_id").alias("snap_id"), month_code("run_date").alias("snap_month"), "currency")
     )
     return (
-        keys.join(master, F.col("key") == F.col("m.account_id"), "left")
-        .join(snap, F.col("m.account_id") == F.col("snap_id"), "left")
+        keys.join(master, (F.col("key") == F.col("m.account_id")) & (keys.process_month == F.col("m.process_month")), "left")
+        .join(snap, (F.col("m.account_id") == F.col("snap_id")) & (keys.process_month == F.col("snap_month")), "left")
         .select(
+            keys.process_month.alias("process_month"),
             F.col("m.account_id").alias("account_id"),
             F.col("key").alias("new_account_id"),
             F.col("currency"),
@@ -295,6 +365,11 @@ def credit_rescheduled_master(t: CreditTables, month: int, cfg: CureConfig = DEF
     )
 
 
+def credit_rescheduled_master(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Post-benefit keys matched to the month's account master, with month-end currency."""
+    return _one(credit_rescheduled_master_by_month(t, [month], cfg))
+
+
 # --------------------------------------------------------------------------- daily series
 
 
@@ -317,18 +392,33 @@ def card_zero_balance_months(t: CreditTables, cfg: CureConfig = DEFAULT) -> Data
     )
 
 
-def loan_instalments_paid(t: CreditTables, month: int) -> DataFrame:
-    """Pending instalments at M-6 and at M per loan, and their difference."""
-    before = shift_month(month, -6)
-    loans = t.get("loan_days").filter(in_months("day", before, before) | in_months("day", month, month))
-    m = month_code("day")
-    agg = loans.groupBy("account_id").agg(
-        F.max(F.when(m == before, F.col("instalments_pending"))).alias("pending_before"),
-        F.max(F.when(m == month, F.col("instalments_pending"))).alias("pending_now"),
+def loan_instalments_paid_by_month(t: CreditTables, months: list[int]) -> DataFrame:
+    """Per process month M and loan: pending instalments at M-6 and at M, and their difference."""
+    months = _months(months)
+    spark = t.get("loan_days").sparkSession
+    pairs = [(p, shift_month(p, -6), "before") for p in months] + [(p, p, "now") for p in months]
+    roles = F.broadcast(spark.createDataFrame(pairs, "process_month int, month int, role string"))
+    wanted = sorted({m for _, m, _ in pairs})
+    monthly = (
+        t.get("loan_days")
+        .filter(in_months("day", wanted[0], wanted[-1]))
+        .withColumn("month", month_code("day"))
+        .filter(F.col("month").isin(*wanted))
+        .groupBy("account_id", "month")
+        .agg(F.max("instalments_pending").alias("_pending"))
+    )
+    agg = monthly.join(roles, "month").groupBy("process_month", "account_id").agg(
+        F.max(F.when(F.col("role") == "before", F.col("_pending"))).alias("pending_before"),
+        F.max(F.when(F.col("role") == "now", F.col("_pending"))).alias("pending_now"),
     )
     return agg.withColumn("paid", (F.col("pending_before") - F.col("pending_now")).cast("int"))
 
 
+def loan_instalments_paid(t: CreditTables, month: int) -> DataFrame:
+    """Pending instalments at M-6 and at M per loan, and their difference."""
+    return _one(loan_instalments_paid_by_month(t, [month]))
+
+
 def loan_opening_balance(t: CreditTables) -> DataFrame:
     """Principal at the end of each post-benefit loan's first-due month, else the next month.
 
@@ -351,16 +441,22 @@ def loan_opening_balance(t: CreditTables) -> DataFrame:
     )
 
 
-def month_end_principal(t: CreditTables, month: int) -> DataFrame:
-    """Principal of each loan on month M's last calendar day (greatest if the day repeats)."""
+def month_end_principal_by_month(t: CreditTables, months: list[int]) -> DataFrame:
+    """Principal of each loan on each process month's last calendar day (greatest if repeated)."""
+    ends = [last_day(m) for m in _months(months)]
     return (
         t.get("loan_days")
-        .filter(F.col("day") == F.lit(last_day(month)))
-        .groupBy("account_id")
+        .filter(F.col("day").isin(*ends))
+        .groupBy(month_code("day").alias("process_month"), "account_id")
         .agg(F.max("principal").alias("closing_balance"))
     )
 
 
+def month_end_principal(t: CreditTables, month: int) -> DataFrame:
+    """Principal of each loan on month M's last calendar day (greatest if the day repeats)."""
+    return _one(month_end_principal_by_month(t, [month]))
+
+
 def _on_time(cfg: CureConfig) -> Column:
     return F.when(
         F.col("first_due_on").isNotNull()
@@ -370,37 +466,44 @@ def _on_time(cfg: CureConfig) -> Column:
     ).otherwise(F.lit(0))
 
 
-def _rescheduled_base(t: CreditTables, month: int, cfg: CureConfig) -> DataFrame:
-    return credit_rescheduled_master(t, month, cfg).filter(F.col("account_id").isNotNull()).select(
-        "account_id", "currency"
+def _rescheduled_base(t: CreditTables, months: list[int], cfg: CureConfig) -> DataFrame:
+    return credit_rescheduled_master_by_month(t, months, cfg).filter(F.col("account_id").isNotNull()).select(
+        "process_month", "account_id", "currency"
     )
 
 
-def _window_overdue(daily: DataFrame, month: int, months: int) -> DataFrame:
-    start = shift_month(month, -(months - 1))
-    return (
-        daily.filter(in_months("day", start, month))
+def _window_overdue(daily: DataFrame, months: list[int], window: int) -> DataFrame:
+    """Worst days overdue per account and month, fanned out to the process months whose
+    trailing ``window`` months hold it: (process_month, account_id, month, days_overdue)."""
+    months = _months(months)
+    start = shift_month(months[0], -(window - 1))
+    monthly = (
+        daily.filter(in_months("day", start, months[-1]))
         .groupBy("account_id", month_code("day").alias("month"))
         .agg(F.max("days_overdue").alias("days_overdue"))
     )
+    return monthly.join(_spine(daily.sparkSession, months, window), "month")
 
 
-def credit_loan_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Per rescheduled loan and month of the last ``loan_streak``: the inputs of the loan rules."""
-    base = _rescheduled_base(t, month, cfg)
-    monthly = _window_overdue(t.get("loan_days"), month, cfg.loan_streak)
+def credit_loan_features_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Per process month, rescheduled loan and month of its trailing window: the loan rule inputs."""
+    base = _rescheduled_base(t, months, cfg)
+    monthly = _window_overdue(t.get("loan_days"), months, cfg.loan_streak)
     reduced = credit_reduced_accounts(t, cfg).withColumn("_reduced", F.lit(True))
     opening = loan_opening_balance(t).select("account_id", "opening_balance")
-    paid = loan_instalments_paid(t, month).select("account_id", F.col("paid").alias("instalments_paid"))
+    paid = loan_instalments_paid_by_month(t, months).select(
+        "process_month", "account_id", F.col("paid").alias("instalments_paid")
+    )
     f = (
-        base.join(monthly, "account_id")
+        base.join(monthly, ["process_month", "account_id"])
         .join(latest_first_due(t), "account_id", "left")
         .join(reduced, "account_id", "left")
         .join(opening, "account_id", "left")
-        .join(month_end_principal(t, month), "account_id", "left")
-        .join(paid, "account_id", "left")
+        .join(month_end_principal_by_month(t, months), ["process_month", "account_id"], "left")
+        .join(paid, ["process_month", "account_id"], "left")
     )
     return f.select(
+        "process_month",
         "account_id",
         "currency",
         F.col("month").cast("int").alias("month"),
@@ -414,10 +517,9 @@ def credit_loan_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT)
     ).distinct()
 
 
-def _cured_accounts(rows: DataFrame, month: int, streak: int) -> DataFrame:
-    return rows.groupBy("account_id").agg(
-        F.count_distinct(F.when(F.col("on_time") == 1, F.col("month"))).alias("_streak")
-    ).filter(F.col("_streak") == streak)
+def credit_loan_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Per rescheduled loan and month of the last ``loan_streak``: the inputs of the loan rules."""
+    return _one(credit_loan_features_by_month(t, [month], cfg))
 
 
 def _converted_closing(cfg: CureConfig) -> Column:
@@ -426,51 +528,62 @@ def _converted_closing(cfg: CureConfig) -> Column:
     ).otherwise(F.col("closing_balance"))
 
 
-def _loan_cure(rows: DataFrame, month: int, cfg: CureConfig) -> DataFrame:
-    agg = rows.groupBy("account_id").agg(
+def _loan_cure(rows: DataFrame, cfg: CureConfig) -> DataFrame:
+    agg = rows.groupBy("process_month", "account_id").agg(
         F.count_distinct(F.when(F.col("on_time") == 1, F.col("month"))).alias("_streak"),
         F.avg(_converted_closing(cfg)).alias("_avg"),
     )
     return agg.filter(F.col("_streak") == cfg.loan_streak).select(
-        F.lit(month).alias("month"),
+        F.col("process_month").alias("month"),
         "account_id",
         F.round("_avg", 6).cast("decimal(23,6)").alias("closing_converted"),
     )
 
 
-def credit_cure_loan_standard(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Loans without reduction cured: on time each month, enough instalments, positive balance."""
-    f = credit_loan_features(t, month, cfg).filter(
+def cure_loan_standard_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Loans without reduction cured in each process month: (month, account_id, closing_converted)."""
+    f = credit_loan_features_by_month(t, months, cfg).filter(
         ~F.col("reduced")
         & (F.col("closing_balance") > 0)
         & (F.col("instalments_paid") >= cfg.min_instalments_paid)
     )
-    return _loan_cure(f, month, cfg)
+    return _loan_cure(f, cfg)
 
 
-def credit_cure_loan_reduced(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Reduced loans cured: on time, enough instalments, closing <= ratio x opening (exact)."""
+def cure_loan_reduced_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Reduced loans cured in each process month: on time, enough instalments, balance down to the ratio."""
     ratio = F.lit(Decimal(cfg.balance_ratio))
-    f = credit_loan_features(t, month, cfg).filter(
+    f = credit_loan_features_by_month(t, months, cfg).filter(
         F.col("reduced")
         & (F.col("opening_balance") > 0)
         & (F.col("closing_balance") <= F.col("opening_balance") * ratio)
         & (F.col("instalments_paid") >= cfg.min_instalments_paid)
     )
-    return _loan_cure(f, month, cfg)
+    return _loan_cure(f, cfg)
 
 
-def credit_card_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Per rescheduled card and month of the last ``card_full_streak``: the card rule inputs."""
-    base = _rescheduled_base(t, month, cfg)
-    monthly = _window_overdue(t.get("card_days"), month, cfg.card_full_streak)
+def credit_cure_loan_standard(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Loans without reduction cured: on time each month, enough instalments, positive balance."""
+    return cure_loan_standard_by_month(t, [month], cfg)
+
+
+def credit_cure_loan_reduced(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Reduced loans cured: on time, enough instalments, closing <= ratio x opening (exact)."""
+    return cure_loan_reduced_by_month(t, [month], cfg)
+
+
+def credit_card_features_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Per process month, rescheduled card and month of its trailing window: the card rule inputs."""
+    base = _rescheduled_base(t, months, cfg)
+    monthly = _window_overdue(t.get("card_days"), months, cfg.card_full_streak)
     minimum = reduction_keys(t, cfg).withColumn("_minimum", F.lit(True))
     f = (
-        base.join(monthly, "account_id")
+        base.join(monthly, ["process_month", "account_id"])
         .join(minimum, "account_id", "left")
         .join(latest_first_due(t), "account_id", "left")
     )
     return f.select(
+        "process_month",
         "account_id",
         "currency",
         F.col("month").cast("int").alias("month"),
@@ -481,47 +594,79 @@ def credit_card_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT)
     ).distinct()
 
 
-def _card_cure(t: CreditTables, month: int, cfg: CureConfig, payer: str, streak: int) -> DataFrame:
-    start = shift_month(month, -(streak - 1))
-    f = credit_card_features(t, month, cfg).filter(
-        (F.col("payer") == payer) & F.col("month").between(start, month)
+def credit_card_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Per rescheduled card and month of the last ``card_full_streak``: the card rule inputs."""
+    return _one(credit_card_features_by_month(t, [month], cfg))
+
+
+def _card_cure(t: CreditTables, months: list[int], cfg: CureConfig, payer: str, streak: int) -> DataFrame:
+    f = credit_card_features_by_month(t, months, cfg).filter(
+        (F.col("payer") == payer)
+        & (F.col("month") >= shift_months_col(F.col("process_month"), -(streak - 1)))
+        & (F.col("month") <= F.col("process_month"))
+    )
+    return (
+        f.groupBy("process_month", "account_id")
+        .agg(F.count_distinct(F.when(F.col("on_time") == 1, F.col("month"))).alias("_streak"))
+        .filter(F.col("_streak") == streak)
+        .select(F.col("process_month").alias("month"), "account_id")
     )
-    return _cured_accounts(f, month, streak).select(F.lit(month).alias("month"), "account_id")
+
+
+def cure_card_minimum_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Minimum-payment cards on time in each of the trailing months, per process month."""
+    return _card_cure(t, months, cfg, "minimum", cfg.card_minimum_streak)
+
+
+def cure_card_full_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Full-payment cards on time in each of the trailing months, per process month."""
+    return _card_cure(t, months, cfg, "full", cfg.card_full_streak)
 
 
 def credit_cure_card_minimum(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Minimum-payment cards on time in each of the last ``card_minimum_streak`` months."""
-    return _card_cure(t, month, cfg, "minimum", cfg.card_minimum_streak)
+    return cure_card_minimum_by_month(t, [month], cfg)
 
 
 def credit_cure_card_full(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Full-payment cards on time in each of the last ``card_full_streak`` months."""
-    return _card_cure(t, month, cfg, "full", cfg.card_full_streak)
+    return cure_card_full_by_month(t, [month], cfg)
 
 
-CURE_RULES = {
-    "loan_standard": credit_cure_loan_standard,
-    "loan_reduced": credit_cure_loan_reduced,
-    "card_minimum": credit_cure_card_minimum,
-    "card_full": credit_cure_card_full,
+# Each cure rule over many process months, returning (month, account_id, ...).
+CURE_RULES_BY_MONTH = {
+    "loan_standard": cure_loan_standard_by_month,
+    "loan_reduced": cure_loan_reduced_by_month,
+    "card_minimum": cure_card_minimum_by_month,
+    "card_full": cure_card_full_by_month,
 }
 
 
+def credit_cured_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Distinct (month, account_id) cured in each process month under any rule."""
+    parts = [rule(t, months, cfg).select("month", "account_id") for rule in CURE_RULES_BY_MONTH.values()]
+    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+
+
 def credit_cured(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Distinct (month, account_id) cured in month M under any rule."""
-    parts = [rule(t, month, cfg).select("month", "account_id") for rule in CURE_RULES.values()]
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    return credit_cured_by_month(t, [month], cfg)
 
 
 # --------------------------------------------------------------------------- holds
 
 
 def _hold(cured: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Cured rows looked up by account key and by card key; held while before either release."""
-    by_account = schedule.select(F.col("account_key").alias("_bk"), F.col("release_month").alias("_br"))
-    by_card = schedule.select(F.col("card_key").alias("_ck"), F.col("release_month").alias("_cr"))
-    j = cured.join(by_account, cured.account_id == F.col("_bk"), "left").join(
-        by_card, cured.account_id == F.col("_ck"), "left"
+    """Cured rows looked up by account key and by card key of the same process month;
+    held while the month is before either release month."""
+    by_account = schedule.select(
+        F.col("process_month").alias("_bm"), F.col("account_key").alias("_bk"), F.col("release_month").alias("_br")
+    )
+    by_card = schedule.select(
+        F.col("process_month").alias("_cm"), F.col("card_key").alias("_ck"), F.col("release_month").alias("_cr")
+    )
+    j = cured.join(by_account, (cured.account_id == F.col("_bk")) & (cured.month == F.col("_bm")), "left").join(
+        by_card, (cured.account_id == F.col("_ck")) & (cured.month == F.col("_cm")), "left"
     )
     held = F.when(F.col("month") < F.col("_br"), 1).when(F.col("month") < F.col("_cr"), 1).otherwise(0)
     return j.select(
@@ -532,30 +677,43 @@ def _hold(cured: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
+def hold_initial_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Cured accounts of each process month, held while before their latest benefit's release."""
+    return _hold(credit_cured_by_month(t, months, cfg), credit_latest_benefit_by_month(t, months, cfg))
+
+
 def credit_hold_initial(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Cured accounts held while the month is before their latest benefit's release month."""
-    return _hold(credit_cured(t, month, cfg), credit_latest_benefit(t, month, cfg))
+    return hold_initial_by_month(t, [month], cfg)
 
 
-def credit_released_cards(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Cured card accounts no longer held, latest month per (account, release month)."""
-    h = credit_hold_initial(t, month, cfg).filter(F.col("held") == 0)
+def released_cards_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Cured card accounts not held, per process month: (month, account_id, release_month)."""
+    h = hold_initial_by_month(t, months, cfg).filter(F.col("held") == 0)
     cards = card_accounts(t, cfg)
     return (
         h.join(cards, "account_id", "left_semi")
-        .groupBy("account_id", "release_month")
-        .agg(F.max("month").alias("month"))
+        .groupBy("month", "account_id", "release_month")
+        .agg(F.max("month").alias("_latest"))
+        .select("month", "account_id", "release_month")
     )
 
 
-def credit_release_schedule(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Release months revised: early release for released cards benefited before the cutoff."""
-    latest = credit_latest_benefit(t, month, cfg)
-    released = credit_released_cards(t, month, cfg).select(F.col("account_id").alias("_rk")).distinct()
+def credit_released_cards(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Cured card accounts no longer held, latest month per (account, release month)."""
+    return released_cards_by_month(t, [month], cfg).select("account_id", "release_month", "month")
+
+
+def release_schedule_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Release months per process month, revised for released cards benefited before the cutoff."""
+    latest = credit_latest_benefit_by_month(t, months, cfg)
+    released = released_cards_by_month(t, months, cfg).select(
+        F.col("month").alias("_rm"), F.col("account_id").alias("_rk")
+    ).distinct()
     loans = loan_accounts(t, cfg).select(F.col("account_id").alias("_lk"))
-    j = latest.join(released, latest.card_key == F.col("_rk"), "left").join(
-        loans, latest.account_key == F.col("_lk"), "left"
-    )
+    j = latest.join(
+        released, (latest.card_key == F.col("_rk")) & (latest.process_month == F.col("_rm")), "left"
+    ).join(loans, latest.account_key == F.col("_lk"), "left")
     hold = (
         F.when(
             F.col("_rk").isNotNull() & (F.col("latest_benefit_on") < F.lit(cfg.early_release_before)),
@@ -565,6 +723,7 @@ def credit_release_schedule(t: CreditTables, month: int, cfg: CureConfig = DEFAU
         .otherwise(F.lit(cfg.card_hold_months))
     )
     return j.select(
+        "process_month",
         "account_key",
         "card_key",
         "latest_benefit_on",
@@ -573,9 +732,19 @@ def credit_release_schedule(t: CreditTables, month: int, cfg: CureConfig = DEFAU
     )
 
 
+def credit_release_schedule(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Release months revised: early release for released cards benefited before the cutoff."""
+    return _one(release_schedule_by_month(t, [month], cfg))
+
+
+def hold_final_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """The hold check of each process month against its revised release schedule."""
+    return _hold(credit_cured_by_month(t, months, cfg), release_schedule_by_month(t, months, cfg))
+
+
 def credit_hold_final(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """The hold check repeated against the revised release schedule."""
-    return _hold(credit_cured(t, month, cfg), credit_release_schedule(t, month, cfg))
+    return hold_final_by_month(t, [month], cfg)
 
 
 def credit_held_cards(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:

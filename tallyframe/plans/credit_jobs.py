@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tallyframe.config import CureConfig
 from tallyframe.functions.periods import process_months
-from tallyframe.operators.relational import union_distinct
 from tallyframe.plans import credit as C
 from tallyframe.sources.sinks import read_table_or_empty, sink_partition_overwrite, write_partition
 
@@ -84,12 +83,11 @@ def credit_cure_backfill(
 
 
 def credit_cured_backfill(t: C.CreditTables, start: int | None, end: int | None, cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Union over the months of [start, end] of ``credit_cured(m)``."""
+    """Cured (month, account_id) for every month of [start, end], computed in one plan."""
     months = process_months(start, end)
     if not months:
         return _empty_cured(t)
-    parts = [C.credit_cured(t, m, cfg) for m in months]
-    return union_distinct(*parts)
+    return C.credit_cured_by_month(t, months, cfg)
 
 
 def _empty_cured(t: C.CreditTables) -> DataFrame:
@@ -104,16 +102,15 @@ def credit_cure_summary(t: C.CreditTables, start: int | None, end: int | None, c
     if not months:
         return spark.createDataFrame([], "month int, rule string, accounts bigint")
     parts = [
-        rule(t, m, cfg).select("month", F.lit(name).alias("rule"), "account_id")
-        for m in months
-        for name, rule in C.CURE_RULES.items()
+        rule(t, months, cfg).select("month", F.lit(name).alias("rule"), "account_id")
+        for name, rule in C.CURE_RULES_BY_MONTH.items()
     ]
     counts = (
         reduce(lambda a, b: a.unionByName(b), parts)
         .groupBy("month", "rule")
         .agg(F.count_distinct("account_id").alias("accounts"))
     )
-    grid = spark.createDataFrame([(m, r) for m in months for r in C.CURE_RULES], "month int, rule string")
-    return grid.join(counts, ["month", "rule"], "left").select(
+    grid = spark.createDataFrame([(m, r) for m in months for r in C.CURE_RULES_BY_MONTH], "month int, rule string")
+    return grid.join(F.broadcast(counts), ["month", "rule"], "left").select(
         "month", "rule", F.coalesce(F.col("accounts"), F.lit(0)).cast("long").alias("accounts")
     )
