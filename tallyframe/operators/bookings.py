@@ -364,7 +364,7 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
             "n": list(live.values()), "capacity": None, "applied": None, "removed": None,
         }
     )
-    return pd.concat([out_e, out_h, out_q], ignore_index=True)
+    return pd.concat([f for f in (out_e, out_h, out_q) if len(f)], ignore_index=True)
 
 
 def _state_rows(kind: str, df: DataFrame, **cols: Column) -> DataFrame:
@@ -402,10 +402,14 @@ def booking_ledger(
         "H", first, hotel_name=F.col("name"), n=F.col("rooms_available"), capacity=F.col("capacity")
     ).unionByName(_state_rows("Q", open_counts, hotel_name=F.col("hotel_name"), customer_name=F.col("customer_name"), n=F.col("n")))
 
-    chunked = row_number_scan(at_known.select("seq", "op", "customer_name", "hotel_name"), ["hotel_name"], [F.col("seq")], "_k")
-    chunked = chunked.withColumn("_chunk", ((F.col("_k") - 1) / F.lit(max_events_per_task)).cast("int"))
-    chunks = chunked.agg(F.max("_chunk")).first()[0]
-    rounds = 0 if chunks is None else int(chunks) + 1
+    entries = at_known.select("seq", "op", "customer_name", "hotel_name")
+    busiest = entries.groupBy("hotel_name").count().agg(F.max("count")).first()[0]
+    rounds = 0 if busiest is None else -(-int(busiest) // max_events_per_task)
+    if rounds > 1:
+        chunked = row_number_scan(entries, ["hotel_name"], [F.col("seq")], "_k")
+        chunked = chunked.withColumn("_chunk", ((F.col("_k") - 1) / F.lit(max_events_per_task)).cast("int"))
+    else:
+        chunked = entries.withColumn("_chunk", F.lit(0))
     settled_parts = []
     for r in range(rounds):
         events = _state_rows(

@@ -540,9 +540,8 @@ def _loan_cure(rows: DataFrame, cfg: CureConfig) -> DataFrame:
     )
 
 
-def cure_loan_standard_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Loans without reduction cured in each process month: (month, account_id, closing_converted)."""
-    f = credit_loan_features_by_month(t, months, cfg).filter(
+def _standard_loans(features: DataFrame, cfg: CureConfig) -> DataFrame:
+    f = features.filter(
         ~F.col("reduced")
         & (F.col("closing_balance") > 0)
         & (F.col("instalments_paid") >= cfg.min_instalments_paid)
@@ -550,10 +549,9 @@ def cure_loan_standard_by_month(t: CreditTables, months: list[int], cfg: CureCon
     return _loan_cure(f, cfg)
 
 
-def cure_loan_reduced_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Reduced loans cured in each process month: on time, enough instalments, balance down to the ratio."""
+def _reduced_loans(features: DataFrame, cfg: CureConfig) -> DataFrame:
     ratio = F.lit(Decimal(cfg.balance_ratio))
-    f = credit_loan_features_by_month(t, months, cfg).filter(
+    f = features.filter(
         F.col("reduced")
         & (F.col("opening_balance") > 0)
         & (F.col("closing_balance") <= F.col("opening_balance") * ratio)
@@ -562,6 +560,16 @@ def cure_loan_reduced_by_month(t: CreditTables, months: list[int], cfg: CureConf
     return _loan_cure(f, cfg)
 
 
+def cure_loan_standard_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Loans without reduction cured in each process month: (month, account_id, closing_converted)."""
+    return _standard_loans(credit_loan_features_by_month(t, months, cfg), cfg)
+
+
+def cure_loan_reduced_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Reduced loans cured in each process month: on time, enough instalments, balance down to the ratio."""
+    return _reduced_loans(credit_loan_features_by_month(t, months, cfg), cfg)
+
+
 def credit_cure_loan_standard(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Loans without reduction cured: on time each month, enough instalments, positive balance."""
     return cure_loan_standard_by_month(t, [month], cfg)
@@ -599,8 +607,8 @@ def credit_card_features(t: CreditTables, month: int, cfg: CureConfig = DEFAULT)
     return _one(credit_card_features_by_month(t, [month], cfg))
 
 
-def _card_cure(t: CreditTables, months: list[int], cfg: CureConfig, payer: str, streak: int) -> DataFrame:
-    f = credit_card_features_by_month(t, months, cfg).filter(
+def _cards_on_time(features: DataFrame, payer: str, streak: int) -> DataFrame:
+    f = features.filter(
         (F.col("payer") == payer)
         & (F.col("month") >= shift_months_col(F.col("process_month"), -(streak - 1)))
         & (F.col("month") <= F.col("process_month"))
@@ -613,6 +621,10 @@ def _card_cure(t: CreditTables, months: list[int], cfg: CureConfig, payer: str,
     )
 
 
+def _card_cure(t: CreditTables, months: list[int], cfg: CureConfig, payer: str, streak: int) -> DataFrame:
+    return _cards_on_time(credit_card_features_by_month(t, months, cfg), payer, streak)
+
+
 def cure_card_minimum_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
     """Minimum-payment cards on time in each of the trailing months, per process month."""
     return _card_cure(t, months, cfg, "minimum", cfg.card_minimum_streak)
@@ -644,8 +656,15 @@ CURE_RULES_BY_MONTH = {
 
 def credit_cured_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
     """Distinct (month, account_id) cured in each process month under any rule."""
-    parts = [rule(t, months, cfg).select("month", "account_id") for rule in CURE_RULES_BY_MONTH.values()]
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    loans = credit_loan_features_by_month(t, months, cfg)
+    cards = credit_card_features_by_month(t, months, cfg)
+    parts = [
+        _standard_loans(loans, cfg),
+        _reduced_loans(loans, cfg),
+        _cards_on_time(cards, "minimum", cfg.card_minimum_streak),
+        _cards_on_time(cards, "full", cfg.card_full_streak),
+    ]
+    return reduce(lambda a, b: a.unionByName(b), [p.select("month", "account_id") for p in parts]).distinct()
 
 
 def credit_cured(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
