@@ -56,3 +56,25 @@ def sales_total(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
     return joined.groupBy(F.col("p.dataset").alias("dataset")).agg(
         total.cast("decimal(38,2)").alias("total")
     )
+
+
+def sales_by_product(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per product: sale lines, quantity, catalogue listings and priced value.
+
+    The catalogue is first reduced to one row per title (listings and summed price), so the
+    join is one-to-one: a line's value is its quantity times the sum of its title's prices,
+    the same as charging it once per listing. Products without a listing have 0 listings
+    and value 0.00; a null product is its own row.
+    """
+    titles = catalogue.groupBy("title").agg(
+        F.count(F.lit(1)).alias("_listings"), F.sum("price").alias("_price_sum")
+    )
+    cat = broadcast_if_small(titles, CATALOGUE_BROADCAST_ROWS).alias("c")
+    p = purchases.select("product", "quantity").alias("p")
+    joined = p.join(cat, F.col("p.product").eqNullSafe(F.col("c.title")), "left")
+    return joined.groupBy(F.col("p.product").alias("product")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("p.quantity").cast("long").alias("quantity"),
+        F.coalesce(F.max("c._listings"), F.lit(0)).cast("long").alias("listings"),
+        F.coalesce(F.sum(F.col("p.quantity") * F.col("c._price_sum")), F.lit(0)).cast("decimal(38,2)").alias("value"),
+    )

@@ -277,3 +277,29 @@ def word_count_report_job(spark: SparkSession, root: str) -> DataFrame:
 def radix_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The number conversion job: write every integer line's binary and hexadecimal form."""
     return R.radix_report_job(_lines(spark, root), new_run_folder(spark, "radix_report"))
+
+
+LINE_FILE_QUALITY_SQL = f"""
+WITH judged AS (
+  SELECT dataset,
+         CASE WHEN starts_with(dataset, 'readings_') THEN 'number' ELSE 'integer' END AS kind,
+         regexp_replace(raw, '^{_WS}+|{_WS}+$', '', 'g') AS s
+  FROM text_lines WHERE starts_with(dataset, 'readings_') OR starts_with(dataset, 'integers_')
+),
+flagged AS (
+  SELECT dataset, kind, s = '' AS blank,
+         CASE WHEN kind = 'number'
+              THEN coalesce(regexp_full_match(s, '{_DECIMAL}') AND isfinite(TRY_CAST(replace(s, '_', '') AS DOUBLE)), false)
+              ELSE regexp_full_match(s, '{_INTEGER}') END AS valid
+  FROM judged
+)
+SELECT dataset, kind, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank,
+       count(*) FILTER (WHERE valid) AS valid,
+       count(*) - count(*) FILTER (WHERE blank) - count(*) FILTER (WHERE valid) AS bad
+FROM flagged GROUP BY dataset, kind
+"""
+
+
+def line_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, blank lines, valid values and bad lines of each number and integer file."""
+    return L.line_file_quality(_lines(spark, root))

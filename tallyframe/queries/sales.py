@@ -54,3 +54,18 @@ SALES_REPORT_JOB_SQL = SALES_TOTAL_SQL
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The sales job: price sale lines, report unknown products and write each case's total."""
     return R.sales_report_job(*_inputs(spark, root), new_run_folder(spark, "sales_report"))
+
+
+SALES_BY_PRODUCT_SQL = """
+WITH cat AS (SELECT title, count(*) AS listings, sum(price) AS price_sum FROM catalogue GROUP BY title)
+SELECT p.product, count(*) AS lines, CAST(sum(p.quantity) AS BIGINT) AS quantity,
+       CAST(coalesce(max(c.listings), 0) AS BIGINT) AS listings,
+       CAST(coalesce(sum(p.quantity * c.price_sum), 0) AS DECIMAL(38, 2)) AS value
+FROM purchases p LEFT JOIN cat c ON p.product IS NOT DISTINCT FROM c.title
+GROUP BY p.product
+"""
+
+
+def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, quantity, catalogue listings and priced value of each product across all cases."""
+    return S.sales_by_product(*_inputs(spark, root))

@@ -28,6 +28,8 @@ PAIRS = [
     (QL.word_count_merge, QL.WORD_COUNT_MERGE_SQL),
     (QL.words_first_seen, QL.WORDS_FIRST_SEEN_SQL),
     (QL.words_by_frequency, QL.WORDS_BY_FREQUENCY_SQL),
+    (QS.sales_by_product, QS.SALES_BY_PRODUCT_SQL),
+    (QL.line_file_quality, QL.LINE_FILE_QUALITY_SQL),
 ]
 
 
