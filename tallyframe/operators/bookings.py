@@ -518,3 +518,21 @@ def booking_listings(hotels: DataFrame, customers: DataFrame, reservations: Data
         "capacity", "rooms_available", "num_bedrooms",
     )
 
+
+
+def hotel_occupancy(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Per hotel name (its first hotel): capacity, rooms available, open reservations, and
+    whether capacity minus availability equals the open reservations."""
+    first = first_hotels(hotels)
+    open_counts = (
+        reservations.filter(F.col("hotel_name").isNotNull())
+        .groupBy(F.col("hotel_name").alias("name"))
+        .agg(F.count(F.lit(1)).alias("open_reservations"))
+    )
+    j = first.join(open_counts, "name", "left").withColumn(
+        "open_reservations", F.coalesce(F.col("open_reservations"), F.lit(0)).cast("long")
+    )
+    return j.select(
+        "name", "row_id", "capacity", "rooms_available", "open_reservations",
+        ((F.col("capacity") - F.col("rooms_available")) == F.col("open_reservations")).alias("consistent"),
+    )

@@ -2,7 +2,7 @@
 
 Titles match products exactly, and a null product matches a null title (null-safe
 equality). A title listed twice charges the line once per listing. The catalogue is a
-reference list, so it is broadcast when its size check passes: then a product that takes a
+short lookup list, so it is broadcast when its size check passes: then a product that takes a
 large share of all lines causes no skewed shuffle partition.
 """
 

@@ -139,3 +139,10 @@ def booking_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """The booking job: apply the whole log and write the new tables and each entry's outcome."""
     hotels, reservations, log = _tables(spark, root)
     return _batch_job(spark, hotels, reservations, log, new_run_folder(spark, "booking_batch"))
+
+
+def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Occupancy of each hotel after the reservation ledger, with availability checked."""
+    hotels, reservations, log = _tables(spark, root)
+    settled = B.booking_ledger(hotels, reservations, log)
+    return B.hotel_occupancy(settled.hotels, settled.reservations)

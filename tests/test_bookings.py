@@ -133,3 +133,22 @@ def test_admit_refuses_beyond_availability(spark):
     assert [r.applied for r in got.outcomes.orderBy("seq").collect()] == [True, True, False]
     assert got.hotels.first().rooms_available == 0
     assert got.reservations.count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hotel_occupancy_matches_replay(spark, scale):
+    root = data_dir(scale)
+    _, h, r = replay_ledger(*(_pandas(spark, root, n) for n in ("hotels", "reservations", "booking_log")))
+    firsts = {}
+    for row in sorted(h):
+        if row[1] is not None and row[1] not in firsts:
+            firsts[row[1]] = row
+    opened: dict = {}
+    for res in r:
+        if res[2] is not None:
+            opened[res[2]] = opened.get(res[2], 0) + 1
+    want = [
+        (name, row[0], row[3], row[4], opened.get(name, 0), row[3] - row[4] == opened.get(name, 0))
+        for name, row in firsts.items()
+    ]
+    assert_same_rows(Q.hotel_occupancy(spark, root), want)
