@@ -320,8 +320,10 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
     """
     hotel = pdf.loc[pdf["kind"] == "H"].iloc[0]
     name = hotel["hotel_name"]
-    avail = int(hotel["n"])
-    cap = int(hotel["capacity"])
+    # A hotel created with no capacity has no availability: it admits nobody, and a
+    # cancellation there frees no counted room. Without a capacity there is no ceiling.
+    avail = None if pd.isna(hotel["n"]) else int(hotel["n"])
+    cap = None if pd.isna(hotel["capacity"]) else int(hotel["capacity"])
     q = pdf.loc[pdf["kind"] == "Q"]
     counts = dict(zip(q["customer_name"], q["n"].astype("int64")))
     ev = pdf.loc[pdf["kind"] == "E"].sort_values("seq")
@@ -331,7 +333,7 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
     removed = []
     for op, c in zip(ops, custs):
         if op == "reserve":
-            ok = avail > 0
+            ok = avail is not None and avail > 0
             if ok:
                 avail -= 1
                 if c is not None:
@@ -342,29 +344,26 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
             ok = c is not None and counts.get(c, 0) > 0
             if ok:
                 counts[c] -= 1
-                if avail < cap:
+                if avail is not None and (cap is None or avail < cap):
                     avail += 1
             applied.append(ok)
             removed.append(ok)
-    out_e = pd.DataFrame(
-        {
-            "kind": "E", "hotel_name": name, "customer_name": ev["customer_name"].to_numpy(),
-            "seq": ev["seq"].to_numpy(), "op": ops, "n": None, "capacity": None,
-            "applied": applied, "removed": removed,
-        }
-    )
-    out_h = pd.DataFrame(
-        [{"kind": "H", "hotel_name": name, "customer_name": None, "seq": None, "op": None,
-          "n": avail, "capacity": cap, "applied": None, "removed": None}]
-    )
     live = {k: v for k, v in counts.items() if v > 0}
-    out_q = pd.DataFrame(
+    n_e, n_q = len(ops), len(live)
+    none_e, none_q = [None] * n_e, [None] * n_q
+    return pd.DataFrame(
         {
-            "kind": "Q", "hotel_name": name, "customer_name": list(live.keys()), "seq": None, "op": None,
-            "n": list(live.values()), "capacity": None, "applied": None, "removed": None,
+            "kind": ["E"] * n_e + ["H"] + ["Q"] * n_q,
+            "hotel_name": [name] * (n_e + 1 + n_q),
+            "customer_name": list(custs) + [None] + list(live.keys()),
+            "seq": pd.array(list(ev["seq"]) + [None] + none_q, dtype="Int64"),
+            "op": list(ops) + [None] + none_q,
+            "n": pd.array(none_e + [avail] + list(live.values()), dtype="Int64"),
+            "capacity": pd.array(none_e + [cap] + none_q, dtype="Int64"),
+            "applied": pd.array(applied + [None] + none_q, dtype="boolean"),
+            "removed": pd.array(removed + [None] + none_q, dtype="boolean"),
         }
     )
-    return pd.concat([f for f in (out_e, out_h, out_q) if len(f)], ignore_index=True)
 
 
 def _state_rows(kind: str, df: DataFrame, **cols: Column) -> DataFrame:

@@ -152,3 +152,17 @@ def test_hotel_occupancy_matches_replay(spark, scale):
         for name, row in firsts.items()
     ]
     assert_same_rows(Q.hotel_occupancy(spark, root), want)
+
+
+def test_ledger_at_a_hotel_without_capacity(spark):
+    # Made-up rows for the test: a hotel created with no capacity admits nobody.
+    hotels = spark.createDataFrame([(1, "H", "x", None, None)], "row_id long, name string, location string, capacity int, rooms_available int")
+    res = spark.createDataFrame([(5, "a", "H", 1)], "row_id long, customer_name string, hotel_name string, num_bedrooms int")
+    log = spark.createDataFrame(
+        [(1, "reserve", "b", "H", 1), (2, "cancel", "a", "H", None)],
+        "seq long, op string, customer_name string, hotel_name string, num_bedrooms int",
+    )
+    got = B.booking_ledger(hotels, res, log)
+    assert sorted(tuple(r) for r in got.outcomes.collect()) == [(1, "reserve", False), (2, "cancel", True)]
+    assert got.reservations.count() == 0
+    assert got.hotels.first().rooms_available is None
