@@ -221,6 +221,17 @@ def credit_account_master(t: CreditTables, month: int, cfg: CureConfig = DEFAULT
 # --------------------------------------------------------------------------- benefits
 
 
+def _only_cards(df: DataFrame, t: CreditTables, cfg: CureConfig) -> DataFrame:
+    """Rows whose account is a card account.
+
+    Written as a join to the distinct card accounts rather than a semi join: Spark pushes a
+    semi join down through unions and aggregates into each cure rule, which makes the
+    branches differ and stops their shared exchanges from being reused.
+    """
+    cards = card_accounts(t, cfg).withColumn("_is_card", F.lit(True))
+    return df.join(cards, "account_id", "left").filter(F.col("_is_card")).drop("_is_card")
+
+
 def card_accounts(t: CreditTables, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Accounts with any snapshot whose app code is exactly the card code."""
     return t.get("account_snapshots").filter(F.col("app_code") == cfg.card_app_code).select("account_id").distinct()
@@ -709,9 +720,8 @@ def credit_hold_initial(t: CreditTables, month: int, cfg: CureConfig = DEFAULT)
 def released_cards_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
     """Cured card accounts not held, per process month: (month, account_id, release_month)."""
     h = hold_initial_by_month(t, months, cfg).filter(F.col("held") == 0)
-    cards = card_accounts(t, cfg)
     return (
-        h.join(cards, "account_id", "left_semi")
+        _only_cards(h, t, cfg)
         .groupBy("month", "account_id", "release_month")
         .agg(F.max("month").alias("_latest"))
         .select("month", "account_id", "release_month")
@@ -769,7 +779,7 @@ def credit_hold_final(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) ->
 def credit_held_cards(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
     """Cured card accounts still held under the revised schedule."""
     h = credit_hold_final(t, month, cfg).filter(F.col("held") == 1)
-    return h.join(card_accounts(t, cfg), "account_id", "left_semi")
+    return _only_cards(h, t, cfg)
 
 
 # --------------------------------------------------------------------------- zero balance

@@ -136,10 +136,7 @@ def start_ledger_month_close(
             return
         landed = batch.sparkSession.read.parquet(f"{base}/landing").filter(F.col("run_month").isin(*months))
         t = C.CreditTables(ledger_days=landed, parties=parties)
-        parts = [C.credit_account_master(t, m, cfg).withColumn("month", F.lit(m)) for m in months]
-        result = parts[0]
-        for p in parts[1:]:
-            result = result.unionByName(p)
+        result = C.credit_account_master_by_month(t, months, cfg).withColumnRenamed("process_month", "month")
         replace_partitions(result, f"{base}/result", ["month"])
 
     return _start(ledger, state, apply, "append", trigger)
