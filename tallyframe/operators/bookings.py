@@ -374,7 +374,11 @@ def _state_rows(kind: str, df: DataFrame, **cols: Column) -> DataFrame:
 
 
 def booking_ledger(
-    hotels: DataFrame, reservations: DataFrame, log: DataFrame, max_events_per_task: int = 2_000_000
+    hotels: DataFrame,
+    reservations: DataFrame,
+    log: DataFrame,
+    max_events_per_task: int = 2_000_000,
+    materialize: bool = False,
 ) -> BookingResult:
     """Settle interleaved ``reserve`` and ``cancel`` entries strictly in ``seq`` order.
 
@@ -382,7 +386,9 @@ def booking_ledger(
     entries naming no existing hotel never admit a reservation, and their cancellations
     are the first-in-first-out matches of ``booking_cancel``. Each cancellation removes the
     earliest open reservation of its pair, so the final reservation table follows from how
-    many cancellations of each pair succeeded.
+    many cancellations of each pair succeeded. With ``materialize``, the outcomes and the
+    final hotel state are checkpointed once, for callers that read the outcomes and both
+    final tables.
     """
     ev = log_entries(log, "reserve", "cancel").select("seq", "op", "customer_name", "hotel_name", "num_bedrooms")
     first = first_hotels(hotels)
@@ -428,6 +434,9 @@ def booking_ledger(
         known_outcomes = part if known_outcomes is None else known_outcomes.unionByName(part)
     other = _elsewhere_outcomes(elsewhere, reservations)
     outcomes = other if known_outcomes is None else known_outcomes.unionByName(other)
+    if materialize:
+        outcomes = outcomes.checkpoint()
+        final_state = final_state.checkpoint()
 
     new_hotels = _final_hotels(hotels.select(*HOTEL_COLUMNS), final_state)
     new_res = _final_reservations(reservations.select(*RESERVATION_COLUMNS), ev, outcomes)

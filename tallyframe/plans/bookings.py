@@ -35,7 +35,8 @@ def booking_batch_job(spark: SparkSession, hotels: DataFrame, reservations: Data
     """
     inserted = B.hotel_insert(hotels, log)
     updated = B.hotel_update(inserted, log)
-    kept = B.hotel_delete_first(updated, log)
+    # The hotel table after its own changes feeds every later phase: cut its lineage once.
+    kept = B.hotel_delete_first(updated, log).checkpoint()
     hotel_out = _hotel_outcomes(inserted, log)
     deletions = (
         B.log_entries(log, "delete_hotel")
@@ -51,7 +52,7 @@ def booking_batch_job(spark: SparkSession, hotels: DataFrame, reservations: Data
     ).unionByName(
         B.log_entries(log, "delete_hotel").filter(F.col("hotel_name").isNull()).select("seq", "op", F.lit(False).alias("applied"))
     )
-    ledger = B.booking_ledger(kept, reservations, log)
+    ledger = B.booking_ledger(kept, reservations, log, materialize=True)
     customers, customer_out = B.customer_replay(log)
 
     outcomes = hotel_out.unionByName(delete_out).unionByName(ledger.outcomes).unionByName(customer_out)

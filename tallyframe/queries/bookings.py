@@ -144,5 +144,5 @@ def booking_batch_job(spark: SparkSession, root: str) -> DataFrame:
 def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Occupancy of each hotel after the reservation ledger, with availability checked."""
     hotels, reservations, log = _tables(spark, root)
-    settled = B.booking_ledger(hotels, reservations, log)
+    settled = B.booking_ledger(hotels, reservations, log, materialize=True)
     return B.hotel_occupancy(settled.hotels, settled.reservations)
