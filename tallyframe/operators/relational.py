@@ -109,3 +109,47 @@ def first_match(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def month_bounds(df: DataFrame, start: str, end: str) -> DataFrame:
     """Add the first day of month code ``start`` and the last day of month code ``end``."""
     return df.withColumns({"first_day": month_start(F.col(start)), "last_day": F.last_day(month_start(F.col(end)))})
+
+
+def snapshot_latest(df: DataFrame, date_col: str, columns: Sequence[str], as_of: dt.date | None = None) -> DataFrame:
+    """Distinct ``columns`` of the rows dated on the table's latest day (one day for all keys).
+
+    With ``as_of``, the latest day on or before it. The latest day is a scalar subquery, so
+    the plan stays lazy.
+    """
+    src = df if as_of is None else df.filter(F.col(date_col) <= F.lit(as_of))
+    latest = src.select(F.max(date_col)).scalar()
+    return src.filter(F.col(date_col) == latest).select(*columns).distinct()
+
+
+def snapshot_month_end(df: DataFrame, date_col: str, month: int) -> DataFrame:
+    """Rows dated on the last calendar day of month code ``month``; no fallback to other days."""
+    return df.filter(F.col(date_col) == F.last_day(month_start(F.lit(month))))
+
+
+def filter_month_window(df: DataFrame, date_col: str, month: int, months: int) -> DataFrame:
+    """Rows dated in the ``months`` calendar months ending with ``month``, as a range on the raw column."""
+    first = month_start(shift_months_col(F.lit(month), -(months - 1)))
+    after = month_start(shift_months_col(F.lit(month), 1))
+    return df.filter((F.col(date_col) >= first) & (F.col(date_col) < after))
+
+
+def convert_currency(df: DataFrame, amount: str, currency: str, rates: dict[str, object], name: str) -> DataFrame:
+    """Add ``name`` = ``amount`` times the rate of its currency; other and null currencies are unchanged."""
+    out = F.col(amount)
+    for code, rate in rates.items():
+        out = F.when(F.col(currency) == F.lit(code), F.col(amount) * F.lit(rate)).otherwise(out)
+    return df.withColumn(name, out)
+
+
+def balance_ratio(closing: Column, opening: Column) -> Column:
+    """Closing over opening balance; null when the opening balance is zero or null."""
+    return F.try_divide(closing, opening)
+
+
+def agg_qualifying_months(
+    df: DataFrame, keys: Sequence[str], flag: Column, month: str, months: int
+) -> DataFrame:
+    """Keys whose flagged distinct months number exactly ``months`` (a HAVING on a count)."""
+    counted = df.groupBy(*keys).agg(F.count_distinct(F.when(flag, F.col(month))).alias("qualifying_months"))
+    return counted.filter(F.col("qualifying_months") == months)

@@ -63,3 +63,30 @@ def test_audit_columns(spark):
     df = spark.createDataFrame([(1,)], "k int")
     row = R.audit_columns(df, dt.date(2024, 6, 30), F.lit(dt.datetime(2024, 7, 1, 8, 0))).first()
     assert (row.run_date, row.loaded_at, row.reject_type) == (dt.date(2024, 6, 30), dt.datetime(2024, 7, 1, 8, 0), "KEY")
+
+
+def test_snapshots_and_month_window(spark):
+    # Made-up snapshot rows for the test.
+    df = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 31)), (2, dt.date(2024, 6, 30)), (2, dt.date(2024, 6, 30)), (3, dt.date(2024, 6, 15))],
+        "k long, d date",
+    )
+    assert [r.k for r in R.snapshot_latest(df, "d", ["k"]).collect()] == [2]
+    assert [r.k for r in R.snapshot_latest(df, "d", ["k"], as_of=dt.date(2024, 6, 1)).collect()] == [1]
+    assert sorted(r.k for r in R.snapshot_month_end(df, "d", 202406).collect()) == [2, 2]
+    assert sorted(r.k for r in R.filter_month_window(df, "d", 202406, 1).collect()) == [2, 2, 3]
+    assert R.filter_month_window(df, "d", 202406, 2).count() == 4
+
+
+def test_currency_ratio_and_qualifying_months(spark):
+    df = spark.createDataFrame(
+        [(1, "1001", 2.0, 0.0), (2, "0001", 3.0, 4.0), (3, None, 5.0, None)], "k long, cur string, amt double, op double"
+    )
+    got = sorted((r.k, r.conv, r.ratio) for r in R.convert_currency(df, "amt", "cur", {"1001": 4}, "conv")
+                 .withColumn("ratio", R.balance_ratio(F.col("amt"), F.col("op"))).collect())
+    assert got == [(1, 8.0, None), (2, 3.0, 0.75), (3, 5.0, None)]
+    months = spark.createDataFrame(
+        [(1, 202401, True), (1, 202402, True), (1, 202402, True), (2, 202401, True), (2, 202402, False)],
+        "k long, m int, ok boolean",
+    )
+    assert [r.k for r in R.agg_qualifying_months(months, ["k"], F.col("ok"), "m", 2).collect()] == [1]
