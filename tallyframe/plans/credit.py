@@ -6,9 +6,11 @@ rescheduled accounts, derives per-month delinquency features, applies four cure
 checks each cured account against the hold that follows its latest benefit. Separately it
 finds rescheduled cards that went a whole month without a positive balance.
 
-Every stage is a lazy DataFrame function ``stage(t, month, cfg)``. All joins are equi-joins
-on account or party keys; daily tables are filtered by raw date ranges so Parquet can skip
-row groups, and aggregated to (account, month) before any join.
+Every stage is a lazy DataFrame function ``stage(t, month, cfg)``, backed by a version
+``stage_by_month(t, months, cfg)`` that computes many process months in one plan and carries
+a ``process_month`` column. All joins are equi-joins on account or party keys (plus the
+process month); daily tables are filtered by raw date ranges so Parquet can skip row groups,
+and aggregated to (account, month) before any join.
 """
 
 from __future__ import annotations
