@@ -68,12 +68,17 @@ def _start(df: DataFrame, state: str, sink, mode: str, trigger: dict | None) ->
 # --------------------------------------------------------------------------- keyed updates
 
 
+# Batches between snapshots of a keyed-update table.
+COMPACT_EVERY = 20
+
+
 def start_word_count(lines: DataFrame, state: str, trigger: dict | None = None) -> StreamingQuery:
     """Running word frequencies per text file; a line seen again (same file and line) counts once."""
     text = lines.filter(F.col("dataset").startswith(TEXT_PREFIX)).dropDuplicates(["dataset", "line_no"])
     words = text.select("dataset", F.explode(split_tokens(F.col("raw"))).alias("word"))
     counts = words.groupBy("dataset", "word").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, state, write_batch_updates(f"{state}/updates"), "update", trigger)
+    sink = write_batch_updates(f"{state}/updates", WORD_COUNT_SCHEMA, ["dataset", "word"], COMPACT_EVERY)
+    return _start(counts, state, sink, "update", trigger)
 
 
 def word_count_result(spark: SparkSession, state: str) -> DataFrame:
@@ -86,7 +91,8 @@ def start_monthly_overdue(daily: DataFrame, state: str, trigger: dict | None = N
         F.max("days_overdue").alias("worst_overdue"), F.collect_set("day").alias("_days")
     )
     out = monthly.select("account_id", "month", "worst_overdue", F.size("_days").cast("long").alias("days"))
-    return _start(out, state, write_batch_updates(f"{state}/updates"), "update", trigger)
+    sink = write_batch_updates(f"{state}/updates", OVERDUE_SCHEMA, ["account_id", "month"], COMPACT_EVERY)
+    return _start(out, state, sink, "update", trigger)
 
 
 def monthly_overdue_result(spark: SparkSession, state: str) -> DataFrame:
@@ -107,7 +113,8 @@ def start_zero_balance_months(
         .agg(F.collect_set("day").alias("_days"), F.max(F.coalesce(F.col("balance") > 0, F.lit(False))).alias("positive"))
     )
     out = monthly.select("account_id", "month", F.size("_days").cast("long").alias("days"), "positive")
-    return _start(out, state, write_batch_updates(f"{state}/updates"), "update", trigger)
+    sink = write_batch_updates(f"{state}/updates", ZERO_MONTH_SCHEMA, ["account_id", "month"], COMPACT_EVERY)
+    return _start(out, state, sink, "update", trigger)
 
 
 def zero_balance_months_result(spark: SparkSession, state: str) -> DataFrame:

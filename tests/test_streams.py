@@ -117,3 +117,15 @@ def test_booking_log_stream_restart(spark, folders):
 def test_stream_query_on_table(spark, query, sql):
     root = data_dir("odd")
     assert_same_rows(query(spark, root), duck_views(root).execute(sql).fetchall())
+
+
+def test_overdue_stream_with_snapshots(spark, folders, monkeypatch):
+    src, landing, state = folders
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
+    table = spark.read.parquet(os.path.join(data_dir("sf0.01"), "loan_days.parquet"))
+    arrivals = split_into_arrivals(spark, table, src, 5, "day")
+    run_in_two_halves(spark, table.schema, arrivals, landing,
+                      lambda s, st: S.start_monthly_overdue(s, st, trigger=UNTIL_DONE), state)
+    assert os.path.isdir(os.path.join(state, "updates", "_snapshots"))
+    want = duck_views(data_dir("sf0.01")).execute(QS.OVERDUE_MONTHLY_STREAM_SQL).fetchall()
+    assert_same_rows(S.monthly_overdue_result(spark, state), want)
