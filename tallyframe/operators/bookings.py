@@ -366,6 +366,11 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def settle_state_schema() -> T.StructType:
+    """Schema of the rows that carry settling state and settled entries between steps."""
+    return _SETTLE_SCHEMA
+
+
 def _state_rows(kind: str, df: DataFrame, **cols: Column) -> DataFrame:
     base = {f.name: F.lit(None).cast(f.dataType) for f in _SETTLE_SCHEMA.fields}
     base["kind"] = F.lit(kind)
@@ -373,29 +378,11 @@ def _state_rows(kind: str, df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*[base[f.name].cast(f.dataType).alias(f.name) for f in _SETTLE_SCHEMA.fields])
 
 
-def booking_ledger(
-    hotels: DataFrame,
-    reservations: DataFrame,
-    log: DataFrame,
-    max_events_per_task: int = 2_000_000,
-    materialize: bool = False,
-) -> BookingResult:
-    """Settle interleaved ``reserve`` and ``cancel`` entries strictly in ``seq`` order.
-
-    Hotels are independent, so each existing hotel's entries are settled on an executor;
-    entries naming no existing hotel never admit a reservation, and their cancellations
-    are the first-in-first-out matches of ``booking_cancel``. Each cancellation removes the
-    earliest open reservation of its pair, so the final reservation table follows from how
-    many cancellations of each pair succeeded. With ``materialize``, the outcomes and the
-    final hotel state are checkpointed once, for callers that read the outcomes and both
-    final tables.
-    """
-    ev = log_entries(log, "reserve", "cancel").select("seq", "op", "customer_name", "hotel_name", "num_bedrooms")
+def initial_hotel_state(hotels: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Settling state of every existing hotel: ``H`` rows (rooms available, capacity) of each
+    name's first hotel and ``Q`` rows (open reservations per customer) at those hotels."""
     first = first_hotels(hotels)
     known_names = first.select(F.col("name").alias("hotel_name"))
-    at_known = ev.join(known_names, "hotel_name", "left_semi")
-    elsewhere = ev.join(known_names, "hotel_name", "left_anti")
-
     pair = ["customer_name", "hotel_name"]
     open_counts = (
         reservations.filter(F.col("customer_name").isNotNull() & F.col("hotel_name").isNotNull())
@@ -403,11 +390,22 @@ def booking_ledger(
         .groupBy(*pair)
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    state = _state_rows(
-        "H", first, hotel_name=F.col("name"), n=F.col("rooms_available"), capacity=F.col("capacity")
-    ).unionByName(_state_rows("Q", open_counts, hotel_name=F.col("hotel_name"), customer_name=F.col("customer_name"), n=F.col("n")))
+    hotel_rows = _state_rows("H", first, hotel_name=F.col("name"), n=F.col("rooms_available"), capacity=F.col("capacity"))
+    count_rows = _state_rows(
+        "Q", open_counts, hotel_name=F.col("hotel_name"), customer_name=F.col("customer_name"), n=F.col("n")
+    )
+    return hotel_rows.unionByName(count_rows)
 
-    entries = at_known.select("seq", "op", "customer_name", "hotel_name")
+
+def settle_hotels(
+    state: DataFrame, entries: DataFrame, max_events_per_task: int = 2_000_000
+) -> tuple[DataFrame, DataFrame]:
+    """Settle ``(seq, op, customer_name, hotel_name)`` entries at hotels present in ``state``.
+
+    Returns the settled entries (``kind`` E, with ``applied`` and ``removed``) and the state
+    after them. A hotel's entries are cut into chunks of at most ``max_events_per_task``,
+    settled in rounds; between rounds the state is checkpointed.
+    """
     busiest = entries.groupBy("hotel_name").count().agg(F.max("count")).first()[0]
     rounds = 0 if busiest is None else -(-int(busiest) // max_events_per_task)
     if rounds > 1:
@@ -426,14 +424,44 @@ def booking_ledger(
             out = out.checkpoint()
         settled_parts.append(out.filter(F.col("kind") == "E"))
         state = out.filter(F.col("kind") != "E")
-    final_state = state
-
-    known_outcomes = None
-    for part in settled_parts:
-        part = part.select("seq", "op", "applied", "removed", *pair)
-        known_outcomes = part if known_outcomes is None else known_outcomes.unionByName(part)
-    other = _elsewhere_outcomes(elsewhere, reservations)
-    outcomes = other if known_outcomes is None else known_outcomes.unionByName(other)
+    if not settled_parts:
+        return _state_rows("E", entries.filter(F.lit(False))), state
+    settled = settled_parts[0]
+    for part in settled_parts[1:]:
+        settled = settled.unionByName(part)
+    return settled, state
+
+
+def booking_ledger(
+    hotels: DataFrame,
+    reservations: DataFrame,
+    log: DataFrame,
+    max_events_per_task: int = 2_000_000,
+    materialize: bool = False,
+) -> BookingResult:
+    """Settle interleaved ``reserve`` and ``cancel`` entries strictly in ``seq`` order.
+
+    Hotels are independent, so each existing hotel's entries are settled on an executor;
+    entries naming no existing hotel never admit a reservation, and their cancellations
+    are the first-in-first-out matches of ``booking_cancel``. Each cancellation removes the
+    earliest open reservation of its pair, so the final reservation table follows from how
+    many cancellations of each pair succeeded. With ``materialize``, the outcomes and the
+    final hotel state are checkpointed once, for callers that read the outcomes and both
+    final tables.
+    """
+    ev = log_entries(log, "reserve", "cancel").select("seq", "op", "customer_name", "hotel_name", "num_bedrooms")
+    first = first_hotels(hotels)
+    known_names = first.select(F.col("name").alias("hotel_name"))
+    at_known = ev.join(known_names, "hotel_name", "left_semi")
+    elsewhere = ev.join(known_names, "hotel_name", "left_anti")
+
+    pair = ["customer_name", "hotel_name"]
+    state = initial_hotel_state(hotels, reservations)
+    entries = at_known.select("seq", "op", "customer_name", "hotel_name")
+    settled, final_state = settle_hotels(state, entries, max_events_per_task)
+    known_outcomes = settled.select("seq", "op", "applied", "removed", *pair)
+    other = outcomes_at_unknown_hotels(elsewhere, reservations)
+    outcomes = known_outcomes.unionByName(other)
     if materialize:
         outcomes = outcomes.checkpoint()
         final_state = final_state.checkpoint()
@@ -443,7 +471,7 @@ def booking_ledger(
     return BookingResult(outcomes.select("seq", "op", "applied"), new_hotels, new_res)
 
 
-def _elsewhere_outcomes(events: DataFrame, reservations: DataFrame) -> DataFrame:
+def outcomes_at_unknown_hotels(events: DataFrame, reservations: DataFrame) -> DataFrame:
     """Entries at no existing hotel: reservations refused, cancellations remove but never apply."""
     pair = ["customer_name", "hotel_name"]
     reserve = events.filter(F.col("op") == "reserve").select(

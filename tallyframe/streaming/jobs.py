@@ -154,26 +154,89 @@ def ledger_month_close_result(spark: SparkSession, state: str) -> DataFrame:
     return rows.select("month", "account_id", "party_id", "product")
 
 
+_PROGRESS_SCHEMA = T.StructType(
+    [T.StructField("hotel_name", T.StringType()), T.StructField("last_seq", T.LongType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def _latest_per_hotel(table: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of each hotel from the latest batch before ``batch_id`` that wrote it."""
+    earlier = table.filter(F.col("batch_id") < batch_id)
+    latest = earlier.groupBy("hotel_name").agg(F.max("batch_id").alias("batch_id"))
+    return earlier.join(latest, ["hotel_name", "batch_id"], "left_semi").drop("batch_id")
+
+
 def start_booking_log(
     log: DataFrame, hotels: DataFrame, reservations: DataFrame, state: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Reservation outcomes settled in seq order as log entries arrive, late ones included.
 
-    Each batch lands its entries, then re-settles every hotel named in the batch from all
-    entries landed for it so far (an entry arriving late can change later outcomes of its
-    hotel only), and writes those hotels' outcomes as the batch's keyed updates.
+    Each batch lands its entries. For an existing hotel whose new entries all come after the
+    last entry settled for it, the new entries are settled from the hotel's stored state, so
+    in-order arrivals cost only their own work. A hotel that receives an entry older than its
+    last settled one is re-settled from the start from all its landed entries, since a late
+    entry can change later outcomes of its hotel (and of no other). Entries at unknown hotels
+    never admit anyone; their cancellations are recomputed for the names in the batch. Each
+    batch writes its outcomes as keyed updates, and the state and last settled entry of the
+    hotels it settled, all under its batch id.
     """
     base = state.rstrip("/")
     ops = log.filter(F.col("op").isin("reserve", "cancel"))
+    known = B.first_hotels(hotels).select(F.col("name").alias("hotel_name"))
+    start_state = B.initial_hotel_state(hotels, reservations)
+    settle_schema = B.settle_state_schema()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/landing/batch_id={batch_id}")
         spark = batch.sparkSession
-        landed = spark.read.parquet(f"{base}/landing").drop("batch_id").dropDuplicates(["seq"])
-        touched = spark.read.parquet(f"{base}/landing/batch_id={batch_id}").select("hotel_name").distinct()
-        entries = landed.join(touched, landed.hotel_name.eqNullSafe(touched.hotel_name), "left_semi")
-        settled = B.booking_ledger(hotels, reservations, entries).outcomes
-        settled.write.mode("overwrite").parquet(f"{base}/updates/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{base}/landing/batch_id={batch_id}")
+        landed = (
+            spark.read.parquet(f"{base}/landing")
+            .filter(F.col("batch_id") <= batch_id)
+            .drop("batch_id")
+            .dropDuplicates(["seq"])
+            .select("seq", "op", "customer_name", "hotel_name")
+        )
+        new = spark.read.parquet(f"{base}/landing/batch_id={batch_id}").select("seq", "op", "customer_name", "hotel_name")
+
+        progress = _latest_per_hotel(read_table_or_empty(spark, f"{base}/progress", _PROGRESS_SCHEMA), batch_id)
+        stored = _latest_per_hotel(
+            read_table_or_empty(
+                spark, f"{base}/hotel_state",
+                T.StructType([*settle_schema.fields, T.StructField("batch_id", T.LongType())]),
+            ),
+            batch_id,
+        )
+        touched = (
+            new.join(known, "hotel_name", "left_semi")
+            .groupBy("hotel_name")
+            .agg(F.min("seq").alias("_first_new"))
+            .join(progress, "hotel_name", "left")
+            .withColumn("_in_order", F.coalesce(F.col("_first_new") > F.col("last_seq"), F.lit(False)))
+        )
+        onward = touched.filter("_in_order").select("hotel_name")
+        again = touched.filter(~F.col("_in_order")).select("hotel_name")
+        begin = stored.join(onward, "hotel_name", "left_semi").unionByName(
+            start_state.join(again, "hotel_name", "left_semi")
+        )
+        entries = new.join(onward, "hotel_name", "left_semi").unionByName(landed.join(again, "hotel_name", "left_semi"))
+        settled, after = B.settle_hotels(begin, entries)
+        settled = settled.checkpoint()
+
+        names = new.select("hotel_name").distinct().join(known, "hotel_name", "left_anti")
+        unknown = landed.join(names, landed.hotel_name.eqNullSafe(names.hotel_name), "left_semi")
+        outcomes = settled.select("seq", "op", "applied").unionByName(
+            B.outcomes_at_unknown_hotels(unknown, reservations).select("seq", "op", "applied")
+        )
+        outcomes.write.mode("overwrite").parquet(f"{base}/updates/batch_id={batch_id}")
+        after.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
+            "batch_id"
+        ).option("partitionOverwriteMode", "dynamic").parquet(f"{base}/hotel_state")
+        last = landed.join(touched.select("hotel_name"), "hotel_name", "left_semi").groupBy("hotel_name").agg(
+            F.max("seq").alias("last_seq")
+        )
+        last.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
+            "batch_id"
+        ).option("partitionOverwriteMode", "dynamic").parquet(f"{base}/progress")
 
     return _start(ops, state, apply, "append", trigger)
 

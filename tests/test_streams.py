@@ -129,3 +129,35 @@ def test_overdue_stream_with_snapshots(spark, folders, monkeypatch):
     assert os.path.isdir(os.path.join(state, "updates", "_snapshots"))
     want = duck_views(data_dir("sf0.01")).execute(QS.OVERDUE_MONTHLY_STREAM_SQL).fetchall()
     assert_same_rows(S.monthly_overdue_result(spark, state), want)
+
+
+@pytest.mark.parametrize("late", [False, True], ids=["in_order", "with_late_entries"])
+def test_booking_log_stream_in_seq_order(spark, folders, late):
+    src, landing, state = folders
+    root = data_dir("sf0.01")
+    table = spark.read.parquet(os.path.join(root, "booking_log.parquet"))
+    hotels = spark.read.parquet(os.path.join(root, "hotels.parquet"))
+    res = spark.read.parquet(os.path.join(root, "reservations.parquet"))
+    bounds = [int(b) for b in table.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)]
+    held_back = F.abs(F.xxhash64("seq", F.lit("late"))) % 10 == 0 if late else F.lit(False)
+    arrivals = []
+    lo = None
+    # Made-up arrival order for the test: files by seq range, optionally some entries held back.
+    for i, hi in enumerate([*bounds, None]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > lo)
+        if hi is not None:
+            cond = cond & (F.col("seq") <= hi)
+        path = f"{src}/arrive-{i:03d}"
+        table.filter(cond & ~held_back).coalesce(1).write.parquet(path)
+        arrivals.append(path)
+        lo = hi
+    if late:
+        table.filter(held_back).coalesce(1).write.parquet(f"{src}/arrive-late")
+        arrivals.append(f"{src}/arrive-late")
+    run_in_two_halves(spark, table.schema, arrivals, landing,
+                      lambda s, st: S.start_booking_log(s, hotels, res, st, trigger=UNTIL_DONE), state)
+    from tallyframe.operators.bookings import booking_ledger
+    want = [tuple(r) for r in booking_ledger(hotels, res, table).outcomes.collect()]
+    assert_same_rows(S.booking_log_result(spark, state), want)
