@@ -2,19 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.exact_duplicates import exact_duplicates
 from tallyframe.llm.mixing import mix_sources
 from tallyframe.llm.near_duplicates import near_duplicate_components
+from tallyframe.llm.quality import score_quality
 from tallyframe.llm.substrings import remove_repeated_passages
+from tallyframe.llm.toxicity import score_toxicity
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from learning, to measure a model on it."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def learning_labels(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One column of ``labels`` as ``label``, without the held-out documents."""
+    return spark.read.parquet(f"{root}/labels.parquet").where(~held_out()).select("doc_id", F.col(name).alias("label"))
+
+
+def _judged(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels."""
+    return _judged(score_quality(_documents(spark, root), learning_labels(spark, root, "quality")), 0.3)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    return _judged(score_toxicity(_documents(spark, root), learning_labels(spark, root, "toxic")), 0.5)
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by three-word shingle sets that agree to nine tenths."""
     return near_duplicate_components(_documents(spark, root), width=3, percent=90)
