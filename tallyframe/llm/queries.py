@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyframe.llm.decontamination import find_benchmark_passages
 from tallyframe.llm.exact_duplicates import exact_duplicates
 from tallyframe.llm.mixing import mix_sources
 from tallyframe.llm.near_duplicates import near_duplicate_components
 from tallyframe.llm.quality import score_quality
+from tallyframe.llm.secrets import find_secrets
 from tallyframe.llm.substrings import remove_repeated_passages
 from tallyframe.llm.toxicity import score_toxicity
 
@@ -69,3 +71,31 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents with equal texts, and which of them stays."""
     return exact_duplicates(_documents(spark, root))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that repeat ten words in a row of a benchmark item, and which items."""
+    found = find_benchmark_passages(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), length=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _listed(*kinds: str) -> Column:
+    """Spans of the given kinds as ``kind:start:end``, by start and then in the order of kinds."""
+
+    def tagged(place: int, kind: str) -> Column:
+        return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), F.lit(place).alias("kind"), s["end"].alias("end")))
+
+    names = F.array(*map(F.lit, kinds))
+    parts = F.transform(F.array_sort(F.concat(*map(tagged, range(len(kinds)), kinds))), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
+    return F.concat_ws(",", parts)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: known formats, and strings that look random."""
+    found = find_secrets(_documents(spark, root))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    known = F.sha2(_listed("assign", "access", "hex"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, known, _listed("assign", "access", "hex", "random").alias("spans"))
