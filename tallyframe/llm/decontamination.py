@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.storage import stored
+from tallyframe.llm.storage import join_decisions, stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -63,17 +63,12 @@ def _occurrences(texts: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     return shingles.join(keys, "shingle").where(inside & there).select("doc_id", "content", start.alias("start"), "window")
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """Where documents repeat a benchmark.
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", F.xxhash64("text").alias("content"), words("text").alias("words"))
 
-    ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
-    columns are ignored. A document is hit by an item if it contains one of the item's windows
-    of ``length`` words. Returns for every row ``doc_id``, ``n_words``, ``n_hit`` (words inside
-    any window found) and ``items`` (distinct item ids as sorted strings). A null text has no
-    words; rows that agree in ``doc_id`` and text are answered alike.
-    """
-    texts = documents.select("doc_id", F.xxhash64("text").alias("content"), words("text").alias("words"))
-    of_items = stored(item_windows(benchmark, length))
+
+def _hits(texts: DataFrame, of_items: DataFrame) -> DataFrame:
+    """Every place where one of the items' windows stands in a text."""
     windows = of_items.select("window").distinct()
     widths = windows.groupBy(F.least(F.size("window"), F.lit(SHINGLE)).alias("width")).count().collect()
     found = []
@@ -82,10 +77,21 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, length:
         for block in range(blocks):
             chosen = (F.least(F.size("window"), F.lit(SHINGLE)) == width) & (F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
             found.append(_occurrences(texts, windows.where(chosen), width))
-    if not found:
-        none = F.array().cast("array<string>")
-        return texts.select("doc_id", F.size("words").cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
-    hits = stored(reduce(DataFrame.union, found))
+    none = texts.select("doc_id", "content", F.lit(0).alias("start"), F.col("words").alias("window")).where("false")
+    return stored(reduce(DataFrame.union, found, none))
+
+
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """Where documents repeat a benchmark.
+
+    ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other
+    columns are ignored. A document is hit by an item if it contains one of the item's windows
+    of ``length`` words. Returns for every row ``doc_id``, ``n_words``, ``n_hit`` (words inside
+    any window found) and ``items`` (distinct item ids as sorted strings). A null text has no
+    words; rows that agree in ``doc_id`` and text are answered alike.
+    """
+    texts, of_items = _texts(documents), stored(item_windows(benchmark, length))
+    hits = _hits(texts, of_items)
     covered = F.transform(F.collect_set(F.struct("start", F.size("window").alias("size"))), lambda s: F.sequence(s.start, s.start + s.size - 1))
     words_hit = hits.groupBy("doc_id", "content").agg(F.size(F.array_distinct(F.flatten(covered))).alias("n_hit"))
     items = hits.select("doc_id", "content", "window").distinct().join(of_items, "window").groupBy("doc_id", "content")
@@ -99,3 +105,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, length:
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
+
+
+def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """``documents`` without those that contain a window of a benchmark item."""
+    hits = _hits(_texts(documents), stored(item_windows(benchmark, length)))
+    return join_decisions(documents, stored(hits.select("doc_id", "content").distinct()), "left_anti")

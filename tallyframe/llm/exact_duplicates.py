@@ -110,10 +110,13 @@ def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, all columns unchanged."""
     decided = stored(exact_duplicates(documents))
     same = decided.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("kept")
-    ids = [c for c in ("keep_doc", "keep_sha") if c not in documents.columns]
-    same = stored(same.select(F.col("doc_id").alias(ids[0]), F.col("text_sha256").alias(ids[1]), "rows"))
-    matches = documents["doc_id"].eqNullSafe(F.col(ids[0])) & (F.sha2(F.coalesce(documents["text"], F.lit("")), 256) == F.col(ids[1]))
-    once = documents.join(same.where("rows = 1"), matches, "left_semi")
+    same = stored(same.drop("kept"))
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
+        return documents.join(rows, documents["doc_id"].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"]), "left_semi")
+
+    once = chosen(same.where("rows = 1"))
     if same.where("rows > 1").isEmpty():
         return once
-    return once.union(documents.join(same.where("rows > 1"), matches, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.union(chosen(same.where("rows > 1")).dropDuplicates(["doc_id"]))

@@ -99,3 +99,16 @@ def score(documents: DataFrame, weights: np.ndarray, features: Features) -> Data
 
     text = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     return text.mapInArrow(scored, "doc_id long, score double")
+
+
+def below(documents: DataFrame, weights: np.ndarray, features: Features, threshold: float) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    model = documents.sparkSession.sparkContext.broadcast(weights)
+    at = documents.columns.index("text")
+
+    def kept(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for record in batches(records):
+            found = (features((text or "").encode()) for text in record.column(at).to_pylist())
+            yield record.filter(pa.array([_sigmoid(model.value[index] @ value) < threshold for index, value in found], pa.bool_()))
+
+    return documents.mapInArrow(kept, documents.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.storage import stored
+from tallyframe.llm.storage import join_decisions, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranks are summed in this many bins per source before single documents are looked at.
@@ -49,8 +49,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.0, mo
     document's ``size`` is its number of words, 0 for a null text. Every document of a source
     is taken as many whole times as fit the target; the rest of the target is a Pareto sample
     whose words come as near to it as whole documents allow. Rows that agree in ``doc_id`` and
-    text share their rank. Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``
-    and ``copies``.
+    text share their rank. Returns ``doc_id``, ``source``, ``content`` (the text's hash), ``size``,
+    ``source_size``, ``target`` and ``copies``.
     """
     sized = stored(
         documents.select(
@@ -73,9 +73,21 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.0, mo
     bins = bins.withColumn("before", through - F.col("words")).select(F.col("source").alias("of"), F.col("bin").alias("in"), "before", "words")
     placed = ranked.join(bins, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("in")))
     inside = F.col("before") + F.col("words") <= F.col("wanted")
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = ["doc_id", "source", "content", "size", "source_size", "target"]
     clear = placed.where(inside | (F.col("before") >= F.col("wanted"))).select(*columns, (F.col("certain") + inside.cast("long")).alias("copies"))
     order = Window.partitionBy("source").orderBy("rank", "doc_id", "content")
     middle = F.col("before") + F.sum("size").over(order) - F.col("size") / 2
     border = placed.where(~inside & (F.col("before") < F.col("wanted"))).withColumn("taken", (middle <= F.col("wanted")).cast("long"))
     return clear.union(border.select(*columns, (F.col("certain") + F.col("taken")).alias("copies")))
+
+
+def mixed_documents(documents: DataFrame, weights: DataFrame, share: float = 1.0, most: float = 2.0) -> DataFrame:
+    """The mix itself: each document as many times as ``mix_sources`` takes it.
+
+    Columns are those of ``documents``.
+    """
+    mixed = mix_sources(documents, weights, share, most).groupBy("doc_id", "content").agg(F.max("copies").alias("copies"))
+    decided = stored(mixed.where("copies > 0"))
+    taken = join_decisions(documents, decided, "inner")
+    copies = F.explode(F.array_repeat(F.lit(0), decided["copies"].cast("int")))
+    return taken.select(*(documents[c] for c in documents.columns), copies).select(*(documents[c] for c in documents.columns))

@@ -215,3 +215,13 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
         .join(found, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
     )
+
+
+def without_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one document of each group, that with the smallest ``doc_id``.
+
+    Rows without ``doc_id`` all stay.
+    """
+    groups = near_duplicate_components(documents, width, percent)
+    others = stored(groups.where("doc_id != component_id").select("doc_id").distinct())
+    return documents.join(others, documents["doc_id"] == others["doc_id"], "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyframe.runtime import work_path
 
@@ -18,3 +19,12 @@ def stored(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "llm", uuid.uuid4().hex)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_decisions(documents: DataFrame, decided: DataFrame, how: str) -> DataFrame:
+    """``documents`` joined to a stored table of decisions, by ``doc_id`` and the text's hash ``content``.
+
+    Null ids match each other, and other columns of the two may have equal names.
+    """
+    same = documents["doc_id"].eqNullSafe(decided["doc_id"]) & (F.xxhash64(documents["text"]) == decided["content"])
+    return documents.join(decided, same, how)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.linear import BITS, Rates, labelled_sample, score, train
+from tallyframe.llm.linear import BITS, Rates, below, labelled_sample, score, train
 from tallyframe.llm.text import batches, word_hashes
 
 #: Letters that a digit or sign may stand for.
@@ -128,3 +128,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     features = WordFeatures(character_model(documents))
     return score(documents, train(labelled_sample(documents, labels), features, RATES), features)
+
+
+def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``documents`` without those that ``score_toxicity`` puts at ``threshold`` or above."""
+    features = WordFeatures(character_model(documents))
+    return below(documents, train(labelled_sample(documents, labels), features, RATES), features, threshold)
