@@ -20,7 +20,7 @@ from tallyframe.llm.text import batches, sequence_hashes, word_hashes
 ANCHOR_WORDS = 6
 #: Cells in each of the sketch's two rows, as a power of two. More cells mean fewer windows to
 #: group, never another result; the merged sketch takes a quarter of that many bytes.
-CELL_BITS = 26
+CELL_BITS = 27
 _LAST = (1 << 63) - 1
 
 
@@ -66,7 +66,7 @@ def _candidates(window: int, sketch):
     def candidates(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = sketch.value
         for record in batches(records, 4096):
-            parts = []
+            parts = [(np.empty(0, np.int64),) * 4]
             ids, contents = record.column(0).to_numpy(), record.column(1).to_numpy()
             for i, text in enumerate(record.column(2).to_pylist()):
                 words = (text or b"").split()
@@ -78,21 +78,21 @@ def _candidates(window: int, sketch):
                     again &= (bits[cells >> 6] >> (cells & 63) & 1).astype(bool)
                 start = np.flatnonzero(again)
                 if len(start):
-                    key = sequence_hashes(hashes, window)[start]
+                    key = sequence_hashes(hashes, window)[start].view(np.int64)
                     check = sequence_hashes(hashes * np.uint64(0xC2B2AE3D27D4EB4F), window)[start] >> np.uint64(33)
-                    parts.append((key.view(np.int64), check.astype(np.int32), np.full(len(start), ids[i]), np.full(len(start), contents[i]), start))
-            if not parts:
-                continue
-            key, check, doc, content, start = (np.concatenate(x) for x in zip(*parts))
-            order = np.lexsort((start, content, doc, check, key))
-            key, check, doc, content, start = key[order], check[order], doc[order], content[order], start[order]
-            same = (key[1:] == key[:-1]) & (check[1:] == check[:-1])
-            later = np.concatenate([[False], same])
-            # A window with an earlier one in this batch is settled; spread these rows evenly.
-            key = np.where(later, (doc ^ start).astype(np.int64) * 0x9E3779B1, key)
-            repeat = np.concatenate([[False], same & (doc[1:] == doc[:-1]) & (content[1:] == content[:-1]) & (start[1:] == start[:-1])])
-            rows = [key, check, doc, content, start.astype(np.int32), later]
-            yield pa.RecordBatch.from_arrays([pa.array(x[~repeat]) for x in rows], names=["key", "check", "doc", "content", "start", "later"])
+                    parts.append((key, check.astype(np.int64), np.full(len(start), ids[i]), contents[i] + start))
+            key, check, doc, place = (np.concatenate(x) for x in zip(*parts))
+            order = np.lexsort((place, doc, check, key))
+            same = (np.diff(key[order]) == 0) & (np.diff(check[order]) == 0)
+            twice = same & (np.diff(doc[order]) == 0) & (np.diff(place[order]) == 0)
+            later, keep = order[1:][same], np.ones(len(key), bool)
+            keep[order[1:][twice]] = False
+            # A window with an earlier one in this batch is settled; its row may go anywhere.
+            check[later], key[later] = -1, doc[later] ^ place[later]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[keep]), pa.array(check[keep].astype(np.int32)), pa.array(doc[keep]), pa.array(place[keep])],
+                names=["key", "check", "doc", "place"],
+            )
 
     return candidates
 
@@ -134,13 +134,15 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     spark = documents.sparkSession
     text = documents.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"),
-        F.xxhash64("text").alias("content"), F.col("text").cast("binary").alias("text"),
+        F.shiftleft(F.hash("text").cast("long"), 32).alias("content"), F.col("text").cast("binary").alias("text"),
     )
     sketch = spark.sparkContext.broadcast(repeated_cells(text.select("text"), window))
-    schema = "key long, check int, doc long, content long, start int, later boolean"
-    windows = text.select("doc", "content", "text").mapInArrow(_candidates(window, sketch), schema)
-    place = F.rank().over(Window.partitionBy("key", "check").orderBy("doc", "content", "start"))
-    starts = windows.withColumn("place", place).where("later or place > 1").groupBy("doc", "content").agg(F.collect_list("start").alias("starts"))
+    # ``place`` holds the text's hash and the start: rows of one document and text come together.
+    windows = text.select("doc", "content", "text").mapInArrow(_candidates(window, sketch), "key long, check int, doc long, place long")
+    rank = F.rank().over(Window.partitionBy("key", "check").orderBy("doc", "place"))
+    start, content = F.col("place").bitwiseAND((1 << 32) - 1).cast("int"), F.col("place").bitwiseAND(-1 << 32)
+    later = windows.withColumn("rank", rank).where("check < 0 or rank > 1").select("doc", content.alias("content"), start.alias("start"))
+    starts = later.groupBy("doc", "content").agg(F.collect_list("start").alias("starts"))
     return (
         text.join(starts, ["doc", "content"], "left").select("doc_id", "text", "starts")
         .mapInArrow(_rest(window), "doc_id long, n_words long, n_removed long, text string")
