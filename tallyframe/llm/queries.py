@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyframe.llm.near_duplicates import near_duplicate_components
 from tallyframe.llm.quality import score_quality
 from tallyframe.llm.secrets import find_secrets
 from tallyframe.llm.substrings import remove_repeated_passages
+from tallyframe.llm.token_counts import count_tokens, read_pieces
 from tallyframe.llm.toxicity import score_toxicity
 
 
@@ -99,3 +102,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     known = F.sha2(_listed("assign", "access", "hex"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, known, _listed("assign", "access", "hex", "random").alias("spans"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of each document under the SentencePiece vocabulary in the folder ``TOKENIZER_DIR``."""
+    return count_tokens(_documents(spark, root), read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
