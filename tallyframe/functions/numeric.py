@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.text import strip_unicode
 
-# ASCII digits, with single underscores allowed between two digits.
-DIGITS = r"[0-9](?:_?[0-9])*"
+# An underscore that is not between two ASCII digits.
+MISPLACED_UNDERSCORE = r"(?:^|[^0-9])_|_(?:[^0-9]|$)"
 # Optional sign, digits with an optional decimal point (at least one digit), optional exponent.
-DECIMAL_PATTERN = rf"^[+-]?(?:{DIGITS}(?:\.(?:{DIGITS})?)?|\.{DIGITS})(?:[eE][+-]?{DIGITS})?$"
+DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 # Optional sign and digits only.
-INTEGER_PATTERN = rf"^[+-]?{DIGITS}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+
+
+def without_underscores(text: Column) -> Column:
+    """``text`` without the underscores that may part digits, or null if one is misplaced."""
+    return F.when(~text.rlike(MISPLACED_UNDERSCORE), F.regexp_replace(text, "_", ""))
 
 
 def parse_double(raw: Column) -> Column:
@@ -21,7 +26,7 @@ def parse_double(raw: Column) -> Column:
     The pattern is checked first because Spark's own cast accepts forms such as ``1d``,
     ``0x1p3``, ``nan`` and ``inf`` and would round overflow to infinity.
     """
-    text = strip_unicode(raw)
-    value = F.when(text.rlike(DECIMAL_PATTERN), F.regexp_replace(text, "_", "").try_cast("double"))
+    text = without_underscores(strip_unicode(raw))
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(finite, value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.functions.numeric import INTEGER_PATTERN
+from tallyframe.functions.numeric import INTEGER_PATTERN, without_underscores
 from tallyframe.functions.text import strip_unicode
 
 # Marker written in place of a conversion for a line that is not an integer.
@@ -19,8 +19,8 @@ def residue(raw: Column, bits: int) -> Column:
     digit modulo ``2**bits``, so no length overflows.
     """
     modulus = 1 << bits
-    text = F.regexp_replace(strip_unicode(raw), "_", "")
-    valid = strip_unicode(raw).rlike(INTEGER_PATTERN)
+    text = without_underscores(strip_unicode(raw))
+    valid = text.rlike(INTEGER_PATTERN)
     negative = text.startswith("-")
     digits = F.regexp_replace(text, "^[+-]", "")
     folded = F.aggregate(

@@ -140,7 +140,10 @@ def prefix_scans(
     columns = df.columns
     staged = df.select(*columns, *[sums[n].cast("long").alias(f"{_V}{j}") for j, n in enumerate(names)])
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    ranged = staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # Rows and offsets both read this shuffle and are matched by partition; a given number of
+    # partitions keeps adaptive execution from merging them differently for the two.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = staged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
     schema = T.StructType(
         fields
@@ -197,4 +200,4 @@ def prefix_scan(
 
 def row_number_scan(df: DataFrame, by: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Row number within ``by`` groups in ``order`` (which should be unique per group)."""
-    return prefix_scan(df, by, order, None, sum_col=name).withColumn(name, F.col(name).cast("int"))
+    return prefix_scan(df, by, order, None, sum_col=name)

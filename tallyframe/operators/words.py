@@ -44,11 +44,15 @@ def word_totals(lines: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def word_count_merge(*frequencies: DataFrame) -> DataFrame:
-    """Add frequency tables together: (word, n, files), files = tables' rows naming the word."""
+    """Add frequency tables together: (word, n, files), files = text files naming the word.
+
+    A merged table can be merged again: its ``files`` are added, while a row of a table without
+    that column stands for one file.
+    """
     if not frequencies:
         raise ValueError("word_count_merge needs at least one frequency table")
-    stacked = reduce(lambda a, b: a.unionByName(b), frequencies)
-    return stacked.groupBy("word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("files"))
+    counted = [f.select("word", "n", (F.col("files") if "files" in f.columns else F.lit(1)).cast("long").alias("files")) for f in frequencies]
+    return reduce(DataFrame.unionByName, counted).groupBy("word").agg(F.sum("n").alias("n"), F.sum("files").alias("files"))
 
 
 def words_first_seen(tokens: DataFrame) -> DataFrame:

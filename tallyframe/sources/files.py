@@ -15,32 +15,39 @@ def dataset_label(path_col) -> F.Column:
     return F.split(base, r"\.").getItem(0)
 
 
-def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _qualified(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The path as Spark reports it for rows read from it, and whether there is anything."""
+    jvm, session = spark.sparkContext._jvm, spark._jsparkSession
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(session.sessionState().newHadoopConf())
+    return system.makeQualified(file).toUri().getPath(), system.exists(file)
+
+
+def scan_lines(spark: SparkSession, paths: list[str], skip_missing: bool = False) -> DataFrame:
     """Read text files as ``(dataset, dataset_ord, line_no, raw)``, one row per line.
 
     ``dataset`` is the file's base name up to its first dot and ``dataset_ord`` its position
-    in ``paths``. Blank lines are kept. Line numbers follow file order although a large
-    file is read in many splits: rows are ordered by (file, split start, position within
-    the split's task), and numbered with a scan that spreads a large file over many tasks.
-    A missing path is an error.
+    in ``paths``, which tells files of equal base names apart. Blank lines are kept. Line
+    numbers follow file order although a large file is read in many splits: rows are ordered
+    by (file, split start, position within the split's task), and numbered with a scan that
+    spreads a large file over many tasks. A missing path is an error, unless ``skip_missing``.
     """
-    raw = spark.read.text(paths).select(
+    given = [(*_qualified(spark, p), p, i) for i, p in enumerate(paths, 1)]
+    if skip_missing:
+        given = [g for g in given if g[1]]
+    if not given:
+        return spark.createDataFrame([], "dataset string, dataset_ord int, line_no long, raw string")
+    decoded = F.expr("regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[a-zA-Z0-9]+:(//[^/]*)?', '')")
+    raw = spark.read.text([g[2] for g in given]).select(
         F.col("value").alias("raw"),
-        F.col("_metadata.file_path").alias("_path"),
+        decoded.alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    order = spark.createDataFrame(
-        [(p, i + 1) for i, p in enumerate(paths)], "_given string, dataset_ord int"
-    )
-    labelled = raw.withColumn("dataset", dataset_label(F.col("_path")))
-    with_ord = labelled.join(
-        F.broadcast(order.withColumn("dataset", dataset_label(F.col("_given"))).drop("_given")),
-        "dataset",
-        "left",
-    )
+    order = spark.createDataFrame([(g[0], g[3]) for g in given], "_path string, dataset_ord int")
+    with_ord = raw.join(F.broadcast(order), "_path", "left").withColumn("dataset", dataset_label(F.col("_path")))
     numbered = row_number_scan(with_ord, ["_path"], [F.col("_block"), F.col("_pos")], "line_no")
-    return numbered.select("dataset", "dataset_ord", F.col("line_no").cast("long").alias("line_no"), "raw")
+    return numbered.select("dataset", "dataset_ord", "line_no", "raw")
 
 
 def _as_strings(schema: T.StructType) -> T.StructType:
