@@ -64,12 +64,12 @@ def words_first_seen(tokens: DataFrame) -> DataFrame:
         F.min(F.struct("line_no", "pos")).alias("first"), F.count(F.lit(1)).alias("n")
     ).select("dataset", "word", F.col("first.line_no").alias("first_line"),
              F.col("first.pos").alias("first_pos"), "n")
-    return row_number_scan(firsts, ["dataset"], [F.col("first_line").asc(), F.col("first_pos").asc()], "rank")
+    return row_number_scan(firsts, ["dataset"], [F.col("first_line").asc(), F.col("first_pos").asc()], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def words_by_frequency(frequencies: DataFrame) -> DataFrame:
     """Words of each file ranked by falling count, ties by code point order of the word."""
-    return row_number_scan(frequencies, ["dataset"], [F.col("n").desc(), F.col("word").asc()], "rank")
+    return row_number_scan(frequencies, ["dataset"], [F.col("n").desc(), F.col("word").asc()], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def word_distinct_approx(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
