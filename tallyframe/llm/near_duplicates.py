@@ -23,7 +23,7 @@ from tallyframe.llm.storage import stored
 from tallyframe.llm.text import batches, shingle_set
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Shingles of one index; a larger cluster is searched in pairs of blocks of this size.
+#: Shingles of one index; a larger cluster is searched in pieces, and these in pairs of blocks.
 BLOCK_SHINGLES = 3_000_000
 #: Parts with so few shingles agree by chance; spare parts make up for leaving them out.
 SMALL_PART = 2
@@ -60,7 +60,7 @@ def _parts(shingles: np.ndarray, percent: int, band: int, small: int) -> np.ndar
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     """All part signatures of a shingle set; two linked sets of any sizes share one."""
-    if not len(shingles):
+    if not len(shingles) or percent == 100:
         return np.empty(0, np.uint64)
     t = percent / 100
     band = math.floor(math.log(len(shingles)) / -math.log(t) + 1e-9)
@@ -200,13 +200,19 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     members = known.select("doc_id", *sets).join(classes.select(*sets, "node"), sets).select("doc_id", "n_shingles", "node")
     members = stored(members)
     sizes = members.where("doc_id = node").select("node", "n_shingles").distinct().join(clusters, "node")
-    blocks = sizes.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    # A cluster too large for one index is first cut by size: linked sets lie in one size band or
+    # in two next to each other.
+    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    band = F.floor(F.log("n_shingles") / -math.log(percent / 100) + 1e-9) if percent < 100 else F.col("n_shingles")
+    pieces = F.when(F.col("total") > BLOCK_SHINGLES, F.array(band, band - 1)).otherwise(F.array(F.lit(-2).cast("long")))
+    cut = stored(sizes.join(total, "component").withColumn("piece", F.explode(pieces)))
+    blocks = cut.groupBy("component", "piece").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = clusters.join(blocks, "component").withColumn("block", block).withColumn("other", other).select(
-        "node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    placed = cut.join(blocks, ["component", "piece"]).withColumn("block", block).withColumn("other", other).select(
+        "node", "component", "piece", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    searched = text.join(placed, text.doc_id == placed.node).groupBy("component", "low", "high")
+    searched = text.join(placed, text.doc_id == placed.node).groupBy("component", "piece", "low", "high")
     links = searched.applyInArrow(_search(width, percent), "a long, b long")
     found = connected_components(links)
     return (
