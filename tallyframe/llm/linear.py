@@ -60,11 +60,11 @@ def train(labelled: DataFrame, features: Features, rates: Rates) -> np.ndarray:
     """
 
     def fitted(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [
-            (*features(text or b""), label)
-            for record in batches(records)
-            for text, label in zip(record.column(0).to_pylist(), record.column(1).to_pylist())
-        ]
+        examples = []
+        for record in batches(records):
+            for text, label in zip(record.column(0).to_pylist(), record.column(1).to_pylist()):
+                index, value = features(text or b"")
+                examples.append((index.astype(np.int32), value.astype(np.float32), label))
         weights = fit(examples, rates)
         at = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(weights[at])], names=["at", "weight"])
