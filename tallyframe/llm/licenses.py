@@ -40,11 +40,14 @@ def _vectors(notices: list[tuple[str, str]]) -> tuple[dict[str, float], list[tup
 
 
 def _telling_terms(rows: list[tuple[int, str, str, float]]) -> set[str]:
-    """Terms of which a line must have one to come near a notice: the others weigh too little."""
+    """Terms of which a line must have one to come near a notice: the others weigh too little.
+
+    Long terms are taken first, since texts have them less often.
+    """
     telling = set()
     for place in {row[0] for row in rows}:
         left = 1.0
-        for weight, term in sorted(((w, t) for p, _, t, w in rows if p == place), reverse=True):
+        for _, weight, term in sorted(((len(t), w, t) for p, _, t, w in rows if p == place), reverse=True):
             if left < LEAST_COSINE**2:
                 break
             telling.add(term)
