@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.text import batches
 
-#: A text's features: hashed indexes below ``1 << BITS`` and their values.
-Features = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
+#: Gives each text's features: hashed indexes below ``1 << BITS`` and their values.
+Features = Callable[[Iterable[bytes]], Iterable[tuple[np.ndarray, np.ndarray]]]
 BITS = 20
 #: Labelled documents used to fit a model, those whose ids hash lowest.
 MOST_EXAMPLES = 20_000
@@ -62,8 +62,8 @@ def train(labelled: DataFrame, features: Features, rates: Rates) -> np.ndarray:
     def fitted(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for record in batches(records):
-            for text, label in zip(record.column(0).to_pylist(), record.column(1).to_pylist()):
-                index, value = features(text or b"")
+            texts = [text or b"" for text in record.column(0).to_pylist()]
+            for (index, value), label in zip(features(texts), record.column(1).to_pylist()):
                 examples.append((index.astype(np.int32), value.astype(np.float32), label))
         weights = fit(examples, rates)
         at = np.flatnonzero(weights)
@@ -93,7 +93,7 @@ def score(documents: DataFrame, weights: np.ndarray, features: Features) -> Data
 
     def scored(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in batches(records):
-            found = (features(text or b"") for text in record.column(1).to_pylist())
+            found = features([text or b"" for text in record.column(1).to_pylist()])
             values = [_sigmoid(model.value[index] @ value) for index, value in found]
             yield pa.RecordBatch.from_arrays([record.column(0), pa.array(values, pa.float64())], names=["doc_id", "score"])
 
@@ -108,7 +108,7 @@ def below(documents: DataFrame, weights: np.ndarray, features: Features, thresho
 
     def kept(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in batches(records):
-            found = (features((text or "").encode()) for text in record.column(at).to_pylist())
+            found = features([(text or "").encode() for text in record.column(at).to_pylist()])
             yield record.filter(pa.array([_sigmoid(model.value[index] @ value) < threshold for index, value in found], pa.bool_()))
 
     return documents.mapInArrow(kept, documents.schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ _TOKEN = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+")
 RATES = Rates(alpha=1.0, l1=0.05, l2=0.01)
 
 
-def ngram_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def text_ngrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Counts of the text's hashed words and word pairs, scaled to length 1, and a constant."""
     hashes = word_hashes(_TOKEN.findall(text))
     grams = np.concatenate([sequence_hashes(hashes, 1), sequence_hashes(hashes, 2)]) >> np.uint64(64 - BITS)
@@ -26,6 +27,11 @@ def ngram_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], grams[first]]), np.concatenate([[1.0], counts])
 
 
+def ngram_features(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``text_ngrams`` of each text."""
+    return map(text_ngrams, texts)
+
+
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` of every document: how likely its label is 1.
 

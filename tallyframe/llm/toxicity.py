@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.linear import BITS, Rates, below, labelled_sample, score, train
-from tallyframe.llm.text import batches, word_hashes
+from tallyframe.llm.text import batches, distinct
 
 #: Letters that a digit or sign may stand for.
 READINGS = {
@@ -36,6 +36,15 @@ _SIGNS = b"".join(READINGS) + SEPARATORS
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c not in b"@$")
 _APART = re.compile(rb"(?<!\S)(?:[a-z0-9@$!][ .*_-]){3,}[a-z0-9@$!](?!\S)")
 _TRIPLE = re.compile(rb"([a-z])\1\1")
+_BYTES = np.arange(256, dtype=np.uint8)
+_LETTER = np.isin(_BYTES, list(_LETTERS))
+_SPACE = np.isin(_BYTES, list(b" \t\n\r\v\f"))
+_SOLID = ~_SPACE & ~np.isin(_BYTES, list(_MARKS))
+_SINGLE = np.isin(_BYTES, list(b"abcdefghijklmnopqrstuvwxyz0123456789@$!"))
+_APARTING = np.isin(_BYTES, list(SEPARATORS))
+#: An odd multiplier and its inverse modulo 2**64.
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 #: Symbols of the character model: 0 between words, 1 to 26 for a to z, 27 for any other letter.
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = np.arange(1, 27)
@@ -84,38 +93,94 @@ def restore(word: bytes, model: list[list[list[float]]]) -> bytes:
     return min((cost - model[a][b][0], read) for (a, b, _), (cost, read) in paths.items())[1]
 
 
-def plain_words(text: bytes, model: list[list[list[float]]], known: dict[bytes, bytes]) -> set[bytes]:
-    """Distinct words of a text in lower case, disguised ones restored. ``known`` keeps readings."""
-    text = text.lower()
-    words, disguised = set(), set(_APART.findall(text))
-    for word in {w.strip(_MARKS) for w in text.split()}:
-        rest = word.translate(None, _LETTERS)
-        if (rest and len(rest) < len(word) <= LONGEST and not rest.translate(None, _SIGNS)) or _TRIPLE.search(word):
-            disguised.add(word)
-        else:
-            words.add(word)
-    for word in disguised:
-        if word not in known:
-            if len(known) > 200_000:
-                known.clear()
-            known[word] = restore(word[: 4 * LONGEST], model) if len(word) <= 4 * LONGEST else word
-        words.add(known[word])
-    words.discard(b"")
-    return words
+def plain_word(word: bytes, model: list[list[list[float]]]) -> bytes:
+    """A lower-case word as it is, or restored if it is disguised."""
+    rest = word.translate(None, _LETTERS)
+    disguised = (rest and len(rest) < len(word) <= LONGEST and not rest.translate(None, _SIGNS)) or _TRIPLE.search(word)
+    return restore(word, model) if disguised and len(word) <= 4 * LONGEST else word
+
+
+def _features(text: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+    """Hashed index of each word ``text[start:end]`` and of its beginnings, after the ``owner`` of the word.
+
+    A word's hash is a polynomial of its bytes, so running sums give those of all words at once.
+    """
+    power = np.cumprod(np.full(len(text), _BASE))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(power * text)])
+    back = np.cumprod(np.full(len(text), _INVERSE))
+    out = []
+    for length in (0, *PREFIXES):
+        long = np.flatnonzero(end - start >= length)
+        some = start[long]
+        value = (total[some + length if length else end] - total[some]) * back[some]
+        value = (value ^ (value >> np.uint64(32)) ^ np.uint64(length << 50)) * _BASE >> np.uint64(64 - BITS)
+        out.append(value.astype(np.int64) | owner[long] << BITS)
+    return out
 
 
 class WordFeatures:
-    """Which restored words, and which beginnings of words, a text has."""
+    """Which restored words, and which beginnings of words, each text has.
+
+    Only words that are not all letters, or repeat a letter, are looked at one by one.
+    """
+
+    #: Bytes of text handled at once; a longer text is handled alone.
+    GROUP_BYTES = 1 << 18
 
     def __init__(self, model: np.ndarray):
         self.model, self.known = model.tolist(), {}
 
-    def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        words = plain_words(text, self.model, self.known)
-        parts = {w[:k] + b"*" for w in words for k in PREFIXES if len(w) >= k}
-        hashes = word_hashes([*words, *parts]) >> np.uint64(64 - BITS)
-        index = np.unique(np.append(hashes.astype(np.int64), 0))
-        return index, np.ones(len(index))
+    def _plain(self, word: bytes, apart: bool) -> bytes:
+        plain = self.known.get((word, apart))
+        if plain is None:
+            if len(self.known) > 100_000:
+                self.known.clear()
+            plain = restore(word, self.model) if apart and len(word) <= 4 * LONGEST else plain_word(word, self.model)
+            self.known[word, apart] = plain
+        return plain
+
+    def __call__(self, texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        group, size = [], 0
+        for text in texts:
+            if group and size + len(text) > self.GROUP_BYTES:
+                yield from self._group(group)
+                group, size = [], 0
+            group.append(text)
+            size += len(text)
+        if group:
+            yield from self._group(group)
+
+    def _group(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        text = b"\n".join(texts).lower()
+        data = np.frombuffer(text, np.uint8)
+        first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        # A word reaches from its first to its last character that is no mark.
+        solid = np.flatnonzero(_SOLID[data])
+        number = np.cumsum(_SPACE[data], dtype=np.int64)[solid]
+        edge = np.flatnonzero(number[1:] != number[:-1])
+        start, end = (solid[np.append(0, edge + 1)], solid[np.append(edge, -1)] + 1) if len(solid) else (solid, solid)
+        owner = np.searchsorted(first, start, side="right") - 1
+
+        odd = ~_LETTER[data]
+        odd[2:] |= (data[2:] == data[1:-1]) & (data[2:] == data[:-2])
+        count = np.concatenate([[0], np.cumsum(odd)])
+        special = count[end] > count[start]
+        seen = zip(owner[special].tolist(), start[special].tolist(), end[special].tolist())
+        words = {(k, self._plain(text[i:j], False)) for k, i, j in seen}
+        # Characters set apart are rare, and quicker to rule out for all texts than to search for.
+        pair = _SINGLE[data[:-1]] & _APARTING[data[1:]]
+        apart = np.flatnonzero(pair[:-4] & pair[2:-2] & pair[4:])
+        for k in np.unique(np.searchsorted(first, apart, side="right") - 1).tolist():
+            words |= {(k, self._plain(run, True)) for run in set(_APART.findall(text, first[k], first[k + 1] - 1))}
+
+        ends = np.cumsum([0, *(len(word) for _, word in words)])
+        restored = np.frombuffer(b"".join(word for _, word in words), np.uint8)
+        found = _features(data, start[~special], end[~special], owner[~special])
+        found += _features(restored, ends[:-1], ends[1:], np.array([k for k, _ in words], np.int64))
+        every = np.arange(len(texts)) << BITS
+        index = distinct(np.concatenate([every, *found]))
+        for part in np.split(index & ((1 << BITS) - 1), np.searchsorted(index, every[1:])):
+            yield part, np.ones(len(part))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
