@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from math import log, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Notices by which files state their licence.
@@ -55,6 +55,28 @@ def _telling_terms(rows: list[tuple[int, str, str, float]]) -> set[str]:
     return telling
 
 
+def _may_be_near(terms: Column, rarity: dict[str, float], other: float) -> Column:
+    """Whether a line's terms that notices have could bring it near one.
+
+    The cosine is at most the share that these terms have in the line's length. Sorted terms
+    are added up one by one: the n-th of a kind raises the square of its count by 2n - 1.
+    """
+    known = F.create_map(*[F.lit(x) for term, value in rarity.items() for x in (term, value**2)])
+    start = F.struct(F.lit("").alias("term"), F.lit(0).alias("times"), F.lit(0.0).alias("own"), F.lit(0.0).alias("rest"))
+
+    def add(seen: Column, term: Column) -> Column:
+        times = F.when(seen["term"] == term, seen["times"] + 1).otherwise(1)
+        squared, more = F.element_at(known, term), (2 * times - 1).cast("double")
+        return F.struct(
+            term.alias("term"), times.alias("times"),
+            (seen["own"] + more * F.coalesce(squared, F.lit(0.0))).alias("own"),
+            (seen["rest"] + F.when(squared.isNull(), more).otherwise(0.0)).alias("rest"),
+        )
+
+    least = (LEAST_COSINE - 1e-6) ** 2
+    return F.aggregate(F.sort_array(terms), start, add, lambda seen: seen["own"] * (1 - least) >= seen["rest"] * (least * other**2))
+
+
 def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``path``, ``stated`` and ``cosine`` of files with a line near a notice.
 
@@ -66,12 +88,14 @@ def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES)
     vectors = F.broadcast(spark.createDataFrame(rows, "notice int, stated string, term string, weight double"))
     rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
     telling = "\\b(" + "|".join(sorted(_telling_terms(rows))) + ")\\b"
+    other = log(1 + len(notices))
     lines = F.filter(F.split(F.lower("text"), "\n"), lambda line: line.rlike(telling))
-    terms = files.select("path", F.posexplode(lines).alias("line", "content")).select(
-        "path", "line", F.explode(F.regexp_extract_all("content", F.lit(TERM), F.lit(0))).alias("term")
-    )
+    # Equal lines of a path may share a key: together they point the same way.
+    lines = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.regexp_extract_all(line, F.lit(TERM), F.lit(0)).alias("terms")))
+    near = F.filter(lines, lambda line: _may_be_near(line["terms"], rarity, other))
+    terms = files.select("path", F.inline(near)).select("path", "line", F.explode("terms").alias("term"))
     weighed = terms.groupBy("path", "line", "term").count().join(rare, "term", "left")
-    weighed = weighed.withColumn("value", F.col("count") * F.coalesce("rarity", F.lit(log(1 + len(notices)))))
+    weighed = weighed.withColumn("value", F.col("count") * F.coalesce("rarity", F.lit(other)))
     lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     dots = weighed.join(vectors, "term").groupBy("path", "line", "notice", "stated").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
     near = dots.join(lengths, ["path", "line"]).withColumn("cosine", F.round(F.col("dot") / F.col("length"), 9)).where(F.col("cosine") >= LEAST_COSINE)
@@ -86,7 +110,7 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     has the licence it states itself, or else that of the licence file in the nearest folder
     from its own upwards. Returns ``path``, ``stated``, ``cosine``, ``inherited``, ``license``, with
     nulls where there is none. A null text states nothing; a null path is returned without a
-    licence; rows that repeat a path are one file whose texts count together.
+    licence; rows that repeat a path are one file with the lines of all.
     """
     stated = stated_licenses(files.where("path is not null"), notices)
     folder, name = F.regexp_extract("path", "^(.*)/", 1), F.regexp_extract("path", "([^/]*)$", 1)
