@@ -12,12 +12,13 @@ so a large group is spread over many partitions, and then:
 3. a window over those few rows gives each group's offset in each later partition, and a
    broadcast join adds it. The broadcast side has at most two rows per partition.
 
-Both branches read one range exchange (Spark reuses it), so every row sees the same
-partition boundaries; the test suite checks the results against plain windows.
+The scanned rows are written once below ``spark.checkpoint.dir`` and both branches read them, so
+every row sees the same partition boundaries. A scan therefore runs when it is called.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -27,6 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.runtime import work_path
+
 _V, _PID, _LS, _LMIN, _KIND = "_scan_v", "_scan_pid", "_scan_ls", "_scan_lmin", "_scan_kind"
 
 
@@ -140,10 +143,7 @@ def prefix_scans(
     columns = df.columns
     staged = df.select(*columns, *[sums[n].cast("long").alias(f"{_V}{j}") for j, n in enumerate(names)])
     keys = [F.col(b).asc_nulls_first() for b in by] + list(order)
-    # Rows and offsets both read this shuffle and are matched by partition; a given number of
-    # partitions keeps adaptive execution from merging them differently for the two.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = staged.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    ranged = staged.repartitionByRange(*keys).sortWithinPartitions(*keys)
     fields = [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
     schema = T.StructType(
         fields
@@ -151,7 +151,11 @@ def prefix_scans(
         + [T.StructField(f"{_LS}{j}", T.LongType(), True) for j in range(k)]
         + [T.StructField(_LMIN, T.LongType(), True), T.StructField(_KIND, T.StringType(), True)]
     )
-    local = ranged.mapInPandas(_local_scan(by, columns, k), schema)
+    # Rows and offsets are matched by partition. Range bounds are sampled anew whenever the
+    # shuffle runs, so both must come from one run of it: the scanned rows are written once.
+    path = work_path(df.sparkSession, "scan", uuid.uuid4().hex)
+    ranged.mapInPandas(_local_scan(by, columns, k), schema).write.parquet(path)
+    local = df.sparkSession.read.schema(schema).parquet(path)
 
     summary = local.filter(F.col(_KIND) == "S").select(*by, _PID, *[f"{_LS}{j}" for j in range(k)], _LMIN)
     w = Window.partitionBy(*by).orderBy(_PID)
