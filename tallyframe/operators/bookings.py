@@ -20,8 +20,11 @@ Outcomes that depend on earlier outcomes are handled in two ways:
 from __future__ import annotations
 
 import dataclasses
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -529,6 +532,97 @@ def _final_reservations(reservations: DataFrame, events: DataFrame, outcomes: Da
     return kept.select(*RESERVATION_COLUMNS)
 
 
+# --------------------------------------------------------------------------- whole log
+
+_REPLAY_SCHEMA = (
+    "seq long, op string, applied boolean, removed boolean, customer_name string, hotel_name string, "
+    "row_id long, location string, capacity int, rooms_available int"
+)
+
+
+def _replay_rows(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply entries that arrive by hotel name and then in order; only one name's state is held.
+
+    Each name starts with its ``hotel`` and ``booked`` rows. Returns every entry with its
+    outcome, and the ``hotel`` rows left at the end of each name.
+    """
+    name, hotels, booked, schema = None, deque(), Counter(), None
+    for record in records:
+        schema, out = record.schema, []
+        for row in record.to_pylist():
+            if row["hotel_name"] != name:
+                out += hotels
+                name, hotels, booked = row["hotel_name"], deque(), Counter()
+            op, customer = row["op"], row["customer_name"]
+            if op == "booked":
+                booked[customer] = row["rooms_available"]
+                continue
+            if op in ("hotel", "create_hotel"):
+                # No request can name a hotel without a name, so it is final at once.
+                (out if name is None else hotels).append(row | {"op": "hotel"})
+                if op == "hotel":
+                    continue
+            hotel = hotels[0] if hotels else None
+            applied, removed = hotel is not None or op == "create_hotel", False
+            if op == "delete_hotel" and applied:
+                hotels.popleft()
+            elif op == "modify_hotel" and applied:
+                hotel["location"] = hotel["location"] if row["location"] is None else row["location"]
+                hotel["capacity"] = hotel["capacity"] if row["capacity"] is None else row["capacity"]
+                hotel["rooms_available"] = hotel["capacity"]
+            elif op == "reserve":
+                applied = applied and (hotel["rooms_available"] or 0) > 0
+                if applied:
+                    hotel["rooms_available"] -= 1
+                    booked[customer] += 1
+            elif op == "cancel":
+                removed = name is not None and customer is not None and booked[customer] > 0
+                applied = applied and removed
+                if removed:
+                    booked[customer] -= 1
+                if applied and hotel["rooms_available"] is not None:
+                    full = hotel["capacity"] is not None and hotel["rooms_available"] >= hotel["capacity"]
+                    hotel["rooms_available"] += not full
+                if not booked[customer]:
+                    del booked[customer]
+            out.append(row | {"applied": applied, "removed": removed})
+        yield pa.RecordBatch.from_pylist(out, schema)
+    if hotels:
+        yield pa.RecordBatch.from_pylist(list(hotels), schema)
+
+
+def replay_log(hotels: DataFrame, reservations: DataFrame, log: DataFrame) -> BookingResult:
+    """Apply all hotel and reservation entries of the log strictly in ``seq`` order.
+
+    A hotel created late refuses earlier guests, and one deleted refuses later ones; open
+    reservations outlive their hotel. Hotels of different names are independent, so each
+    name's rows are sorted and streamed through one task, which holds the name's hotels and
+    open reservations but not its entries. The result is checkpointed once.
+    """
+    ops = ["create_hotel", "modify_hotel", "delete_hotel", "reserve", "cancel"]
+    entries = log_entries(log, *ops)
+    created = _global_rank(log_entries(log, "create_hotel").select("seq"), [F.col("seq")], "_rank")
+    created = created.select("seq", (_max_row_id(hotels) + F.col("_rank")).alias("row_id"))
+    changes = entries.join(created, "seq", "left").withColumn("rooms_available", F.col("capacity")).withColumn("_step", F.lit(2))
+    rows = hotels.select(*HOTEL_COLUMNS).withColumnRenamed("name", "hotel_name")
+    rows = rows.withColumns({"op": F.lit("hotel"), "seq": F.col("row_id"), "_step": F.lit(0)})
+    pair = ["customer_name", "hotel_name"]
+    booked = reservations.dropna(subset=pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("rooms_available"))
+    booked = booked.withColumns({"op": F.lit("booked"), "_step": F.lit(1)})
+
+    schema = T.StructType.fromDDL(_REPLAY_SCHEMA)
+    every = rows.unionByName(booked, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
+    every = every.withColumns({"applied": F.lit(None), "removed": F.lit(None)})
+    ordered = every.repartition("hotel_name").sortWithinPartitions("hotel_name", "_step", "seq")
+    typed = ordered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+    done = typed.mapInArrow(_replay_rows, schema).checkpoint()
+
+    outcomes = done.filter(F.col("op") != "hotel")
+    left = done.filter(F.col("op") == "hotel").withColumnRenamed("hotel_name", "name").select(*HOTEL_COLUMNS)
+    open_after = _final_reservations(reservations.select(*RESERVATION_COLUMNS), entries, outcomes)
+    return BookingResult(outcomes.select("seq", "op", "applied"), left, open_after)
+
+
 # --------------------------------------------------------------------------- listings
 
 

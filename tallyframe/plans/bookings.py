@@ -1,31 +1,15 @@
 """The booking job: apply a whole change log to the hotel, customer and reservation tables.
 
-The log is applied in phases, each a batch over all its entries: hotel creations, hotel
-edits, hotel deletions, then the reservation ledger against the resulting hotels; the
-customer table is replayed from the log's customer entries. Every entry gets one outcome
-row. Each run writes new tables into a fresh folder, since Parquet files are not
-changed in place.
+Every entry is applied in ``seq`` order to the state that the entries before it left, and gets
+one outcome row. Customers do not depend on hotels, so the two are replayed apart. Each run
+writes new tables into a fresh folder, since Parquet files are not changed in place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyframe.operators import bookings as B
-from tallyframe.operators.scan import row_number_scan
-
-
-def _hotel_outcomes(hotels: DataFrame, log: DataFrame) -> DataFrame:
-    """Outcomes of hotel entries: creations always apply; edits and deletions when they hit a row."""
-    created = B.log_entries(log, "create_hotel").select("seq", "op", F.lit(True).alias("applied"))
-    names = B.first_hotels(hotels).select(F.col("name").alias("hotel_name"), F.lit(True).alias("_known"))
-    edits = (
-        B.log_entries(log, "modify_hotel")
-        .join(names, "hotel_name", "left")
-        .select("seq", "op", F.col("_known").isNotNull().alias("applied"))
-    )
-    return created.unionByName(edits)
 
 
 def booking_batch_job(spark: SparkSession, hotels: DataFrame, reservations: DataFrame, log: DataFrame, target: str) -> DataFrame:
@@ -33,32 +17,11 @@ def booking_batch_job(spark: SparkSession, hotels: DataFrame, reservations: Data
 
     Returns the outcome table as written: ``(seq, op, applied)`` for every entry.
     """
-    inserted = B.hotel_insert(hotels, log)
-    updated = B.hotel_update(inserted, log)
-    # The hotel table after its own changes feeds every later phase: cut its lineage once.
-    kept = B.hotel_delete_first(updated, log).checkpoint()
-    hotel_out = _hotel_outcomes(inserted, log)
-    deletions = (
-        B.log_entries(log, "delete_hotel")
-        .select("seq", "op", "hotel_name")
-        .filter(F.col("hotel_name").isNotNull())
-    )
-    removed_names = updated.join(kept.select("row_id"), "row_id", "left_anti").groupBy(
-        F.col("name").alias("hotel_name")
-    ).agg(F.count(F.lit(1)).alias("_removed"))
-    ranked = row_number_scan(deletions, ["hotel_name"], [F.col("seq")], "_k")
-    delete_out = ranked.join(removed_names, "hotel_name", "left").select(
-        "seq", "op", F.coalesce(F.col("_k") <= F.col("_removed"), F.lit(False)).alias("applied")
-    ).unionByName(
-        B.log_entries(log, "delete_hotel").filter(F.col("hotel_name").isNull()).select("seq", "op", F.lit(False).alias("applied"))
-    )
-    ledger = B.booking_ledger(kept, reservations, log, materialize=True)
-    customers, customer_out = B.customer_replay(log)
-
-    outcomes = hotel_out.unionByName(delete_out).unionByName(ledger.outcomes).unionByName(customer_out)
+    result = B.replay_log(hotels, reservations, log)
+    customers, customer_outcomes = B.customer_replay(log)
     base = target.rstrip("/")
-    ledger.hotels.write.mode("overwrite").parquet(f"{base}/hotels")
-    ledger.reservations.write.mode("overwrite").parquet(f"{base}/reservations")
+    result.hotels.write.mode("overwrite").parquet(f"{base}/hotels")
+    result.reservations.write.mode("overwrite").parquet(f"{base}/reservations")
     customers.write.mode("overwrite").parquet(f"{base}/customers")
-    outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
+    result.outcomes.unionByName(customer_outcomes).write.mode("overwrite").parquet(f"{base}/outcomes")
     return spark.read.parquet(f"{base}/outcomes")

@@ -91,16 +91,54 @@ def test_booking_listings(spark, scale):
     assert_same_rows(got, want)
 
 
-def test_booking_batch_job_writes_tables(spark, tmp_path):
-    root = data_dir("sf0.01")
+def replay_hotels(hotels, reservations, log):
+    """Apply hotel and reservation entries one at a time: outcomes, hotels and reservations left."""
+    hotels = [list(h) for h in sorted(hotels)]
+    booked = sorted(reservations)
+    next_hotel, next_booking, out = hotels[-1][0] + 1, booked[-1][0] + 1, []
+    for e in sorted(log, key=lambda e: e.seq):
+        at = next((h for h in hotels if e.hotel_name is not None and h[1] == e.hotel_name), None)
+        ok = at is not None
+        if e.op == "create_hotel":
+            hotels.append([next_hotel, e.hotel_name, e.location, e.capacity, e.capacity])
+            next_hotel, ok = next_hotel + 1, True
+        elif e.op == "delete_hotel" and ok:
+            hotels.remove(at)
+        elif e.op == "modify_hotel" and ok:
+            at[2] = at[2] if e.location is None else e.location
+            at[3] = at[4] = at[3] if e.capacity is None else e.capacity
+        elif e.op == "reserve":
+            ok = ok and at[4] is not None and at[4] > 0
+            if ok:
+                at[4] -= 1
+                booked.append((next_booking, e.customer_name, e.hotel_name, e.num_bedrooms))
+                next_booking += 1
+        elif e.op == "cancel":
+            pair = (e.customer_name, e.hotel_name)
+            hit = next((r for r in booked if None not in pair and r[1:3] == pair), None)
+            if hit:
+                booked.remove(hit)
+            ok = ok and hit is not None
+            if ok and at[4] is not None and (at[3] is None or at[4] < at[3]):
+                at[4] += 1
+        if not e.op.endswith("customer"):
+            out.append((e.seq, e.op, ok))
+    return out, [tuple(h) for h in hotels], booked
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_booking_batch_job_matches_a_replay(spark, tmp_path, folder):
+    root = data_dir(folder)
     hotels, res, log = (spark.read.parquet(f"{root}/{n}.parquet") for n in ("hotels", "reservations", "booking_log"))
     out = PB.booking_batch_job(spark, hotels, res, log, str(tmp_path / "run"))
     assert out.count() == log.count()
-    assert out.select("seq").distinct().count() == log.count()
-    for name in ("hotels", "reservations", "customers"):
-        assert os.path.isdir(tmp_path / "run" / name)
-    customers = spark.read.parquet(str(tmp_path / "run" / "customers"))
-    assert_same_rows(customers, replay_customers(_pandas(spark, root, "booking_log")))
+    columns = [tuple(r) for r in hotels.select(*B.HOTEL_COLUMNS).collect()], [tuple(r) for r in res.select(*B.RESERVATION_COLUMNS).collect()]
+    outcomes, hotels_left, open_after = replay_hotels(*columns, log.collect())
+    assert_same_rows(out.filter("op not like '%customer'"), outcomes)
+    written = {n: spark.read.parquet(str(tmp_path / "run" / n)) for n in ("hotels", "reservations", "customers")}
+    assert_same_rows(written["hotels"], hotels_left)
+    assert_same_rows(written["reservations"], open_after)
+    assert_same_rows(written["customers"], replay_customers(_pandas(spark, root, "booking_log")))
 
 
 def test_customer_outcomes_match_replay(spark):
