@@ -106,9 +106,9 @@ def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES)
 def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Licence of every file.
 
-    ``files`` has ``path`` (folders apart by ``/``) and ``text``; other columns are ignored. A file
+    ``files`` has ``path`` (folders apart by ``/``) and ``text``; other columns are returned too. A file
     has the licence it states itself, or else that of the licence file in the nearest folder
-    from its own upwards. Returns ``path``, ``stated``, ``cosine``, ``inherited``, ``license``, with
+    from its own upwards. Returns ``path``, the other columns, ``stated``, ``cosine``, ``inherited``, ``license``, with
     nulls where there is none. A null text states nothing; a null path is returned without a
     licence; rows that repeat a path are one file with the lines of all.
     """
@@ -120,7 +120,8 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("above")))
     steps = folders.select("folder", F.explode(above).alias("step")).select("folder", "step.depth", "step.above").join(given, "above")
     nearest = steps.groupBy("folder").agg(F.max_by("inherited", "depth").alias("inherited"))
+    others = [column for column in files.columns if column not in ("path", "text")]
     return (
-        files.select("path", folder.alias("folder")).join(stated, "path", "left").join(nearest, "folder", "left")
-        .select("path", "stated", "cosine", "inherited", F.coalesce("stated", "inherited").alias("license"))
+        files.select("path", *others, folder.alias("folder")).join(stated, "path", "left").join(nearest, "folder", "left")
+        .select("path", *others, "stated", "cosine", "inherited", F.coalesce("stated", "inherited").alias("license"))
     )
