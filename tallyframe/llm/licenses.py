@@ -1,14 +1,17 @@
-"""Licences of files: by their own lines, or by the licence file of the nearest folder above."""
+"""Licences of files: by their own text, or by the licence file of the nearest folder above."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from importlib import resources
 from math import log, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.storage import stored
+
 #: Notices by which files state their licence.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -21,6 +24,33 @@ NOTICES = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+_GNU = "general public license as published by the free software foundation"
+#: Usual headers, which run over several lines: lower-case words with one space between them. The first found counts.
+HEADERS = [
+    *((f"{name}-{v}.0", f"gnu {kind}{_GNU} {either}version {v} of the license")
+      for name, kind in (("AGPL", "affero "), ("LGPL", "lesser "), ("LGPL", "library "), ("GPL", "")) for v in (1, 2, 3) for either in ("either ", "")),
+    *(("LGPL-2.1", f"gnu lesser {_GNU} {either}version 2 1 of the license") for either in ("either ", "")),
+    ("GPL-1.0", f"gnu {_GNU} either version 1 or at your option any later version"),
+    ("GPL-2.0", f"gnu {_GNU} either version 2 or at your option any later version"),
+    ("GPL-2.0", "gnu general public license version 2 as published by the free software foundation"),
+    ("GPL-3.0", "gnu general public license version 3 as published by the free software foundation"),
+    ("Apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
+    ("MPL-1.1", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("MPL-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed"),
+    ("GFDL-1.2", "under the terms of the gnu free documentation license version 1 2 or any later version"),
+    ("GFDL-1.3", "under the terms of the gnu free documentation license version 1 3 or any later version"),
+    ("MIT", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("ISC", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("BSD-3-Clause", "contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-2-Clause", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+]
+#: Every header has one of these.
+HEADER_WORDS = "(?i)license|permission|permitted"
+#: A licence expression after its tag, as in "SPDX-License-Identifier: MIT OR Apache-2.0".
+_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?\)*"
+TAG = rf"SPDX-License-Identifier:[ \t]*({_ID}(?: +(?:AND|OR|WITH) +{_ID})*)"
+#: Every whole licence speaks of rights and of what they are tied to.
+RIGHTS, TERMS = "(?i)licen[sc]e|copyright", "(?i)permission|permitted|warrant"
 #: File names whose licence holds for everything in their folder and below.
 LICENCE_FILES = ("LICENSE", "LICENCE", "COPYING")
 LEAST_COSINE = 0.7
@@ -77,28 +107,65 @@ def _may_be_near(terms: Column, rarity: dict[str, float], other: float) -> Colum
     return F.aggregate(F.sort_array(terms), start, add, lambda seen: seen["own"] * (1 - least) >= seen["rest"] * (least * other**2))
 
 
-def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``path``, ``stated`` and ``cosine`` of files with a line near a notice.
+def license_texts() -> list[tuple[str, str]]:
+    """Name and whole text of each licence in the folder ``license_texts``."""
+    folder = resources.files("tallyframe.llm") / "license_texts"
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in folder.iterdir() if file.name.endswith(".txt"))
+
+
+def _near(terms: DataFrame, rarity: dict[str, float], rows: list[tuple[int, str, str, float]], other: float) -> DataFrame:
+    """``path``, ``stated`` and ``cosine`` of passages near a notice.
 
-    Lines and notices are compared as sparse TF-IDF vectors. A term of no notice is as rare as
-    can be. Of equally near notices the first by name counts.
+    ``terms`` has ``path``, ``passage`` and ``term``, one row for each time that a passage has a term.
     """
-    spark = files.sparkSession
-    rarity, rows = _vectors(notices)
+    spark = terms.sparkSession
     vectors = F.broadcast(spark.createDataFrame(rows, "notice int, stated string, term string, weight double"))
     rare = F.broadcast(spark.createDataFrame(list(rarity.items()), "term string, rarity double"))
+    weighed = terms.groupBy("path", "passage", "term").count().join(rare, "term", "left")
+    weighed = weighed.withColumn("value", F.col("count") * F.coalesce("rarity", F.lit(other)))
+    lengths = weighed.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
+    dots = weighed.join(vectors, "term").groupBy("path", "passage", "notice", "stated").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
+    near = dots.join(lengths, ["path", "passage"]).withColumn("cosine", F.round(F.col("dot") / F.col("length"), 9))
+    return near.where(F.col("cosine") >= LEAST_COSINE).select("path", "stated", "cosine")
+
+
+def _near_lines(files: DataFrame, notices: list[tuple[str, str]]) -> DataFrame:
+    """Files with a line near a notice."""
+    rarity, rows = _vectors(notices)
     telling = "\\b(" + "|".join(sorted(_telling_terms(rows))) + ")\\b"
     other = log(1 + len(notices))
     lines = F.filter(F.split(F.lower("text"), "\n"), lambda line: line.rlike(telling))
     # Equal lines of a path may share a key: together they point the same way.
-    lines = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("line"), F.regexp_extract_all(line, F.lit(TERM), F.lit(0)).alias("terms")))
+    lines = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("passage"), F.regexp_extract_all(line, F.lit(TERM), F.lit(0)).alias("terms")))
     near = F.filter(lines, lambda line: _may_be_near(line["terms"], rarity, other))
-    terms = files.select("path", F.inline(near)).select("path", "line", F.explode("terms").alias("term"))
-    weighed = terms.groupBy("path", "line", "term").count().join(rare, "term", "left")
-    weighed = weighed.withColumn("value", F.col("count") * F.coalesce("rarity", F.lit(other)))
-    lengths = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    dots = weighed.join(vectors, "term").groupBy("path", "line", "notice", "stated").agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
-    near = dots.join(lengths, ["path", "line"]).withColumn("cosine", F.round(F.col("dot") / F.col("length"), 9)).where(F.col("cosine") >= LEAST_COSINE)
+    return _near(files.select("path", F.inline(near)).select("path", "passage", F.explode("terms").alias("term")), rarity, rows, other)
+
+
+def _near_texts(files: DataFrame) -> DataFrame:
+    """Files that are a whole licence, or nearly."""
+    texts = license_texts()
+    terms = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0))).alias("term")
+    whole = files.where(F.col("text").rlike(RIGHTS) & F.col("text").rlike(TERMS))
+    return _near(whole.select("path", F.xxhash64("text").alias("passage"), terms), *_vectors(texts), log(1 + len(texts)))
+
+
+def _headed(files: DataFrame) -> DataFrame:
+    """Files with a usual header, however its lines are broken and marked as comments, or a licence tag."""
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " "), F.lit(" "))
+    header = F.coalesce(*(F.when(F.contains("words", F.lit(f" {text} ")), F.lit(name)) for name, text in HEADERS))
+    tag = F.regexp_replace(F.regexp_extract("text", TAG, 1), r"-only\b|-or-later\b|\+", "")
+    found = files.where(F.col("text").rlike(HEADER_WORDS)).select("path", F.nullif(tag, F.lit("")).alias("tag"), words.alias("words"))
+    return found.select("path", F.coalesce("tag", header).alias("stated"), F.lit(1.0).alias("cosine")).where("stated is not null")
+
+
+def stated_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+    """``path``, ``stated`` and ``cosine`` of files that state a licence.
+
+    They have a line near a notice, a usual header or a licence tag (cosine 1), or are as a whole
+    near a licence's text. Texts are compared as sparse TF-IDF vectors, in which a term of no
+    notice is as rare as can be. Of equally near ones the first by name counts.
+    """
+    near = _near_lines(files, notices).union(_near_texts(files)).union(_headed(files))
     best = F.min(F.struct(-F.col("cosine"), "stated", "cosine")).alias("best")
     return near.groupBy("path").agg(best).select("path", "best.stated", "best.cosine")
 
@@ -112,7 +179,7 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     nulls where there is none. A null text states nothing; a null path is returned without a
     licence; rows that repeat a path are one file with the lines of all.
     """
-    stated = stated_licenses(files.where("path is not null"), notices)
+    stated = stored(stated_licenses(files.where("path is not null"), notices))
     folder, name = F.regexp_extract("path", "^(.*)/", 1), F.regexp_extract("path", "([^/]*)$", 1)
     given = stated.where(F.upper(name).isin(*LICENCE_FILES)).groupBy(folder.alias("above")).agg(F.min("stated").alias("inherited"))
     folders = files.where("path is not null").select(folder.alias("folder")).distinct()
