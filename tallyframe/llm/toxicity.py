@@ -3,6 +3,7 @@
 Disguised words are read as the output of a noisy channel: digits and signs stand for letters,
 letters are repeated or set apart. A Viterbi search over the possible readings finds the
 likeliest one under a character model of the whole corpus, and the restored words are scored.
+A sign between letters may also be what it looks like, the end of a word.
 """
 
 from __future__ import annotations
@@ -24,22 +25,29 @@ READINGS = {
     b"@": b"a", b"$": b"s", b"!": b"i", b"|": b"li", b"+": b"t",
 }
 SEPARATORS = b" .-_*"
+#: Signs that may end a word.
+ENDS = SEPARATORS + b"!|+"
 #: Cost, as a negative logarithm, of reading a sign as a letter, of leaving out a repeated letter
 #: and of leaving out a separator.
 SIGN, REPEAT, SEPARATOR = 1.0, 0.5, 0.2
+#: Longest word that is restored.
 LONGEST = 40
+#: Longest word whose reading is kept for the next time.
+KEPT = 100
 PREFIXES = (4, 5, 6)
 RATES = Rates(alpha=0.5, l1=1.0, l2=0.1)
 
 _LETTERS = bytes(range(97, 123)) + bytes(range(128, 256))
 _SIGNS = b"".join(READINGS) + SEPARATORS
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum() and c not in b"@$")
-_APART = re.compile(rb"(?<!\S)(?:[a-z0-9@$!][ .*_-]){3,}[a-z0-9@$!](?!\S)")
+_APART = re.compile(rb"(?<![a-z0-9@$!\x80-\xff])(?:[a-z0-9@$!][ .*_-]){3,}[a-z0-9@$!](?![a-z0-9@$\x80-\xff])")
 _TRIPLE = re.compile(rb"([a-z])\1\1")
 _BYTES = np.arange(256, dtype=np.uint8)
 _LETTER = np.isin(_BYTES, list(_LETTERS))
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\v\f"))
 _SOLID = ~_SPACE & ~np.isin(_BYTES, list(_MARKS))
+#: Space, and marks that stand for nothing in a word.
+_BETWEEN = _SPACE | np.isin(_BYTES, list(_MARKS.translate(None, _SIGNS)))
 _SINGLE = np.isin(_BYTES, list(b"abcdefghijklmnopqrstuvwxyz0123456789@$!"))
 _APARTING = np.isin(_BYTES, list(SEPARATORS))
 #: An odd multiplier and its inverse modulo 2**64.
@@ -50,6 +58,14 @@ _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = np.arange(1, 27)
 _SYMBOL[128:] = 27
 _SYMBOLS = 28
+#: For each byte: the letters it may be, with their symbols, the cost of that, and whether it may be left out or end a word.
+_STEPS = [
+    (
+        [(x, int(_SYMBOL[x])) for x in (bytes([c]) if c in _LETTERS else READINGS.get(bytes([c]), b""))],
+        0.0 if c in _LETTERS else SIGN, c in SEPARATORS, c in ENDS,
+    )
+    for c in range(256)
+]
 
 
 def character_model(documents: DataFrame) -> np.ndarray:
@@ -73,24 +89,34 @@ def character_model(documents: DataFrame) -> np.ndarray:
 
 
 def restore(word: bytes, model: list[list[list[float]]]) -> bytes:
-    """The likeliest plain reading of a disguised lower-case word."""
-    paths: dict[tuple[int, int, int], tuple[float, bytes]] = {(0, 0, 0): (0.0, b"")}
+    """The likeliest plain reading of a disguised lower-case word: one word, or several with spaces between."""
+    # Each state has its cost and its reading as a chain of (reading before, last letter).
+    paths: dict[tuple[int, int, int], tuple[float, tuple | None]] = {(0, 0, 0): (0.0, None)}
     for code in word:
-        char = bytes([code])
-        letters = char if char in _LETTERS else READINGS.get(char, b"")
-        sign = 0.0 if char in _LETTERS else SIGN
-        following: dict[tuple[int, int, int], tuple[float, bytes]] = {}
-        for (a, b, last), (cost, read) in paths.items():
-            steps = [(cost + sign - model[a][b][int(_SYMBOL[x])], (b, int(_SYMBOL[x]), x), read + bytes([x])) for x in letters]
-            if char in SEPARATORS:
-                steps.append((cost + SEPARATOR, (a, b, last), read))
-            elif last and last in letters:
-                steps.append((cost + REPEAT, (a, b, last), read))
-            for total, state, text in steps:
-                if state not in following or total < following[state][0]:
-                    following[state] = (total, text)
+        letters, sign, separator, end = _STEPS[code]
+        following: dict[tuple[int, int, int], tuple[float, tuple | None]] = {}
+        for state, (cost, read) in paths.items():
+            a, b, last = state
+            after = model[a][b]
+            steps = [(cost + sign - after[symbol], (b, symbol, x), (read, x)) for x, symbol in letters]
+            if end and b:
+                steps.append((cost - after[0], (b, 0, 32), (read, 32)))
+            if separator:
+                steps.append((cost + SEPARATOR, state, read))
+            elif end and not b:
+                steps.append((cost, state, read))
+            elif last and any(last == x for x, _ in letters):
+                steps.append((cost + REPEAT, state, read))
+            for total, reached, text in steps:
+                if reached not in following or total < following[reached][0]:
+                    following[reached] = (total, text)
         paths = following or paths
-    return min((cost - model[a][b][0], read) for (a, b, _), (cost, read) in paths.items())[1]
+    _, read = min(((cost - model[a][b][0], read) for (a, b, _), (cost, read) in paths.items()), key=lambda path: path[0])
+    plain = bytearray()
+    while read:
+        read, x = read
+        plain.append(x)
+    return bytes(plain[::-1]).strip()
 
 
 def plain_word(word: bytes, model: list[list[list[float]]]) -> bytes:
@@ -130,13 +156,14 @@ class WordFeatures:
     def __init__(self, model: np.ndarray):
         self.model, self.known = model.tolist(), {}
 
-    def _plain(self, word: bytes, apart: bool) -> bytes:
+    def _plain(self, word: bytes, apart: bool) -> list[bytes]:
         plain = self.known.get((word, apart))
         if plain is None:
             if len(self.known) > 100_000:
                 self.known.clear()
-            plain = restore(word, self.model) if apart and len(word) <= 4 * LONGEST else plain_word(word, self.model)
-            self.known[word, apart] = plain
+            plain = (restore(word, self.model) if apart and len(word) <= 4 * LONGEST else plain_word(word, self.model)).split()
+            if len(word) <= KEPT:
+                self.known[word, apart] = plain
         return plain
 
     def __call__(self, texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -154,9 +181,9 @@ class WordFeatures:
         text = b"\n".join(texts).lower()
         data = np.frombuffer(text, np.uint8)
         first = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        # A word reaches from its first to its last character that is no mark.
+        # A word reaches from its first to its last character that is no mark; some marks only part words.
         solid = np.flatnonzero(_SOLID[data])
-        number = np.cumsum(_SPACE[data], dtype=np.int64)[solid]
+        number = np.cumsum(_BETWEEN[data], dtype=np.int64)[solid]
         edge = np.flatnonzero(number[1:] != number[:-1])
         start, end = (solid[np.append(0, edge + 1)], solid[np.append(edge, -1)] + 1) if len(solid) else (solid, solid)
         owner = np.searchsorted(first, start, side="right") - 1
@@ -166,12 +193,12 @@ class WordFeatures:
         count = np.concatenate([[0], np.cumsum(odd)])
         special = count[end] > count[start]
         seen = zip(owner[special].tolist(), start[special].tolist(), end[special].tolist())
-        words = {(k, self._plain(text[i:j], False)) for k, i, j in seen}
+        words = {(k, word) for k, i, j in seen for word in self._plain(text[i:j], False)}
         # Characters set apart are rare, and quicker to rule out for all texts than to search for.
         pair = _SINGLE[data[:-1]] & _APARTING[data[1:]]
         apart = np.flatnonzero(pair[:-4] & pair[2:-2] & pair[4:])
         for k in np.unique(np.searchsorted(first, apart, side="right") - 1).tolist():
-            words |= {(k, self._plain(run, True)) for run in set(_APART.findall(text, first[k], first[k + 1] - 1))}
+            words |= {(k, word) for run in set(_APART.findall(text, first[k], first[k + 1] - 1)) for word in self._plain(run, True)}
 
         ends = np.cumsum([0, *(len(word) for _, word in words)])
         restored = np.frombuffer(b"".join(word for _, word in words), np.uint8)
