@@ -30,8 +30,6 @@ ENDS = SEPARATORS + b"!|+"
 #: Cost, as a negative logarithm, of reading a sign as a letter, of leaving out a repeated letter
 #: and of leaving out a separator.
 SIGN, REPEAT, SEPARATOR = 1.0, 0.5, 0.2
-#: Longest word that is restored.
-LONGEST = 40
 #: Longest word whose reading is kept for the next time.
 KEPT = 100
 PREFIXES = (4, 5, 6)
@@ -122,8 +120,8 @@ def restore(word: bytes, model: list[list[list[float]]]) -> bytes:
 def plain_word(word: bytes, model: list[list[list[float]]]) -> bytes:
     """A lower-case word as it is, or restored if it is disguised."""
     rest = word.translate(None, _LETTERS)
-    disguised = (rest and len(rest) < len(word) <= LONGEST and not rest.translate(None, _SIGNS)) or _TRIPLE.search(word)
-    return restore(word, model) if disguised and len(word) <= 4 * LONGEST else word
+    disguised = (rest and len(rest) < len(word) and not rest.translate(None, _SIGNS)) or _TRIPLE.search(word)
+    return restore(word, model) if disguised else word
 
 
 def _features(text: np.ndarray, start: np.ndarray, end: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
@@ -161,7 +159,7 @@ class WordFeatures:
         if plain is None:
             if len(self.known) > 100_000:
                 self.known.clear()
-            plain = (restore(word, self.model) if apart and len(word) <= 4 * LONGEST else plain_word(word, self.model)).split()
+            plain = (restore(word, self.model) if apart else plain_word(word, self.model)).split()
             if len(word) <= KEPT:
                 self.known[word, apart] = plain
         return plain
