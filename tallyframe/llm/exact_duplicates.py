@@ -112,11 +112,13 @@ def without_exact_duplicates(documents: DataFrame) -> DataFrame:
     same = decided.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("kept")
     same = stored(same.drop("kept"))
 
+    digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
+
     def chosen(rows: DataFrame) -> DataFrame:
-        digest = F.sha2(F.coalesce(documents["text"], F.lit("")), 256)
         return documents.join(rows, documents["doc_id"].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"]), "left_semi")
 
     once = chosen(same.where("rows = 1"))
     if same.where("rows > 1").isEmpty():
         return once
-    return once.union(chosen(same.where("rows > 1")).dropDuplicates(["doc_id"]))
+    several = chosen(same.where("rows > 1")).select(F.struct("*").alias("row"), documents["doc_id"].alias("doc_id"), digest.alias("digest"))
+    return once.union(several.dropDuplicates(["doc_id", "digest"]).select("row.*"))
