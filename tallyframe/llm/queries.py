@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.decontamination import find_benchmark_passages
 from tallyframe.llm.exact_duplicates import exact_duplicates
+from tallyframe.llm.filter_audit import audit_filters
 from tallyframe.llm.mixing import mix_sources
 from tallyframe.llm.near_duplicates import near_duplicate_components
+from tallyframe.llm.periodic_runs import collapse_periodic_runs
 from tallyframe.llm.quality import score_quality
 from tallyframe.llm.secrets import find_secrets
+from tallyframe.llm.simhash import simhash_components
 from tallyframe.llm.substrings import remove_repeated_passages
 from tallyframe.llm.token_counts import count_tokens, read_pieces
 from tallyframe.llm.toxicity import score_toxicity
@@ -107,3 +110,26 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of each document under the SentencePiece vocabulary in the folder ``TOKENIZER_DIR``."""
     return count_tokens(_documents(spark, root), read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, with digests of all runs and of the text without their repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = collapse_periodic_runs(documents).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by SimHash fingerprints that differ in at most two bits."""
+    found = simhash_components(_documents(spark, root), width=3, distance=2)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in every order of application, per source."""
+    return audit_filters(_documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
