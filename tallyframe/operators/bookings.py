@@ -20,8 +20,9 @@ Outcomes that depend on earlier outcomes are handled in two ways:
 from __future__ import annotations
 
 import dataclasses
-from collections import Counter, deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
 import pandas as pd
 import pyarrow as pa
@@ -534,93 +535,163 @@ def _final_reservations(reservations: DataFrame, events: DataFrame, outcomes: Da
 
 # --------------------------------------------------------------------------- whole log
 
+#: Rows of a replay: ``hotel`` and ``booked`` rows hold state, all others are entries. ``edit``
+#: rows carry the entry of the reservation that they change in ``seq``.
 _REPLAY_SCHEMA = (
-    "seq long, op string, applied boolean, removed boolean, customer_name string, hotel_name string, "
-    "row_id long, location string, capacity int, rooms_available int"
+    "op string, hotel_name string, seq long, applied boolean, row_id long, customer_name string, customer_id long, "
+    "num_bedrooms int, location string, capacity int, rooms_available int"
 )
 
 
+class _NameState:
+    """Hotels of one name in order, and its open reservations, each customer's earliest first."""
+
+    def __init__(self) -> None:
+        self.hotels: deque[dict] = deque()
+        self.open: dict[tuple[int, int], dict] = {}
+        self.queues: defaultdict[str, list[tuple[int, int]]] = defaultdict(list)
+
+    def rows(self) -> list[dict]:
+        return [*self.hotels, *self.open.values()]
+
+    def book(self, place: tuple[int, int], row: dict) -> None:
+        """Add an open reservation; table rows come before those made through the log."""
+        self.open[place] = row | {"op": "booked"}
+        if row["customer_name"] is not None:
+            heappush(self.queues[row["customer_name"]], place)
+
+    def edit(self, row: dict) -> None:
+        """Change an open reservation, which keeps its place in the order under a new name."""
+        booked = self.open.get((1, row["seq"]))
+        if booked:
+            booked.update({c: row[c] for c in ("customer_name", "customer_id", "num_bedrooms") if row[c] is not None})
+            if row["customer_name"] is not None:
+                heappush(self.queues[row["customer_name"]], (1, row["seq"]))
+
+    def cancel(self, customer: str | None) -> bool:
+        """Remove the customer's earliest open reservation, if there is one."""
+        queue = self.queues.get(customer, [])
+        while queue:
+            place = heappop(queue)
+            # An edit leaves the place behind in the queue of the name before it.
+            if place in self.open and self.open[place]["customer_name"] == customer:
+                del self.open[place]
+                return True
+        self.queues.pop(customer, None)
+        return False
+
+    def apply(self, row: dict) -> bool:
+        """Apply one entry; whether it took effect."""
+        op = row["op"]
+        if op == "create_hotel":
+            self.hotels.append(row | {"op": "hotel"})
+            return True
+        removed = op == "cancel" and self.cancel(row["customer_name"])
+        if not self.hotels:
+            return False
+        hotel = self.hotels[0]
+        if op == "delete_hotel":
+            self.hotels.popleft()
+        elif op == "modify_hotel":
+            hotel.update({c: row[c] for c in ("location", "capacity") if row[c] is not None})
+            hotel["rooms_available"] = hotel["capacity"]
+        elif op == "reserve":
+            if (hotel["rooms_available"] or 0) <= 0:
+                return False
+            hotel["rooms_available"] -= 1
+            self.book((1, row["seq"]), row)
+        elif not removed:
+            return False
+        elif hotel["rooms_available"] is not None:
+            hotel["rooms_available"] += hotel["capacity"] is None or hotel["rooms_available"] < hotel["capacity"]
+        return True
+
+
 def _replay_rows(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply entries that arrive by hotel name and then in order; only one name's state is held.
 
     Each name starts with its ``hotel`` and ``booked`` rows. Returns every entry with its
-    outcome, and the ``hotel`` rows left at the end of each name.
+    outcome, and the ``hotel`` and ``booked`` rows left at the end of each name.
     """
-    name, hotels, booked, schema = None, deque(), Counter(), None
+    name, state, schema = None, _NameState(), None
     for record in records:
         schema, out = record.schema, []
         for row in record.to_pylist():
             if row["hotel_name"] != name:
-                out += hotels
-                name, hotels, booked = row["hotel_name"], deque(), Counter()
-            op, customer = row["op"], row["customer_name"]
-            if op == "booked":
-                booked[customer] = row["rooms_available"]
-                continue
-            if op in ("hotel", "create_hotel"):
-                # No request can name a hotel without a name, so it is final at once.
-                (out if name is None else hotels).append(row | {"op": "hotel"})
-                if op == "hotel":
-                    continue
-            hotel = hotels[0] if hotels else None
-            applied, removed = hotel is not None or op == "create_hotel", False
-            if op == "delete_hotel" and applied:
-                hotels.popleft()
-            elif op == "modify_hotel" and applied:
-                hotel["location"] = hotel["location"] if row["location"] is None else row["location"]
-                hotel["capacity"] = hotel["capacity"] if row["capacity"] is None else row["capacity"]
-                hotel["rooms_available"] = hotel["capacity"]
-            elif op == "reserve":
-                applied = applied and (hotel["rooms_available"] or 0) > 0
-                if applied:
-                    hotel["rooms_available"] -= 1
-                    booked[customer] += 1
-            elif op == "cancel":
-                removed = name is not None and customer is not None and booked[customer] > 0
-                applied = applied and removed
-                if removed:
-                    booked[customer] -= 1
-                if applied and hotel["rooms_available"] is not None:
-                    full = hotel["capacity"] is not None and hotel["rooms_available"] >= hotel["capacity"]
-                    hotel["rooms_available"] += not full
-                if not booked[customer]:
-                    del booked[customer]
-            out.append(row | {"applied": applied, "removed": removed})
+                out += state.rows()
+                name, state = row["hotel_name"], _NameState()
+            if row["op"] == "hotel":
+                state.hotels.append(row)
+            elif row["op"] == "booked":
+                state.book((0, row["row_id"]), row)
+            elif row["op"] == "edit":
+                state.edit(row)
+            else:
+                out.append(row | {"applied": state.apply(row)})
         yield pa.RecordBatch.from_pylist(out, schema)
-    if hotels:
-        yield pa.RecordBatch.from_pylist(list(hotels), schema)
+    if schema is not None:
+        yield pa.RecordBatch.from_pylist(state.rows(), schema)
 
 
-def replay_log(hotels: DataFrame, reservations: DataFrame, log: DataFrame) -> BookingResult:
+def replay_log(
+    hotels: DataFrame, reservations: DataFrame, log: DataFrame, guests: DataFrame | None = None, edits: DataFrame | None = None
+) -> BookingResult:
     """Apply all hotel and reservation entries of the log strictly in ``seq`` order.
 
     A hotel created late refuses earlier guests, and one deleted refuses later ones; open
-    reservations outlive their hotel. Hotels of different names are independent, so each
-    name's rows are sorted and streamed through one task, which holds the name's hotels and
-    open reservations but not its entries. The result is checkpointed once.
+    reservations outlive their hotel. ``guests`` (``seq``, ``customer_id``) names the customer of
+    an entry. ``edits`` change reservations made through the log: each applies right after the
+    entries up to its ``after_seq``, if the reservation made by entry ``reserve_seq`` is then open,
+    so a later cancellation looks for the new name.
+
+    Hotels of different names are independent, so each name's rows are sorted and streamed through
+    one task. It holds the name's hotels and its open reservations, but neither its entries nor
+    reservations that nobody asks to cancel. The result is checkpointed once. Its reservations also
+    have ``seq``, the entry that made them (else null), and ``customer_id``.
     """
-    ops = ["create_hotel", "modify_hotel", "delete_hotel", "reserve", "cancel"]
-    entries = log_entries(log, *ops)
+    spark, pair = log.sparkSession, ["customer_name", "hotel_name"]
+    guests = spark.createDataFrame([], "seq long, customer_id long") if guests is None else guests.select("seq", "customer_id")
+    entries = log_entries(log, "create_hotel", "modify_hotel", "delete_hotel", "reserve", "cancel")
     created = _global_rank(log_entries(log, "create_hotel").select("seq"), [F.col("seq")], "_rank")
     created = created.select("seq", (_max_row_id(hotels) + F.col("_rank")).alias("row_id"))
-    changes = entries.join(created, "seq", "left").withColumn("rooms_available", F.col("capacity")).withColumn("_step", F.lit(2))
+    changes = entries.join(created, "seq", "left").join(guests, "seq", "left")
+    changes = changes.withColumns({"rooms_available": F.col("capacity"), "_step": F.lit(2), "_at": F.col("seq")})
     rows = hotels.select(*HOTEL_COLUMNS).withColumnRenamed("name", "hotel_name")
-    rows = rows.withColumns({"op": F.lit("hotel"), "seq": F.col("row_id"), "_step": F.lit(0)})
-    pair = ["customer_name", "hotel_name"]
-    booked = reservations.dropna(subset=pair).groupBy(*pair).agg(F.count(F.lit(1)).alias("rooms_available"))
-    booked = booked.withColumns({"op": F.lit("booked"), "_step": F.lit(1)})
+    rows = rows.withColumns({"op": F.lit("hotel"), "_step": F.lit(0), "_at": F.col("row_id")})
 
-    schema = T.StructType.fromDDL(_REPLAY_SCHEMA)
+    # Only reservations that someone asks to cancel take part; the others stay as they are.
+    held = reservations.select(*RESERVATION_COLUMNS)
+    asked = log_entries(log, "cancel").select(*pair).distinct()
+    booked = held.join(asked, pair, "left_semi").withColumns({"op": F.lit("booked"), "_step": F.lit(1), "_at": F.col("row_id")})
     every = rows.unionByName(booked, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True)
-    every = every.withColumns({"applied": F.lit(None), "removed": F.lit(None)})
-    ordered = every.repartition("hotel_name").sortWithinPartitions("hotel_name", "_step", "seq")
-    typed = ordered.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-    done = typed.mapInArrow(_replay_rows, schema).checkpoint()
-
-    outcomes = done.filter(F.col("op") != "hotel")
-    left = done.filter(F.col("op") == "hotel").withColumnRenamed("hotel_name", "name").select(*HOTEL_COLUMNS)
-    open_after = _final_reservations(reservations.select(*RESERVATION_COLUMNS), entries, outcomes)
-    return BookingResult(outcomes.select("seq", "op", "applied"), left, open_after)
+    if edits is not None:
+        made = log_entries(log, "reserve").select(F.col("seq").alias("reserve_seq"), "hotel_name")
+        changed = edits.join(made, "reserve_seq").withColumnRenamed("reserve_seq", "seq")
+        changed = changed.withColumns({"op": F.lit("edit"), "_step": F.lit(2), "_at": F.col("after_seq")})
+        every = every.unionByName(changed, allowMissingColumns=True)
+    else:
+        every = every.withColumn("edit_no", F.lit(None).cast("long"))
+
+    schema = T.StructType.fromDDL(_REPLAY_SCHEMA)
+    every = every.withColumn("applied", F.lit(None))
+    ordered = every.where("hotel_name is not null").repartition("hotel_name").sortWithinPartitions("hotel_name", "_step", "_at", F.col("edit_no").asc_nulls_first())
+
+    def typed(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+    # No entry can name a hotel without a name: such hotels stay as created, all else fails.
+    unnamed = every.where("hotel_name is null and op not in ('edit', 'booked')").withColumn("applied", F.col("op") == "create_hotel")
+    unnamed_hotels = unnamed.where("op = 'create_hotel'").withColumn("op", F.lit("hotel"))
+    done = typed(ordered).mapInArrow(_replay_rows, schema).union(typed(unnamed)).union(typed(unnamed_hotels)).checkpoint()
+
+    outcomes = done.where("op not in ('hotel', 'booked')").select("seq", "op", "applied")
+    left = done.where("op = 'hotel'").withColumnRenamed("hotel_name", "name").select(*HOTEL_COLUMNS)
+    admitted = _global_rank(outcomes.where("op = 'reserve' and applied").select("seq"), [F.col("seq")], "_rank")
+    admitted = admitted.select("seq", (_max_row_id(reservations) + F.col("_rank")).alias("_new_id"))
+    open_after = done.where("op = 'booked'").join(admitted, "seq", "left").withColumn("row_id", F.coalesce("row_id", "_new_id"))
+    columns = [*RESERVATION_COLUMNS, "seq", "customer_id"]
+    others = held.join(asked, pair, "left_anti").withColumns({"seq": F.lit(None).cast("long"), "customer_id": F.lit(None).cast("long")})
+    return BookingResult(outcomes, left, open_after.select(*columns).union(others.select(*columns)))
 
 
 # --------------------------------------------------------------------------- listings

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.operators import bookings as B
 from tallyframe.plans.bookings import booking_batch_job as _batch_job
+from tallyframe.plans.bookings import reservation_book_job as _reservation_book
 from tallyframe.runtime import new_run_folder
 from tallyframe.sources.tables import scan_table
 
@@ -146,3 +147,9 @@ def hotel_occupancy(spark: SparkSession, root: str) -> DataFrame:
     hotels, reservations, log = _tables(spark, root)
     settled = B.booking_ledger(hotels, reservations, log, materialize=True)
     return B.hotel_occupancy(settled.hotels, settled.reservations)
+
+
+def reservation_book_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every reservation open after the whole log and all edits, with its customer."""
+    guests, edits = scan_table(spark, root, "booking_guests"), scan_table(spark, root, "reservation_edits")
+    return _reservation_book(spark, *_tables(spark, root), guests, edits, new_run_folder(spark, "reservation_book"))
