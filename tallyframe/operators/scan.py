@@ -6,7 +6,7 @@ the whole job by one executor. ``prefix_scan`` range-partitions by (group, order
 so a large group is spread over many partitions, and then:
 
 1. each partition, sorted, computes running totals of its own rows (Arrow batches in
-   ``mapInPandas``; the partition is already in place, so this adds no shuffle);
+   ``mapInArrow``; the partition is already in place, so this adds no shuffle);
 2. each partition also reports the first and last group it holds, with their partial totals:
    at most two rows per partition, since only those groups can continue in other partitions;
 3. a window over those few rows gives each group's offset in each later partition, and a
@@ -23,6 +23,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,84 +35,66 @@ from tallyframe.runtime import work_path
 _V, _PID, _LS, _LMIN, _KIND = "_scan_v", "_scan_pid", "_scan_ls", "_scan_lmin", "_scan_kind"
 
 
-def _same_as_previous(keys: pd.DataFrame, carry: tuple | None) -> np.ndarray:
-    """Null-safe test of each row's group key against the row before it."""
-    n = len(keys)
-    same = np.ones(n, dtype=bool)
-    for name in keys.columns:
-        col = keys[name]
-        prev = col.shift(1)
-        eq = (col == prev) | (col.isna() & prev.isna())
-        eq = eq.to_numpy(dtype=bool)
-        if carry is not None:
-            c = carry[list(keys.columns).index(name)]
-            v = col.iloc[0]
-            eq[0] = (pd.isna(v) and pd.isna(c)) if (pd.isna(v) or pd.isna(c)) else bool(v == c)
-        same &= eq
-    if carry is None and n:
-        same[0] = False
-    return same
+def _starts_group(keys: list[pa.Array], before: list[pa.Array] | None) -> np.ndarray:
+    """Whether each row's group key differs, null-safe, from that of the row before it.
+
+    ``before`` holds the last key of the previous batch, if there is one.
+    """
+    starts = np.zeros(len(keys[0]), bool)
+    starts[0] = before is None
+    for i, column in enumerate(keys):
+        whole = pa.concat_arrays([before[i] if before else column[:1], column])
+        here, last = whole[1:], whole[:-1]
+        equal = pc.or_(pc.fill_null(pc.equal(here, last), False), pc.and_(pc.is_null(here), pc.is_null(last)))
+        starts |= ~equal.to_numpy(zero_copy_only=False)
+    return starts
 
 
 def _local_scan(by: list[str], columns: list[str], k: int):
-    """Per-partition running sums of ``k`` value columns, plus one summary row per edge group."""
-    values = [f"{_V}{j}" for j in range(k)]
-    sums = [f"{_LS}{j}" for j in range(k)]
+    """Per-partition running sums of ``k`` value columns, plus one summary row per edge group.
+
+    Only group keys and values are read; all other columns pass as they are.
+    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pid = TaskContext.get().partitionId()
-        carry_key: tuple | None = None
-        carry_sum = np.zeros(k, dtype=np.int64)
-        carry_min = 0
-        first_key: tuple | None = None
-        first_sum = np.zeros(k, dtype=np.int64)
-        first_min = 0
-        first_open = True
-        for pdf in batches:
-            if pdf.empty:
+        before: list[pa.Array] | None = None
+        first: tuple[list[pa.Array], np.ndarray, int] | None = None
+        total, low, only_group = np.zeros(k, np.int64), 0, True
+        schema = None
+
+        def rows(arrays: list[pa.Array], sums: np.ndarray, lows: np.ndarray, kind: str) -> pa.RecordBatch:
+            n = len(lows)
+            added = [pa.array(np.full(n, pid, np.int32)), *map(pa.array, sums.T), pa.array(lows), pa.array([kind] * n)]
+            return pa.RecordBatch.from_arrays([*arrays, *added], names=[*columns, _PID, *(f"{_LS}{j}" for j in range(k)), _LMIN, _KIND])
+
+        for record in records:
+            if not record.num_rows:
                 continue
-            keys = pdf[by]
-            same = _same_as_previous(keys, carry_key)
-            group = np.cumsum(~same)
-            cont = group == 0
-            v = pdf[values].to_numpy(dtype=np.int64)
-            cum = pd.DataFrame(v).groupby(group).cumsum().to_numpy(dtype=np.int64)
-            cum[cont] += carry_sum
-            cmin = pd.Series(cum[:, 0]).groupby(group).cummin().to_numpy(dtype=np.int64)
-            cmin = np.where(cont, np.minimum(cmin, carry_min), cmin)
-            if first_key is None:
-                first_key = tuple(keys.iloc[0])
-                in_first = group == 1
-            else:
-                in_first = cont if first_open else np.zeros(len(pdf), dtype=bool)
-            if first_open and in_first.any():
-                last = np.flatnonzero(in_first)[-1]
-                first_sum, first_min = cum[last].copy(), int(cmin[last])
-            if first_open and not in_first.all():
-                first_open = False
-            carry_key = tuple(keys.iloc[-1])
-            carry_sum, carry_min = cum[-1].copy(), int(cmin[-1])
-            out = pdf[columns].copy()
-            out[_PID] = pid
-            for j, name in enumerate(sums):
-                out[name] = cum[:, j]
-            out[_LMIN] = cmin
-            out[_KIND] = "D"
-            yield out
-        if first_key is None:
+            schema = record.schema
+            keys = [record.column(name) for name in by]
+            starts = _starts_group(keys, before)
+            group = np.cumsum(starts)
+            values = np.stack([record.column(f"{_V}{j}").to_numpy(zero_copy_only=False).astype(np.int64) for j in range(k)], axis=1)
+            sums = np.cumsum(values, axis=0)
+            begin = np.concatenate([[0], np.flatnonzero(starts)])
+            sums -= (sums - values)[begin[group]]
+            sums[group == 0] += total
+            lows = pd.Series(sums[:, 0]).groupby(group).cummin().to_numpy(np.int64, copy=True)
+            lows[group == 0] = np.minimum(lows[group == 0], low)
+            if only_group:
+                mine = np.flatnonzero(group == (0 if first else 1))
+                if len(mine):
+                    first = ([key[:1] for key in keys] if first is None else first[0], sums[mine[-1]].copy(), int(lows[mine[-1]]))
+                only_group = len(mine) == len(group)
+            before, total, low = [key[-1:] for key in keys], sums[-1].copy(), int(lows[-1])
+            yield rows([record.column(name) for name in columns], sums, lows, "D")
+        if first is None:
             return
-        summary = [(first_key, first_sum, first_min)]
-        if not first_open:
-            summary.append((carry_key, carry_sum, carry_min))
-        rows = []
-        for key, total, low in summary:
-            row = {c: None for c in columns}
-            row.update(dict(zip(by, key)))
-            row[_PID] = pid
-            row.update({name: int(total[j]) for j, name in enumerate(sums)})
-            row.update({_LMIN: low, _KIND: "S"})
-            rows.append(row)
-        yield pd.DataFrame(rows, columns=[*columns, _PID, *sums, _LMIN, _KIND])
+        for key, sums, lowest in [first] if only_group else [first, (before, total, low)]:
+            known = dict(zip(by, key))
+            edge = [known[name] if name in known else pa.nulls(1, schema.field(name).type) for name in columns]
+            yield rows(edge, sums[None, :], np.array([lowest]), "S")
 
     return run
 
@@ -154,7 +138,7 @@ def prefix_scans(
     # Rows and offsets are matched by partition. Range bounds are sampled anew whenever the
     # shuffle runs, so both must come from one run of it: the scanned rows are written once.
     path = work_path(df.sparkSession, "scan", uuid.uuid4().hex)
-    ranged.mapInPandas(_local_scan(by, columns, k), schema).write.parquet(path)
+    ranged.mapInArrow(_local_scan(by, columns, k), schema).write.parquet(path)
     local = df.sparkSession.read.schema(schema).parquet(path)
 
     summary = local.filter(F.col(_KIND) == "S").select(*by, _PID, *[f"{_LS}{j}" for j in range(k)], _LMIN)

@@ -44,3 +44,12 @@ def test_row_number_scan_single_group_many_tasks(spark):
     df = spark.range(0, 5000).withColumn("g", F.lit(0)).repartition(9)
     got = row_number_scan(df, ["g"], [F.col("id").desc()], "rn")
     assert got.filter(F.col("rn") != 5000 - F.col("id")).count() == 0
+
+
+def test_long_values_beside_nulls_survive(spark):
+    """Neighbouring longs that a double cannot tell apart, as payload and as group key."""
+    big = 2**53
+    rows = [(big + i % 2, i, None if i % 3 == 0 else big + 1, ["x", None]) for i in range(40)] + [(None, 40, big + 1, None)]
+    df = spark.createDataFrame(rows, "g long, o long, v long, tags array<string>")
+    got = row_number_scan(df, ["g"], [F.col("o")], "n").collect()
+    assert sorted((r.o, r.g, r.v, r.tags, r.n) for r in got) == [(o, g, v, t, o // 2 + 1 if g else 1) for g, o, v, t in rows]
