@@ -35,6 +35,8 @@ from tallyframe.functions.periods import (
 from tallyframe.sources.tables import require_columns, scan_table
 
 DEFAULT = CureConfig()
+#: Raised whenever a change to the stages alters their rows, so that stored results are made anew.
+PLAN_VERSION = 1
 
 # Columns each credit table must have, with their types.
 REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
@@ -667,17 +669,22 @@ CURE_RULES_BY_MONTH = {
 }
 
 
-def credit_cured_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
-    """Distinct (month, account_id) cured in each process month under any rule."""
+def cures_by_rule(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """(month, rule, account_id) of every cure in the process months; the features are shared by the rules."""
     loans = credit_loan_features_by_month(t, months, cfg)
     cards = credit_card_features_by_month(t, months, cfg)
-    parts = [
-        _standard_loans(loans, cfg),
-        _reduced_loans(loans, cfg),
-        _cards_on_time(cards, "minimum", cfg.card_minimum_streak),
-        _cards_on_time(cards, "full", cfg.card_full_streak),
-    ]
-    return reduce(lambda a, b: a.unionByName(b), [p.select("month", "account_id") for p in parts]).distinct()
+    parts = {
+        "loan_standard": _standard_loans(loans, cfg),
+        "loan_reduced": _reduced_loans(loans, cfg),
+        "card_minimum": _cards_on_time(cards, "minimum", cfg.card_minimum_streak),
+        "card_full": _cards_on_time(cards, "full", cfg.card_full_streak),
+    }
+    return reduce(DataFrame.unionByName, [p.select("month", F.lit(rule).alias("rule"), "account_id") for rule, p in parts.items()])
+
+
+def credit_cured_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Distinct (month, account_id) cured in each process month under any rule."""
+    return cures_by_rule(t, months, cfg).select("month", "account_id").distinct()
 
 
 def credit_cured(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
@@ -709,9 +716,17 @@ def _hold(cured: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
-def hold_initial_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+#
+# The hold stages look at the cured accounts several times. Callers that have them stored pass
+# them as ``cured``; without it they are computed in the plan.
+
+
+def hold_initial_by_month(
+    t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT, cured: DataFrame | None = None
+) -> DataFrame:
     """Cured accounts of each process month, held while before their latest benefit's release."""
-    return _hold(credit_cured_by_month(t, months, cfg), credit_latest_benefit_by_month(t, months, cfg))
+    cured = credit_cured_by_month(t, months, cfg) if cured is None else cured
+    return _hold(cured, credit_latest_benefit_by_month(t, months, cfg))
 
 
 def credit_hold_initial(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
@@ -719,9 +734,11 @@ def credit_hold_initial(t: CreditTables, month: int, cfg: CureConfig = DEFAULT)
     return hold_initial_by_month(t, [month], cfg)
 
 
-def released_cards_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+def released_cards_by_month(
+    t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT, cured: DataFrame | None = None
+) -> DataFrame:
     """Cured card accounts not held, per process month: (month, account_id, release_month)."""
-    h = hold_initial_by_month(t, months, cfg).filter(F.col("held") == 0)
+    h = hold_initial_by_month(t, months, cfg, cured).filter(F.col("held") == 0)
     return (
         _only_cards(h, t, cfg)
         .groupBy("month", "account_id", "release_month")
@@ -735,10 +752,12 @@ def credit_released_cards(t: CreditTables, month: int, cfg: CureConfig = DEFAULT
     return released_cards_by_month(t, [month], cfg).select("account_id", "release_month", "month")
 
 
-def release_schedule_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+def release_schedule_by_month(
+    t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT, cured: DataFrame | None = None
+) -> DataFrame:
     """Release months per process month, revised for released cards benefited before the cutoff."""
     latest = credit_latest_benefit_by_month(t, months, cfg)
-    released = released_cards_by_month(t, months, cfg).select(
+    released = released_cards_by_month(t, months, cfg, cured).select(
         F.col("month").alias("_rm"), F.col("account_id").alias("_rk")
     ).distinct()
     loans = loan_accounts(t, cfg).select(F.col("account_id").alias("_lk"))
@@ -768,9 +787,12 @@ def credit_release_schedule(t: CreditTables, month: int, cfg: CureConfig = DEFAU
     return _one(release_schedule_by_month(t, [month], cfg))
 
 
-def hold_final_by_month(t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT) -> DataFrame:
+def hold_final_by_month(
+    t: CreditTables, months: list[int], cfg: CureConfig = DEFAULT, cured: DataFrame | None = None
+) -> DataFrame:
     """The hold check of each process month against its revised release schedule."""
-    return _hold(credit_cured_by_month(t, months, cfg), release_schedule_by_month(t, months, cfg))
+    schedule = release_schedule_by_month(t, months, cfg, cured)
+    return _hold(credit_cured_by_month(t, months, cfg) if cured is None else cured, schedule)
 
 
 def credit_hold_final(t: CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:

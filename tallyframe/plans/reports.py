@@ -16,7 +16,7 @@ from tallyframe.operators import sales as S
 from tallyframe.operators import stats as ST
 from tallyframe.operators import words as W
 from tallyframe.sources.sinks import sink_delimited
-from tallyframe.sources.tables import require_columns
+from tallyframe.sources.tables import conform_schema, require_columns
 
 # Declared schemas of the sales inputs.
 CATALOGUE_SCHEMA = T.StructType(
@@ -94,11 +94,11 @@ def radix_report_job(lines: DataFrame, target: str) -> DataFrame:
 def sales_report_job(purchases: DataFrame, catalogue: DataFrame, target: str) -> DataFrame:
     """Price sale lines, report unknown products and write each case's total.
 
-    Inputs are checked against their declared schemas first; the unmatched lines go to
-    ``target/unmatched`` and the totals to ``target/totals``.
+    Inputs are read with their declared schemas: a missing column stops the job, and a mistyped
+    field is null on its own row. The unmatched lines go to ``target/unmatched`` and the totals to
+    ``target/totals``.
     """
-    require_columns(purchases, {f.name: f.dataType for f in PURCHASES_SCHEMA.fields}, "purchases")
-    require_columns(catalogue, {f.name: f.dataType for f in CATALOGUE_SCHEMA.fields}, "catalogue")
+    purchases, catalogue = conform_schema(purchases, PURCHASES_SCHEMA), conform_schema(catalogue, CATALOGUE_SCHEMA)
     unmatched = S.purchases_unmatched(purchases, catalogue)
     sink_delimited(unmatched, f"{target}/unmatched", ["dataset", "sale_id"])
     totals = S.sales_total(purchases, catalogue)

@@ -8,7 +8,8 @@ from tallyframe.config import DEFAULT_MONTH, DEFAULT_RANGE
 from tallyframe.functions.periods import first_day, last_day, process_months, shift_month
 from tallyframe.plans import credit as C
 from tallyframe.plans import credit_jobs as J
-from tallyframe.runtime import file_fingerprint, work_path
+from tallyframe.plans import cure_reports as CR
+from tallyframe.runtime import file_fingerprint, new_run_folder, work_path
 from tallyframe.sources.tables import table_path
 
 M = DEFAULT_MONTH
@@ -447,13 +448,13 @@ _ZERO_BALANCE_INPUTS = ["benefits", "account_snapshots", "card_days"]
 
 
 def _job_target(spark: SparkSession, root: str, job: str) -> str:
-    """Output folder of a credit job in the shared work folder, keyed by its input files.
+    """Output folder of a credit job in the shared work folder, keyed by its input files and rules.
 
     A rerun on the same files writes into the same table (so only the month's partition is
-    replaced and a backfill resumes), while changed inputs get a table of their own.
+    replaced and a backfill resumes), while changed inputs or rules get a table of their own.
     """
     paths = [table_path(root, n) for n in _ZERO_BALANCE_INPUTS]
-    return work_path(spark, job, file_fingerprint(spark, paths))
+    return work_path(spark, job, file_fingerprint(spark, paths, C.DEFAULT, C.PLAN_VERSION))
 
 
 def credit_cure_month_run(spark: SparkSession, root: str) -> DataFrame:
@@ -478,6 +479,26 @@ def credit_cure_summary(spark: SparkSession, root: str) -> DataFrame:
     return J.credit_cure_summary(_tables(spark, root), *DEFAULT_RANGE)
 
 
+def credit_cure_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each rescheduled account met each condition of its cure rule."""
+    return CR.credit_cure_decisions(_tables(spark, root), M)
+
+
+def credit_cure_range_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts cured, held and released per month of the default range, rule and product."""
+    return CR.credit_cure_range_report(_tables(spark, root), *DEFAULT_RANGE, new_run_folder(spark, "cure_range_report"))
+
+
+def credit_cure_relapse(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts cured in 2023 and whether they fell overdue again within six months."""
+    return CR.credit_cure_relapse(_tables(spark, root), 202301, 202312, new_run_folder(spark, "cure_relapse"))
+
+
+def credit_delivery_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cure status of every rescheduled account in the process month, written for later use."""
+    return CR.credit_delivery_job(_tables(spark, root), M, last_day(M), work_path(spark, "credit_delivery"))
+
+
 LEDGER_MONTH_CLOSE_SQL = f"""
 WITH scoped AS (
   SELECT *, {_ym('run_date')} AS run_month FROM ledger_days

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,24 +58,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Order-independent hash of the files under ``paths``: names, sizes and modification times.
+def file_fingerprint(spark: SparkSession, paths: list[str], *settings: object) -> str:
+    """Hash of the files under ``paths`` (names, sizes and modification times) and of ``settings``.
 
-    A restartable job keys its output folder by this value, so a restart on the same files
-    resumes, while changed inputs start a new run.
+    A restartable job keys its output folder by this value, so a restart on the same files and
+    settings resumes, while a change of either starts a new run. The files are listed, not read.
     """
-    total = 0
+    jvm, conf = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    manifest = []
     for path in paths:
-        meta = spark.read.parquet(path).select(
-            F.col("_metadata.file_path"),
-            F.col("_metadata.file_size"),
-            F.col("_metadata.file_modification_time"),
-        ).distinct()
-        value = meta.agg(
-            F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
-        ).first()[0]
-        total = (total * 1_000_003 + int(value or 0)) % (1 << 61)
-    return f"{total:016x}"
+        top = jvm.org.apache.hadoop.fs.Path(path)
+        files = top.getFileSystem(conf).listFiles(top, True)
+        while files.hasNext():
+            file = files.next()
+            manifest.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr((sorted(manifest), settings)).encode()).hexdigest()[:16]
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -35,10 +36,11 @@ def require_columns(df: DataFrame, required: dict[str, T.DataType], table: str =
 
 
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select, order and cast columns to ``schema``; a missing column is an error."""
-    from pyspark.sql import functions as F
+    """Select, order and cast columns to ``schema``; a missing column is an error.
 
+    A field that cannot be cast becomes null on its own row.
+    """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise SchemaMismatch("missing columns: " + ", ".join(missing))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
