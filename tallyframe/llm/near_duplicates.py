@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.graph import connected_components
@@ -23,8 +23,11 @@ from tallyframe.llm.storage import stored
 from tallyframe.llm.text import batches, shingle_set
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Shingles of one index; a larger cluster is searched in pieces, and these in pairs of blocks.
-BLOCK_SHINGLES = 3_000_000
+#: Shingles of one block; a larger cluster is searched in pieces, and these in pairs of blocks. One
+#: task holds two blocks at most, about 60 bytes for each shingle.
+BLOCK_SHINGLES = 1_000_000
+#: Rows of the table that tells which texts may be searched, each with 64 bits. It is broadcast.
+FILTER_ROWS = 1 << 20
 #: Parts with so few shingles agree by chance; spare parts make up for leaving them out.
 SMALL_PART = 2
 
@@ -174,6 +177,22 @@ def _search(width: int, percent: int):
     return search
 
 
+def _perhaps_among(text: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of ``text`` whose ``doc_id`` may be a ``node``, so that few others are sent over the network.
+
+    The nodes set bits by their hash in a table of at most ``FILTER_ROWS`` rows. None of them is
+    missed; with far more nodes than bits, other rows pass too.
+    """
+
+    def place(key: str) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64(key), F.lit(FILTER_ROWS)), F.expr(f"shiftleft(1L, int(pmod(shiftright(xxhash64({key}), 32), 64)))")
+
+    row, bit = place("node")
+    marked = nodes.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    row, bit = place("doc_id")
+    return text.join(F.broadcast(marked), row == marked["row"]).where(F.col("bits").bitwiseAND(bit) != 0).select(*text.columns)
+
+
 def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are linked by similar shingle sets.
 
@@ -212,7 +231,7 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     placed = cut.join(blocks, ["component", "piece"]).withColumn("block", block).withColumn("other", other).select(
         "node", "component", "piece", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    searched = text.join(placed, text.doc_id == placed.node).groupBy("component", "piece", "low", "high")
+    searched = _perhaps_among(text, placed).join(placed, F.col("doc_id") == placed["node"]).groupBy("component", "piece", "low", "high")
     links = searched.applyInArrow(_search(width, percent), "a long, b long")
     found = connected_components(links)
     return (
