@@ -8,9 +8,10 @@ large share of all lines causes no skewed shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.periods import month_code
 from tallyframe.runtime import broadcast_if_small
 
 # Largest catalogue broadcast to every task; a bigger one is joined with a shuffle.
@@ -78,3 +79,48 @@ def sales_by_product(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.coalesce(F.max("c._listings"), F.lit(0)).cast("long").alias("listings"),
         F.coalesce(F.sum(F.col("p.quantity") * F.col("c._price_sum")), F.lit(0)).cast("decimal(38,2)").alias("value"),
     )
+
+
+#: Products of one sale that meet all its others in one task; larger sales are cut into such blocks.
+SALE_BLOCK = 500
+
+
+def bought_together(purchases: DataFrame) -> DataFrame:
+    """Pairs of products bought in the same sale: sales with both and with each, and their lift.
+
+    Lines with a product and a positive quantity count, and a product counts once per sale. The
+    lift is how much more often the two meet than if they were bought independently. A sale with
+    very many products is cut into blocks, each of which meets all its products in a task of its own.
+    """
+    sale = ["dataset", "sale_id"]
+    baskets = purchases.where("product is not null and quantity > 0").select(*sale, "product").distinct()
+    sizes = baskets.groupBy(*sale).agg(F.ceil(F.count(F.lit(1)) / SALE_BLOCK).alias("_blocks"))
+    sold = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_sales"))
+    cut = baskets.join(sizes, sale)
+    left = cut.select(*sale, F.pmod(F.xxhash64("product"), "_blocks").alias("_block"), F.col("product").alias("product_a"))
+    right = cut.select(*sale, F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)).alias("_block"), F.col("product").alias("product_b"))
+    pairs = left.join(right, [*sale, "_block"]).where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("together"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.select(F.col("product").alias(f"product_{side}"), F.col("_sales").alias(f"sales_{side}")), f"product_{side}")
+    total = sizes.agg(F.count(F.lit(1))).scalar()
+    lift = F.col("together").cast("double") * total / (F.col("sales_a").cast("double") * F.col("sales_b"))
+    return pairs.select("product_a", "product_b", "together", "sales_a", "sales_b", lift.alias("lift"))
+
+
+def sale_month(text: Column) -> Column:
+    """Month code of a date written as dd/mm/yy (of this century) or yyyy-mm-dd; null for anything else."""
+    short = F.when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{2}\\z"), F.concat(F.lit("20"), F.substring(text, 7, 2), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2)))
+    written = F.coalesce(short, F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z"), text))
+    return month_code(written.try_cast("date"))
+
+
+def sales_by_month(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Amounts sold and returned per calendar month and product type; lines without a real date have month null."""
+    cat = broadcast_if_small(catalogue.select("title", "type", "price"), CATALOGUE_BROADCAST_ROWS)
+    priced = purchases.join(cat, purchases["product"].eqNullSafe(cat["title"])).withColumn("amount", F.col("price") * F.col("quantity"))
+
+    def total(which: Column, sign: int) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("amount") * sign)), F.lit(0)).cast("decimal(38,2)")
+
+    dated = priced.where("amount is not null").groupBy(sale_month(F.col("sale_date")).alias("month"), "type")
+    return dated.agg(total(F.col("quantity") > 0, 1).alias("sold"), total(F.col("quantity") < 0, -1).alias("returned"))

@@ -6,10 +6,11 @@ else on that table, so the rules are not computed again for each use.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -146,3 +147,49 @@ def credit_delivery_job(t: C.CreditTables, month: int, run_date: dt.date, target
     write_partition(ready.where("reject_type is not null"), f"{base}/rejects", "process_month", month)
     parts = [read_table_or_empty(spark, f"{base}/{part}", DELIVERY_SCHEMA) for part in ("accounts", "rejects")]
     return parts[0].union(parts[1]).where(F.col("process_month") == month).select(*DELIVERY_SCHEMA.names)
+
+
+def credit_grace_sensitivity(t: C.CreditTables, month: int, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Accounts that each cure rule would cure in ``month`` under any other limit of days overdue.
+
+    An account's own limit is its worst days overdue in the rule's window, if it meets all other
+    conditions. ``added`` counts the accounts with exactly the limit ``grace_days``, ``accounts``
+    those with it or a smaller one.
+    """
+    # Without a limit, the rules cure every account that some limit cures.
+    lenient = dataclasses.replace(cfg, grace_days=2**31 - 1)
+    loans, cards = C.credit_loan_features(t, month, lenient), C.credit_card_features(t, month, lenient)
+    window = {"loan_standard": cfg.loan_streak, "loan_reduced": cfg.loan_streak, "card_minimum": cfg.card_minimum_streak, "card_full": cfg.card_full_streak}
+    days = loans.select(F.lit("loan").alias("kind"), "account_id", "month", "days_overdue").union(
+        cards.select(F.lit("card").alias("kind"), "account_id", "month", "days_overdue")
+    )
+    first = F.element_at(F.create_map(*(F.lit(x) for rule, n in window.items() for x in (rule, shift_month(month, 1 - n)))), F.col("rule"))
+    cures = C.cures_by_rule(t, [month], lenient).select("rule", "account_id", F.substring("rule", 1, 4).alias("kind"), first.alias("first"))
+    limits = cures.join(days, ["kind", "account_id"]).where("month >= first").groupBy("rule", "account_id").agg(F.max("days_overdue").alias("grace_days"))
+    added = limits.groupBy("rule", "grace_days").agg(F.count(F.lit(1)).alias("added"))
+    # One row per rule and limit is left, so a rule's rows fit one task.
+    return added.withColumn("accounts", F.sum("added").over(Window.partitionBy("rule").orderBy("grace_days")))
+
+
+def credit_overdue_migration(t: C.CreditTables, cfg: CureConfig = DEFAULT) -> DataFrame:
+    """Accounts moving between on time, late and unknown from each month to the next.
+
+    Rescheduled accounts, those made by a benefit no later than the month, are counted apart.
+    """
+    parts = [C.monthly_worst_overdue(t.get(f"{kind}_days")).withColumn("kind", F.lit(kind)) for kind in ("loan", "card")]
+    late = F.col("worst_overdue") > cfg.grace_days
+    state = F.when(late, "late").when(F.col("worst_overdue") >= 0, "on_time").otherwise("unknown")
+    states = parts[0].union(parts[1]).select("kind", "account_id", "month", state.alias("state"))
+    span = F.broadcast(states.groupBy("kind").agg(F.min("month").alias("_first"), F.max("month").alias("_last")))
+    # Each month's state stands in that month's row and in the one before.
+    here = states.select("kind", "account_id", "month", F.col("state").alias("from_state"), F.lit(None).cast("string").alias("to_state"))
+    before = states.select("kind", "account_id", shift_months_col(F.col("month"), -1).alias("month"), F.lit(None).cast("string"), "state")
+    moves = here.union(before).groupBy("kind", "account_id", "month").agg(
+        *(F.coalesce(F.max(c), F.lit("unknown")).alias(c) for c in ("from_state", "to_state"))
+    )
+    made = t.get("benefits").where("new_account_id is not null").groupBy(F.col("new_account_id").alias("account_id")).agg(
+        month_code(F.min("executed_on")).alias("_made")
+    )
+    inside = moves.join(span, "kind").where("month >= _first and month < _last").join(made, "account_id", "left")
+    rescheduled = F.coalesce(F.col("_made") <= F.col("month"), F.lit(False)).alias("rescheduled")
+    return inside.groupBy("kind", "month", rescheduled, "from_state", "to_state").agg(F.count(F.lit(1)).alias("accounts"))

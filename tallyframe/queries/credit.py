@@ -499,6 +499,38 @@ def credit_delivery_job(spark: SparkSession, root: str) -> DataFrame:
     return CR.credit_delivery_job(_tables(spark, root), M, last_day(M), work_path(spark, "credit_delivery"))
 
 
+def credit_grace_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that each cure rule would cure under any other limit of days overdue."""
+    return CR.credit_grace_sensitivity(_tables(spark, root), M)
+
+
+CREDIT_OVERDUE_MIGRATION_SQL = """
+WITH days AS (
+  SELECT 'loan' AS kind, account_id, day, days_overdue FROM loan_days
+  UNION ALL SELECT 'card', account_id, day, days_overdue FROM card_days
+),
+states AS (
+  SELECT kind, account_id, CAST(date_trunc('month', day) AS DATE) AS m,
+         CASE WHEN max(days_overdue) > 8 THEN 'late' WHEN max(days_overdue) >= 0 THEN 'on_time' ELSE 'unknown' END AS state
+  FROM days GROUP BY ALL
+),
+spans AS (SELECT kind, min(m) AS first, max(m) AS last FROM states GROUP BY kind),
+touched AS (SELECT kind, account_id, m FROM states UNION SELECT kind, account_id, CAST(m - INTERVAL 1 MONTH AS DATE) FROM states)
+SELECT t.kind, CAST(year(t.m) * 100 + month(t.m) AS INTEGER) AS month,
+       EXISTS (SELECT 1 FROM benefits b WHERE b.new_account_id = t.account_id AND b.executed_on <= last_day(t.m)) AS rescheduled,
+       coalesce(a.state, 'unknown') AS from_state, coalesce(z.state, 'unknown') AS to_state, count(*) AS accounts
+FROM touched t JOIN spans s ON s.kind = t.kind AND t.m >= s.first AND t.m < s.last
+LEFT JOIN states a ON a.kind = t.kind AND a.account_id = t.account_id AND a.m = t.m
+LEFT JOIN states z ON z.kind = t.kind AND z.account_id = t.account_id AND z.m = CAST(t.m + INTERVAL 1 MONTH AS DATE)
+GROUP BY ALL
+"""
+
+
+def credit_overdue_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Loans and cards moving between on time and late from each month to the next."""
+    return CR.credit_overdue_migration(_tables(spark, root, "loan_days", "card_days", "benefits"))
+
+
 LEDGER_MONTH_CLOSE_SQL = f"""
 WITH scoped AS (
   SELECT *, {_ym('run_date')} AS run_month FROM ledger_days

@@ -303,3 +303,21 @@ FROM flagged GROUP BY dataset, kind
 def line_file_quality(spark: SparkSession, root: str) -> DataFrame:
     """Lines, blank lines, valid values and bad lines of each number and integer file."""
     return L.line_file_quality(_lines(spark, root))
+
+
+LINE_FILE_DRIFT_SQL = f"""
+WITH {_PARSED_CTE},
+files AS (SELECT dataset, count(value) AS valid FROM parsed GROUP BY dataset),
+points AS (SELECT DISTINCT value AS x FROM parsed WHERE is_valid),
+shares AS (
+  SELECT f.dataset, x, count(*) FILTER (WHERE p.dataset = f.dataset AND value <= x) / any_value(f.valid) AS own,
+         count(*) FILTER (WHERE p.dataset <> f.dataset AND value <= x) / nullif(count(*) FILTER (WHERE p.dataset <> f.dataset), 0) AS other
+  FROM files f, points, parsed p WHERE is_valid AND f.valid > 0 GROUP BY f.dataset, x
+)
+SELECT f.dataset, f.valid, max(abs(own - other)) AS distance FROM files f LEFT JOIN shares USING (dataset) GROUP BY ALL
+"""
+
+
+def line_file_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the values of each number file are spread differently from those of all others."""
+    return S.distribution_distance(_parsed(spark, root))

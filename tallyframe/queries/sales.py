@@ -69,3 +69,42 @@ GROUP BY p.product
 def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Lines, quantity, catalogue listings and priced value of each product across all cases."""
     return S.sales_by_product(*_inputs(spark, root))
+
+
+SALES_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT dataset, sale_id, product FROM purchases WHERE product IS NOT NULL AND quantity > 0),
+sold AS (SELECT product, count(*) AS n FROM baskets GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS together
+  FROM baskets a JOIN baskets b ON a.dataset = b.dataset AND a.sale_id = b.sale_id AND a.product < b.product
+  GROUP BY ALL
+)
+SELECT product_a, product_b, together, a.n AS sales_a, b.n AS sales_b,
+       together * (SELECT count(DISTINCT (dataset, sale_id)) FROM baskets)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs JOIN sold a ON a.product = product_a JOIN sold b ON b.product = product_b
+"""
+
+
+def sales_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products bought in the same sale, with how much more often than chance they meet."""
+    return S.bought_together(scan_table(spark, root, "purchases"))
+
+
+SALES_MONTH_REPORT_SQL = r"""
+WITH dated AS (
+  SELECT c.type, p.quantity, c.price * p.quantity AS amount,
+         TRY_CAST(CASE WHEN regexp_full_match(sale_date, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
+                       THEN '20' || sale_date[7:8] || '-' || sale_date[4:5] || '-' || sale_date[1:2]
+                       WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN sale_date END AS DATE) AS day
+  FROM purchases p JOIN catalogue c ON p.product IS NOT DISTINCT FROM c.title
+)
+SELECT CAST(year(day) * 100 + month(day) AS INTEGER) AS month, type,
+       CAST(coalesce(sum(amount) FILTER (WHERE quantity > 0), 0) AS DECIMAL(38, 2)) AS sold,
+       CAST(coalesce(-sum(amount) FILTER (WHERE quantity < 0), 0) AS DECIMAL(38, 2)) AS returned
+FROM dated WHERE amount IS NOT NULL GROUP BY ALL
+"""
+
+
+def sales_month_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and returns per calendar month and product type."""
+    return S.sales_by_month(*_inputs(spark, root))

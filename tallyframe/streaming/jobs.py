@@ -196,7 +196,7 @@ def start_booking_log(
             .dropDuplicates(["seq"])
             .select("seq", "op", "customer_name", "hotel_name")
         )
-        new = spark.read.parquet(f"{base}/landing/batch_id={batch_id}").select("seq", "op", "customer_name", "hotel_name")
+        new = spark.read.parquet(f"{base}/landing/batch_id={batch_id}").dropDuplicates(["seq"]).select("seq", "op", "customer_name", "hotel_name")
 
         progress = _latest_per_hotel(read_table_or_empty(spark, f"{base}/progress", _PROGRESS_SCHEMA), batch_id)
         stored = _latest_per_hotel(
@@ -209,7 +209,7 @@ def start_booking_log(
         touched = (
             new.join(known, "hotel_name", "left_semi")
             .groupBy("hotel_name")
-            .agg(F.min("seq").alias("_first_new"))
+            .agg(F.min("seq").alias("_first_new"), F.max("seq").alias("_last_new"))
             .join(progress, "hotel_name", "left")
             .withColumn("_in_order", F.coalesce(F.col("_first_new") > F.col("last_seq"), F.lit(False)))
         )
@@ -218,7 +218,10 @@ def start_booking_log(
         begin = stored.join(onward, "hotel_name", "left_semi").unionByName(
             start_state.join(again, "hotel_name", "left_semi")
         )
-        entries = new.join(onward, "hotel_name", "left_semi").unionByName(landed.join(again, "hotel_name", "left_semi"))
+        entries = new.join(onward, "hotel_name", "left_semi")
+        if not again.isEmpty():
+            # Only hotels with late entries need what landed before.
+            entries = entries.unionByName(landed.join(again, "hotel_name", "left_semi"))
         settled, after = B.settle_hotels(begin, entries)
         settled = settled.checkpoint()
 
@@ -231,9 +234,7 @@ def start_booking_log(
         after.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
             "batch_id"
         ).option("partitionOverwriteMode", "dynamic").parquet(f"{base}/hotel_state")
-        last = landed.join(touched.select("hotel_name"), "hotel_name", "left_semi").groupBy("hotel_name").agg(
-            F.max("seq").alias("last_seq")
-        )
+        last = touched.select("hotel_name", F.greatest("last_seq", "_last_new").alias("last_seq"))
         last.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").partitionBy(
             "batch_id"
         ).option("partitionOverwriteMode", "dynamic").parquet(f"{base}/progress")

@@ -73,6 +73,12 @@ def test_decisions_say_which_condition_failed(tables):
     }
 
 
+def test_other_grace_limits(tables):
+    """Loan 2 has one month 9 days overdue; all others that meet every other condition need 8."""
+    got = [tuple(r) for r in CR.credit_grace_sensitivity(tables, M).collect()]
+    assert sorted(got) == [("card_full", 8, 1, 1), ("card_minimum", 8, 1, 1), ("loan_reduced", 8, 1, 1), ("loan_standard", 8, 1, 1), ("loan_standard", 9, 1, 2)]
+
+
 def test_a_recent_benefit_holds_a_cured_card(tables):
     assert [(r.account_id, r.release_month) for r in C.credit_held_cards(tables, M).collect()] == [(5, 202501)]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tallyframe.queries import credit as QC
 from tallyframe.queries import lines as QL
 from tallyframe.queries import sales as QS
 from tests.compare import assert_same_rows
@@ -30,6 +31,10 @@ PAIRS = [
     (QL.words_by_frequency, QL.WORDS_BY_FREQUENCY_SQL),
     (QS.sales_by_product, QS.SALES_BY_PRODUCT_SQL),
     (QL.line_file_quality, QL.LINE_FILE_QUALITY_SQL),
+    (QL.line_file_drift, QL.LINE_FILE_DRIFT_SQL),
+    (QS.sales_bought_together, QS.SALES_BOUGHT_TOGETHER_SQL),
+    (QS.sales_month_report, QS.SALES_MONTH_REPORT_SQL),
+    (QC.credit_overdue_migration, QC.CREDIT_OVERDUE_MIGRATION_SQL),
 ]
 
 
