@@ -311,6 +311,7 @@ _SETTLE_SCHEMA = T.StructType(
         T.StructField("capacity", T.LongType()),
         T.StructField("applied", T.BooleanType()),
         T.StructField("removed", T.BooleanType()),
+        T.StructField("rooms_before", T.LongType()),
     ]
 )
 
@@ -319,8 +320,8 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
     """Settle one chunk of one existing hotel's log, in seq order, from its carried state.
 
     Rows of kind ``H`` hold the hotel (``n`` = rooms available), ``Q`` the count of open
-    reservations per customer, ``E`` the entries. Returns ``E`` rows with outcomes and the
-    new ``H`` and ``Q`` state.
+    reservations per customer, ``E`` the entries. Returns ``E`` rows with outcomes and the rooms
+    available before (``rooms_before``) and after (``n``), and the new ``H`` and ``Q`` state.
     """
     hotel = pdf.loc[pdf["kind"] == "H"].iloc[0]
     name = hotel["hotel_name"]
@@ -335,6 +336,7 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
     custs = ev["customer_name"].to_numpy()
     applied = []
     removed = []
+    rooms = [avail]
     for op, c in zip(ops, custs):
         if op == "reserve":
             ok = avail is not None and avail > 0
@@ -352,6 +354,7 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
                     avail += 1
             applied.append(ok)
             removed.append(ok)
+        rooms.append(avail)
     live = {k: v for k, v in counts.items() if v > 0}
     n_e, n_q = len(ops), len(live)
     none_e, none_q = [None] * n_e, [None] * n_q
@@ -362,10 +365,11 @@ def _settle_hotel(pdf: pd.DataFrame) -> pd.DataFrame:
             "customer_name": list(custs) + [None] + list(live.keys()),
             "seq": pd.array(list(ev["seq"]) + [None] + none_q, dtype="Int64"),
             "op": list(ops) + [None] + none_q,
-            "n": pd.array(none_e + [avail] + list(live.values()), dtype="Int64"),
+            "n": pd.array(rooms[1:] + [avail] + list(live.values()), dtype="Int64"),
             "capacity": pd.array(none_e + [cap] + none_q, dtype="Int64"),
             "applied": pd.array(applied + [None] + none_q, dtype="boolean"),
             "removed": pd.array(removed + [None] + none_q, dtype="boolean"),
+            "rooms_before": pd.array(rooms[:-1] + [None] + none_q, dtype="Int64"),
         }
     )
 
@@ -475,6 +479,27 @@ def booking_ledger(
     return BookingResult(outcomes.select("seq", "op", "applied"), new_hotels, new_res)
 
 
+def hotel_full_spells(hotels: DataFrame, reservations: DataFrame, log: DataFrame) -> DataFrame:
+    """Each unbroken time in which a hotel had no room left, and the requests it refused then.
+
+    ``from_seq`` is the entry that took the last room (null if full from the start), ``to_seq`` the one
+    that freed a room again (null if still full at the end). A spell's number is the running count
+    of last rooms taken, so a hotel's history is spread over many tasks once it is settled.
+    """
+    entries = log_entries(log, "reserve", "cancel").select("seq", "op", "customer_name", "hotel_name")
+    known = first_hotels(hotels).select(F.col("name").alias("hotel_name"), "rooms_available")
+    settled, _ = settle_hotels(initial_hotel_state(hotels, reservations), entries.join(known, "hotel_name", "left_semi"))
+    filled, freed = (F.col("rooms_before") > 0) & (F.col("n") <= 0), (F.col("rooms_before") <= 0) & (F.col("n") > 0)
+    events = settled.select("hotel_name", "seq", filled.alias("filled"), freed.alias("freed"), ((F.col("op") == "reserve") & ~F.col("applied")).alias("refused"))
+    events = events.where("filled or freed or refused")
+    numbered = prefix_scan(events, ["hotel_name"], [F.col("seq")], F.col("filled").cast("int"), "_spell")
+    no = F.lit(False)
+    at_start = known.where("rooms_available <= 0").select("hotel_name", F.lit(None).cast("long").alias("seq"), no.alias("filled"), no.alias("freed"), no.alias("refused"), F.lit(0).cast("long").alias("_spell"))
+    return numbered.union(at_start).groupBy("hotel_name", "_spell").agg(
+        F.max(F.when(F.col("filled"), F.col("seq"))).alias("from_seq"), F.max(F.when(F.col("freed"), F.col("seq"))).alias("to_seq"), F.count_if("refused").alias("refused")
+    ).drop("_spell")
+
+
 def outcomes_at_unknown_hotels(events: DataFrame, reservations: DataFrame) -> DataFrame:
     """Entries at no existing hotel: reservations refused, cancellations remove but never apply."""
     pair = ["customer_name", "hotel_name"]

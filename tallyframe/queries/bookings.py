@@ -153,3 +153,8 @@ def reservation_book_job(spark: SparkSession, root: str) -> DataFrame:
     """Every reservation open after the whole log and all edits, with its customer."""
     guests, edits = scan_table(spark, root, "booking_guests"), scan_table(spark, root, "reservation_edits")
     return _reservation_book(spark, *_tables(spark, root), guests, edits, new_run_folder(spark, "reservation_book"))
+
+
+def hotel_full_spells(spark: SparkSession, root: str) -> DataFrame:
+    """When each hotel was full, and how many requests it turned away each time."""
+    return B.hotel_full_spells(*_tables(spark, root))
