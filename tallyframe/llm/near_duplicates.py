@@ -3,7 +3,9 @@
 1. Documents with equal shingle sets form one class; only classes go on.
 2. A class is cut into parts by token hash, in as many parts that two linked sets must agree
    on one of them entirely. Classes that share such a part meet in one cluster.
-3. In each cluster, an inverted index is searched for every set's partners: the lists of its
+3. Passages in common also tie unlike documents, so clusters are split: a small bitmap of each set
+   bounds from below by how much two sets differ, and only sets that may link stay together.
+4. In each cluster left, an inverted index is searched for every set's partners: the lists of its
    rarest shingles are merged into candidates, the long lists are only probed for these, and
    those with the required overlap are linked.
 """
@@ -26,6 +28,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles of one block; a larger cluster is searched in pieces, and these in pairs of blocks. One
 #: task holds two blocks at most, about 60 bytes for each shingle.
 BLOCK_SHINGLES = 1_000_000
+#: The same for bitmaps, which take up to two bits for each shingle; each counts ``BITMAP_COST`` more.
+BITMAP_SHINGLES, BITMAP_COST = 8_000_000, 200
 #: Rows of the table that tells which texts may be searched, each with 64 bits. It is broadcast.
 FILTER_ROWS = 1 << 20
 #: Parts with so few shingles agree by chance; spare parts make up for leaving them out.
@@ -71,23 +75,36 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate([_parts(shingles, percent, b, small) for b in (band, band - 1)])
 
 
+def parity_bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per hash bucket: whether it holds an odd number of shingles.
+
+    There are 64 buckets or more, a power of two not below the number of shingles. The bitmap of
+    half as many buckets is the exclusive or of the two halves. Bitmaps of two sets differ in no more
+    bits than the sets do in shingles.
+    """
+    buckets = 1 << max(6, (len(shingles) - 1).bit_length())
+    held = np.bincount((_mix(shingles) >> np.uint64(20)).astype(np.int64) & (buckets - 1), minlength=buckets)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
 def _describe(width: int, percent: int):
     def describe(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in batches(records, 2000):
-            sizes, low, high, parts = [], [], [], []
+            sizes, low, high, parts, bitmaps = [], [], [], [], []
             for text in record.column(1).to_pylist():
                 shingles = shingle_set(text, width)
                 sizes.append(len(shingles))
                 low.append(int(np.sum(_mix(shingles)).view(np.int64)))
                 high.append(int(np.sum(_mix(shingles ^ _ODD)).view(np.int64)))
                 parts.append(signatures(shingles, percent).view(np.int64))
+                bitmaps.append(parity_bitmap(shingles))
             lengths = np.cumsum([0, *map(len, parts)])
             yield pa.RecordBatch.from_arrays(
                 [
                     record.column(0), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(parts))),
+                    pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(parts))), pa.array(bitmaps, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "low", "high", "parts"],
+                names=["doc_id", "n_shingles", "low", "high", "parts", "bitmap"],
             )
 
     return describe
@@ -96,7 +113,7 @@ def _describe(width: int, percent: int):
 def _postings(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per signature and batch, so that no signature is frequent.
 
-    Further classes with the same signature are tied to the one before by a signature that
+    Further documents with the same signature are tied to the one before by a signature that
     only the two have.
     """
     for record in batches(records, 10_000):
@@ -116,6 +133,55 @@ def _postings(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+class _Groups:
+    """Groups of numbers that merge; ``label`` holds the group of each."""
+
+    def __init__(self, total: int):
+        self.label = np.arange(total)
+        self._members = [[i] for i in range(total)]
+
+    def merge(self, i: int, j: int) -> None:
+        a, b = self.label[i], self.label[j]
+        if a != b:
+            a, b = (a, b) if len(self._members[a]) >= len(self._members[b]) else (b, a)
+            self.label[self._members[b]] = a
+            self._members[a] += self._members[b]
+            self._members[b] = []
+
+
+def resembling_sets(sizes: np.ndarray, bitmaps: list[bytes], blocks: np.ndarray, percent: int) -> np.ndarray:
+    """Label of each set such that sets whose bitmaps allow a link, directly or through others, share a label.
+
+    Where there are two blocks, only sets of different blocks are compared.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, side = sizes[order], blocks[order]
+    across = len(np.unique(side)) > 1
+    groups = _Groups(len(order))
+    words = np.array([len(bitmaps[i]) // 8 for i in order])
+    before, start, folded = None, 0, 0
+    for width in np.unique(words).tolist():
+        first, last = np.searchsorted(words, [width, width + 1]).tolist()
+        own = np.frombuffer(b"".join(bitmaps[i] for i in order[first:last]), np.uint64).reshape(-1, width)
+        for i in range(first, last):
+            n, bits = int(sizes[i]), own[i - first]
+            least = int(np.searchsorted(sizes, -(-percent * n // 100)))
+            ranges = [(max(least, first), i, own, first, bits)]
+            if before is not None and folded * 2 == width and least < first:
+                ranges.append((max(least, start), first, before, start, bits[:folded] ^ bits[folded:]))
+            for low, high, table, offset, mine in ranges:
+                differing = np.bitwise_count(table[low - offset : high - offset] ^ mine).sum(axis=1, dtype=np.int64)
+                near = (differing * (100 + percent) <= (100 - percent) * (sizes[low:high] + n)) & (groups.label[low:high] != groups.label[i])
+                if across:
+                    near &= side[low:high] != side[i]
+                for j in (np.flatnonzero(near) + low).tolist():
+                    groups.merge(i, j)
+        before, start, folded = own, first, width
+    out = np.empty(len(order), np.int64)
+    out[order] = order[groups.label]
+    return out
+
+
 def linked_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.ndarray:
     """Label of each set such that linked sets, directly or through others, share a label.
 
@@ -134,7 +200,7 @@ def linked_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.
     token, total = rank[token], len(sets)
     lists = np.sort(token * total + np.repeat(np.arange(total), sizes))
     starts = np.searchsorted(lists, np.arange(len(frequency) + 1) * total)
-    label, members = np.arange(total), [[i] for i in range(total)]
+    groups = _Groups(total)
     end = 0
     for i, n in enumerate(sizes.tolist()):
         own, end = np.sort(token[end : end + n]), end + n
@@ -144,7 +210,7 @@ def linked_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.
         if not len(shared):
             continue
         found, count = np.unique(np.concatenate([lists[starts[t] : starts[t + 1]] for t in shared]) % total, return_counts=True)
-        near = (found < i) & (sizes[found] * 100 >= percent * n) & (label[found] != label[i])
+        near = (found < i) & (sizes[found] * 100 >= percent * n) & (groups.label[found] != groups.label[i])
         if across:
             near &= side[found] != side[i]
         found, count = found[near], count[near]
@@ -155,28 +221,52 @@ def linked_sets(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> np.
             at = np.minimum(np.searchsorted(lists, probe), len(lists) - 1)
             overlap = count[k : k + step] + (lists[at] == probe).reshape(len(long), len(some)).sum(axis=0)
             for j in some[100 * overlap >= percent * (n + sizes[some] - overlap)].tolist():
-                a, b = label[i], label[j]
-                if a != b:
-                    a, b = (a, b) if len(members[a]) >= len(members[b]) else (b, a)
-                    label[members[b]] = a
-                    members[a] += members[b]
-                    members[b] = []
+                groups.merge(i, j)
     out = np.empty(total, np.int64)
-    out[order] = order[label]
+    out[order] = order[groups.label]
     return out
 
 
+def _ties(table: pa.Table, label: np.ndarray) -> pa.Table:
+    nodes, other = table.column("node").to_numpy(), label != np.arange(len(label))
+    return pa.table({"a": nodes[other], "b": nodes[label[other]]})
+
+
+def _compare(percent: int):
+    def compare(table: pa.Table) -> pa.Table:
+        sizes, blocks = table.column("n_shingles").to_numpy(), table.column("block").to_numpy()
+        return _ties(table, resembling_sets(sizes, table.column("bitmap").to_pylist(), blocks, percent))
+
+    return compare
+
+
 def _search(width: int, percent: int):
     def search(table: pa.Table) -> pa.Table:
-        nodes = table.column("node").to_numpy()
         sets = [shingle_set(text.as_py(), width) for text in table.column("text")]
-        label = linked_sets(sets, table.column("block").to_numpy(), percent)
-        other = label != np.arange(len(label))
-        return pa.table({"a": nodes[other], "b": nodes[label[other]]})
+        return _ties(table, linked_sets(sets, table.column("block").to_numpy(), percent))
 
     return search
 
 
+def _placed(sizes: DataFrame, clusters: DataFrame, percent: int, cost: Column, most: int) -> DataFrame:
+    """Where each ``node`` is compared: one row per ``component``, ``piece`` and pair of blocks ``low``, ``high``.
+
+    A cluster that costs more than ``most`` is first cut by size: linked sets lie in one size band
+    or in two next to each other. Pieces still above it are cut into blocks.
+    """
+    sizes = sizes.join(clusters, "node").withColumn("cost", cost)
+    total = sizes.groupBy("component").agg(F.sum("cost").alias("total"))
+    band = F.floor(F.log("n_shingles") / -math.log(percent / 100) + 1e-9) if percent < 100 else F.col("n_shingles")
+    pieces = F.when(F.col("total") > most, F.array(band, band - 1)).otherwise(F.array(F.lit(-2).cast("long")))
+    cut = stored(sizes.join(total, "component").withColumn("piece", F.explode(pieces)))
+    blocks = cut.groupBy("component", "piece").agg(F.ceil(F.sum("cost") / most).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return cut.join(blocks, ["component", "piece"]).withColumn("block", block).withColumn("other", other).select(
+        "node", "component", "piece", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+
+
 def _perhaps_among(text: DataFrame, nodes: DataFrame) -> DataFrame:
     """Rows of ``text`` whose ``doc_id`` may be a ``node``, so that few others are sent over the network.
 
@@ -207,32 +297,26 @@ def near_duplicate_components(documents: DataFrame, width: int = 5, percent: int
     Rows that repeat a ``doc_id`` are one document, whose set is that of each of its texts.
     """
     text = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    described = stored(text.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, low long, high long, parts array<long>"))
+    described = stored(text.mapInArrow(_describe(width, percent), "doc_id long, n_shingles long, low long, high long, parts array<long>, bitmap binary"))
     sets = ["n_shingles", "low", "high"]
     known = described.where("doc_id is not null and n_shingles > 0")
-    classes = known.groupBy(*sets).agg(F.min("doc_id").alias("node"), F.first("parts").alias("parts"))
-    postings = classes.select("node", "parts").mapInArrow(_postings, "part long, node long")
+    classes = known.groupBy(*sets).agg(F.min("doc_id").alias("node"))
+    members = stored(known.select("doc_id", *sets).join(classes, sets).select("doc_id", "n_shingles", "node"))
+    postings = known.select("doc_id", "parts").mapInArrow(_postings, "part long, node long")
     before = F.lag("node").over(Window.partitionBy("part").orderBy("node"))
     ties = postings.withColumn("before", before).where("before is not null").select("before", "node").distinct()
-    clusters = stored(connected_components(ties))
-
-    members = known.select("doc_id", *sets).join(classes.select(*sets, "node"), sets).select("doc_id", "n_shingles", "node")
-    members = stored(members)
-    sizes = members.where("doc_id = node").select("node", "n_shingles").distinct().join(clusters, "node")
-    # A cluster too large for one index is first cut by size: linked sets lie in one size band or
-    # in two next to each other.
-    total = sizes.groupBy("component").agg(F.sum("n_shingles").alias("total"))
-    band = F.floor(F.log("n_shingles") / -math.log(percent / 100) + 1e-9) if percent < 100 else F.col("n_shingles")
-    pieces = F.when(F.col("total") > BLOCK_SHINGLES, F.array(band, band - 1)).otherwise(F.array(F.lit(-2).cast("long")))
-    cut = stored(sizes.join(total, "component").withColumn("piece", F.explode(pieces)))
-    blocks = cut.groupBy("component", "piece").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = cut.join(blocks, ["component", "piece"]).withColumn("block", block).withColumn("other", other).select(
-        "node", "component", "piece", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-    searched = _perhaps_among(text, placed).join(placed, F.col("doc_id") == placed["node"]).groupBy("component", "piece", "low", "high")
-    links = searched.applyInArrow(_search(width, percent), "a long, b long")
+    for end, name in (("before", "a"), ("node", "b")):
+        ties = ties.join(members.select(F.col("doc_id").alias(end), F.col("node").alias(name)), end)
+    clusters = connected_components(ties.select("a", "b"))
+
+    sizes = members.where("doc_id = node").select("node", "n_shingles").distinct()
+    groups = ["component", "piece", "low", "high"]
+    placed = _placed(sizes, clusters, percent, F.col("n_shingles") + BITMAP_COST, BITMAP_SHINGLES)
+    bitmaps = known.select("doc_id", "n_shingles", "bitmap").join(placed, F.col("doc_id") == placed["node"])
+    clusters = connected_components(bitmaps.groupBy(*groups).applyInArrow(_compare(percent), "a long, b long"))
+    placed = _placed(sizes, clusters, percent, F.col("n_shingles"), BLOCK_SHINGLES)
+    searched = _perhaps_among(text, placed).join(placed, F.col("doc_id") == placed["node"])
+    links = searched.groupBy(*groups).applyInArrow(_search(width, percent), "a long, b long")
     found = connected_components(links)
     return (
         described.select("doc_id", "n_shingles")
