@@ -124,3 +124,27 @@ def sales_by_month(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     dated = priced.where("amount is not null").groupBy(sale_month(F.col("sale_date")).alias("month"), "type")
     return dated.agg(total(F.col("quantity") > 0, 1).alias("sold"), total(F.col("quantity") < 0, -1).alias("returned"))
+
+
+#: Catalogue titles that a product is compared with in one row.
+TITLE_BLOCK = 500
+
+
+def title_repairs(purchases: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The nearest catalogue title for each product sold under an unknown name, with the sales at stake.
+
+    The distance is the least number of characters to insert, delete or replace; of equally near
+    titles the first in code point order is suggested. Lines are first reduced to one row per
+    unknown product. Each of these meets the titles in blocks, so that a large catalogue is
+    spread over tasks too. Without any title, suggestion and distance are null.
+    """
+    unknown = purchases_unmatched(purchases, catalogue).where("product is not null").groupBy("product").agg(
+        F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity")
+    )
+    titles = catalogue.where("title is not null").select("title").distinct()
+    blocks = F.greatest(F.ceil(titles.agg(F.count(F.lit(1))).scalar() / TITLE_BLOCK), F.lit(1))
+    listed = titles.groupBy(F.pmod(F.xxhash64("title"), blocks).alias("_block")).agg(F.collect_list("title").alias("_titles"))
+    near = F.array_min(F.transform("_titles", lambda t: F.struct(F.levenshtein("product", t).alias("distance"), t.alias("title"))))
+    met = unknown.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).join(listed, "_block", "left")
+    best = met.groupBy("product", "lines", "quantity").agg(F.min(near).alias("_best"))
+    return best.select("product", F.col("_best.title").alias("suggestion"), F.col("_best.distance").alias("distance"), "lines", "quantity")

@@ -108,3 +108,8 @@ FROM dated WHERE amount IS NOT NULL GROUP BY ALL
 def sales_month_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales and returns per calendar month and product type."""
     return S.sales_by_month(*_inputs(spark, root))
+
+
+def sales_title_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The closest catalogue title for each product sold under an unknown name, so that misspelt lines can be mended."""
+    return S.title_repairs(*_inputs(spark, root))
