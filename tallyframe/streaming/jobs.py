@@ -130,18 +130,21 @@ def start_ledger_month_close(
 ) -> StreamingQuery:
     """Account master of every run month, recomputed for the run months a batch touches.
 
-    Loads are landed under ``landing/run_month=M/batch_id=N``; the master of month M reads
-    only that month's landing partitions, so a late load recomputes just its own month.
+    The rows in the master's scope are landed under ``landing/run_month=M/batch_id=N``; the master
+    of month M reads only that month's landing partitions, so a late load recomputes just its own
+    month. Before they are written, the rows are dealt by month into tasks of bounded size, since
+    a write by partition sorts all rows of a task.
     """
     base = state.rstrip("/")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = batch.withColumn("run_month", month_code("run_date")).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(staged, f"{base}/landing", ["run_month", "batch_id"])
-        months = sorted(r[0] for r in staged.select("run_month").distinct().collect())
+        months = sorted(r[0] for r in batch.select(month_code("run_date")).distinct().collect())
         if not months:
             return
-        landed = batch.sparkSession.read.parquet(f"{base}/landing").filter(F.col("run_month").isin(*months))
+        scoped = C.scoped_ledger_by_month(C.CreditTables(ledger_days=batch), months, cfg)
+        staged = scoped.withColumnRenamed("process_month", "run_month").withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(staged.hint("rebalance", "run_month"), f"{base}/landing", ["run_month", "batch_id"])
+        landed = read_table_or_empty(batch.sparkSession, f"{base}/landing", staged.schema).filter(F.col("run_month").isin(*months))
         t = C.CreditTables(ledger_days=landed, parties=parties)
         result = C.credit_account_master_by_month(t, months, cfg).withColumnRenamed("process_month", "month")
         replace_partitions(result, f"{base}/result", ["month"])

@@ -94,6 +94,37 @@ def test_ledger_month_close_stream_restart(spark, folders):
     assert_same_rows(S.ledger_month_close_result(spark, state), want)
 
 
+def test_ledger_loads_land_in_one_file_a_month(spark, folders):
+    """Small loads of mixed months are dealt by month before they are written, not sorted in each reading task."""
+    src, _, state = folders
+    loads = spark.range(0, 400, 1, 4).selectExpr(
+        "1L AS account_id", "2L AS party_id", "'0001' AS currency", "make_date(2024, 1 + id % 3, 5) AS run_date", "make_date(2024, 1, 5) AS day",
+        "'LOAN' AS source_system", "if(id % 100 < 75, '1401', '2101') AS ledger_code", "1 AS currency_key", "'N' AS charge_flag", "'P' AS product_code",
+        "'RET' AS segment", "CAST(id AS DECIMAL(23,6)) AS closing_balance", "CAST(id AS DECIMAL(23,6)) AS average_balance",
+    )
+    loads.write.parquet(src)
+    parties = spark.read.parquet(os.path.join(data_dir("sf0.01"), "parties.parquet"))
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")
+    try:
+        S.start_ledger_month_close(spark.readStream.schema(loads.schema).parquet(src), parties, state, trigger=UNTIL_DONE).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    landed = spark.read.parquet(f"{state}/landing").select("run_month", F.input_file_name().alias("file"))
+    files = landed.groupBy("run_month").agg(F.count_distinct("file"), F.count("*")).collect()
+    assert sorted(map(tuple, files)) == [(202401, 1, 100), (202402, 1, 100), (202403, 1, 100)]
+    assert_same_rows(S.ledger_month_close_result(spark, state), [(m, 1, 2, "P") for m in (202401, 202402, 202403)])
+
+
+def test_ledger_loads_out_of_scope_give_an_empty_master(spark, folders):
+    src, _, state = folders
+    table = spark.read.parquet(os.path.join(data_dir("sf0.01"), "ledger_days.parquet"))
+    table.filter("charge_flag <> 'N'").write.parquet(src)
+    parties = spark.read.parquet(os.path.join(data_dir("sf0.01"), "parties.parquet"))
+    S.start_ledger_month_close(spark.readStream.schema(table.schema).parquet(src), parties, state, trigger=UNTIL_DONE).awaitTermination()
+    assert S.ledger_month_close_result(spark, state).isEmpty()
+
+
 def test_booking_log_stream_restart(spark, folders):
     src, landing, state = folders
     root = data_dir("sf0.01")
