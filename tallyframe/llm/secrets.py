@@ -39,6 +39,8 @@ ALPHABETS = {
 LEARNT, HELD_OUT = 1000, 2000
 #: One ordinary word in so many is held out.
 HELD_SHARE = 10
+#: Held-out words joined in one row, and thresholds tried.
+JOINED, STEPS = 1000, 1000
 #: Share of a pair's probability that is spread evenly over all characters.
 EVEN = 0.1
 FIRST, CHARACTERS = 33, 94
@@ -108,12 +110,11 @@ def known_formats(documents: DataFrame) -> DataFrame:
 
 
 def samples_from_known(found: DataFrame) -> DataFrame:
-    """Labelled strings: values in a known format are random, other long words beside them are not."""
-    holding = found.where(F.size("assign") + F.size("access") + F.size("hex") > 0)
+    """Labelled strings of all documents: values in a known format are random, other long words are not."""
     values = F.flatten(F.array("assign.value", "access.value", "hex.value"))
     words = F.array_except(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0)), values)
-    random = holding.select(F.explode(values).alias("value"), F.lit(True).alias("random"))
-    return random.union(holding.select(F.explode(words).alias("value"), F.lit(False).alias("random")))
+    labelled = lambda strings, random: F.transform(strings, lambda v: F.struct(v.alias("value"), F.lit(random).alias("random")))
+    return found.select(F.inline(F.concat(labelled(values, True), labelled(words, False))))
 
 
 def random_strings(alphabet: str, number: int, length: int, seed: int) -> list[str]:
@@ -125,16 +126,17 @@ def random_strings(alphabet: str, number: int, length: int, seed: int) -> list[s
 def pair_ratios(samples: DataFrame) -> list[float]:
     """For each pair of printable ASCII characters, the log-likelihood ratio of the second.
 
-    Two first-order Markov models are counted over all ``samples`` (``value``, ``random``), one of
-    random strings and one of ordinary ones. A pair that neither has seen has a ratio near 0.
+    Two first-order Markov models are counted over all ``samples`` (``value``, ``random`` and how
+    often they occur, ``n``), one of random strings and one of ordinary ones. A pair that neither
+    has seen has a ratio near 0.
     The random model also learns from strings over each of ``ALPHABETS``; all samples together
     weigh no more in it than one alphabet.
     """
     code = lambda i: F.ascii(F.substring("value", i, F.lit(1))) - FIRST
-    places = samples.where(F.length("value") > 1).select("random", "value", F.explode(F.expr("sequence(1, length(value) - 1)")).alias("i"))
-    pairs = places.select("random", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b"))
+    places = samples.where(F.length("value") > 1).select("random", "value", "n", F.explode(F.expr("sequence(1, length(value) - 1)")).alias("i"))
+    pairs = places.select("random", "n", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b"))
     inside = F.col("a").between(0, CHARACTERS - 1) & F.col("b").between(0, CHARACTERS - 1)
-    counts = {(r["random"], r["a"], r["b"]): r["count"] for r in pairs.where(inside).groupBy("random", "a", "b").count().collect()}
+    counts = {(r["random"], r["a"], r["b"]): r["n"] for r in pairs.where(inside).groupBy("random", "a", "b").agg(F.sum("n").alias("n")).collect()}
     drawn = Counter(
         (True, ord(a) - FIRST, ord(b) - FIRST)
         for alphabet in ALPHABETS.values() for text in random_strings(alphabet, LEARNT, 64, 1) for a, b in zip(text, text[1:])
@@ -166,24 +168,25 @@ def mean_ratio(text: str, ratios: list[float]) -> float:
     return sum(ratios[(ord(a) - FIRST) * CHARACTERS + ord(b) - FIRST] for a, b in zip(text, text[1:])) / (len(text) - 1)
 
 
-def least_randomness(words: list[str], ratios: list[float]) -> float:
+def least_randomness(words: DataFrame, ratios: list[float]) -> float:
     """The ``randomness`` from which a string counts as random.
 
     It is set on the shortest strings judged, those of 16 characters, which vary most: random ones
-    of each alphabet, and ordinary ``words`` joined to that length. The misses of the worst
-    alphabet and the ordinary strings taken for random are the fewest there.
+    of each alphabet, and all ordinary ``words`` (``value``), joined and cut to that length. The
+    misses of the worst alphabet and the ordinary strings taken for random are the fewest there.
     """
-    joined, strings = "", []
-    for word in words:
-        joined = f"{joined}_{word}" if joined else word
-        if len(joined) >= 16:
-            strings.append(joined)
-            joined = ""
-    ordinary = np.sort([mean_ratio(text, ratios) for text in strings])
     random = [np.sort([mean_ratio(t, ratios) for t in random_strings(alphabet, HELD_OUT, 16, 2)]) for alphabet in ALPHABETS.values()]
-    steps = np.linspace(min(scores[0] for scores in random), max(scores[-1] for scores in random), 1000)
+    low, high = float(min(scores[0] for scores in random)), float(max(scores[-1] for scores in random))
+    steps = np.linspace(low, high, STEPS)
     missed = np.max([np.searchsorted(scores, steps) / len(scores) for scores in random], axis=0)
-    wrong = 1 - np.searchsorted(ordinary, steps) / len(ordinary) if len(ordinary) else np.zeros(len(steps))
+    group = F.pmod(F.xxhash64("value", F.lit("group")), F.lit(words.count() // JOINED + 1))
+    joined = words.groupBy(group).agg(F.array_join(F.sort_array(F.collect_list("value")), "_").alias("joined"))
+    strings = joined.select(F.explode(F.regexp_extract_all("joined", F.lit(".{16}"), F.lit(0))).alias("value"))
+    reached = F.floor((randomness(F.col("value"), ratios) - low) / (high - low) * (STEPS - 1)) + 1
+    ordinary = np.zeros(STEPS + 1)
+    for row in strings.groupBy(F.greatest(F.lit(0), F.least(F.lit(STEPS), reached)).cast("int").alias("reached")).count().collect():
+        ordinary[row["reached"]] = row["count"]
+    wrong = 1 - np.cumsum(ordinary)[:-1] / max(1, ordinary.sum())
     best = np.flatnonzero(missed + wrong == np.min(missed + wrong))
     return float(steps[best[len(best) // 2]])
 
@@ -193,18 +196,17 @@ def find_secrets(documents: DataFrame, samples: DataFrame | None = None) -> Data
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored and a null text counts as
     empty. ``samples`` (``value``, ``random``) train the character models and set the threshold
-    between them; by default they are the documents' own values in known formats and the ordinary
-    words beside them. Returns one row per row, repeated ones too, and none for an empty table:
+    between them; by default they are all values in known formats and all other long words of the
+    documents. Returns one row per row, repeated ones too, and none for an empty table:
     ``doc_id`` and the spans (``start``, ``end``, ``value``) in characters, end exclusive, of
     ``assign``, ``access``, ``hex`` and ``random``, the last ones apart from all others.
     """
     found = known_formats(documents)
-    held = stored(found.where(F.size("assign") + F.size("access") + F.size("hex") > 0)) if samples is None else None
-    samples = samples if held is None else samples_from_known(held)
+    samples = samples_from_known(found) if samples is None else samples
+    samples = stored(samples.groupBy("value", "random").agg(F.count("*").alias("n")))
     aside = ~F.col("random") & (F.length("value") > 1) & (F.pmod(F.xxhash64("value"), F.lit(HELD_SHARE)) == 0)
     ratios = pair_ratios(samples.where(~aside))
-    words = samples.where(aside).select("value").distinct().orderBy(F.xxhash64("value")).limit(HELD_OUT).collect()
-    least = least_randomness([row["value"] for row in words if row["value"].isascii() and row["value"].isprintable() and " " not in row["value"]], ratios)
+    least = least_randomness(samples.where(aside & F.col("value").rlike("^[!-~]+$")).select("value"), ratios)
     known = F.concat("assign", "access", "hex")
     strings = F.filter(_spans(F.col("text"), STRING), lambda s: randomness(s["value"], ratios) >= least)
     return found.select("doc_id", "assign", "access", "hex", _apart(strings, known).alias("random"))
