number_run_job: match each number line once

Symptom: describing number files took many times more CPU than reading them.
Evidence: parsing named its own steps repeatedly, so each line went through dozens of regular expressions, and the filter on valid lines parsed every line again. On 369,277 lines the tasks took 10,098 s per GB of input, 6,611 of them JVM CPU.
Fix: one regular expression finds the number with its blanks and underscores; bad lines are dropped after values are counted, not by a filter that parses again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1181 -> 290 s, shuffle 0.27 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 5512 -> 738 s, shuffle 1.92 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.66 GB, longest task 189 -> 108 s, peak JVM execution memory of a task 439 -> 439 MB; with hot keys, at 1 GB of input CPU 1151 -> 328 s, shuffle 0.27 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.14 GB, longest task 32 -> 15 s, peak JVM execution memory of a task 270 -> 270 MB.

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyframe.functions.text import strip_unicode
+from tallyframe.functions.text import WHITESPACE_CLASS
 
 # An underscore that is not between two ASCII digits.
 MISPLACED_UNDERSCORE = r"(?:^|[^0-9])_|_(?:[^0-9]|$)"
-# Optional sign, digits with an optional decimal point (at least one digit), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+# Digits that single underscores may part. The possessive ``+`` keeps Java from recursing once per group.
+_DIGITS = r"[0-9]++(?:_[0-9]++)*+"
+# Optional sign, digits with an optional decimal point (at least one digit), optional exponent;
+# whitespace around the number stays outside the group.
+DECIMAL_LINE = (
+    rf"^{WHITESPACE_CLASS}*([+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?){WHITESPACE_CLASS}*$"
+)
 # Optional sign and digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -24,9 +29,8 @@ def parse_double(raw: Column) -> Column:
     """The finite double a line holds, or null.
 
     The pattern is checked first because Spark's own cast accepts forms such as ``1d``,
-    ``0x1p3``, ``nan`` and ``inf`` and would round overflow to infinity.
+    ``0x1p3``, ``nan`` and ``inf``. The cast rounds overflow to infinity, which becomes null. Each
+    step names the one before it once, so a line is matched once.
     """
-    text = without_underscores(strip_unicode(raw))
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value)
+    number = F.translate(F.regexp_extract(raw, DECIMAL_LINE, 1), "_", "").try_cast("double")
+    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))

@@ -21,6 +21,15 @@ def test_numbers_of_any_length(spark):
     assert [r[2] for r in got] == ["0", "0", "#VALUE!", "#VALUE!", "A", "#VALUE!", "7"]
 
 
+def test_numbers_in_odd_lines(spark):
+    """Made-up lines: only plain finite decimals count, with whitespace around them and underscores between digits."""
+    good = {"\u3000 5\r\n": 5.0, "+.5": 0.5, "5.": 5.0, "-0": -0.0, "1_0.2_5e-0_1": 1.025, "1E3\x1c": 1000.0, "1_" * 50_000 + "e1": None, "1e308": 1e308}
+    bad = [None, "", " ", ".", "+", "e5", "1e", "1 2", "1\n2", "_1", "1_", "1_.5", "1._5", "1e_5", "+_1", "1d", "0x1p3", "nan", "inf", "-1e999", "1e999", "٣", "1,5", "\u200b5", "1" + " " * 50_000 + "x"]
+    lines = good | dict.fromkeys(bad)
+    got = spark.createDataFrame([(x,) for x in lines], "raw string").select(parse_double(F.col("raw"))).collect()
+    assert [repr(r[0]) for r in got] == [repr(x) for x in lines.values()]
+
+
 def test_reports_keep_blanks(spark, tmp_path):
     rows = [(1, " lamp "), (2, "\t5"), (3, "plain")]
     sink_delimited(spark.createDataFrame(rows, "n int, title string"), str(tmp_path / "r"), ["n"], sep=";")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from tallyframe.operators.lines import numeric_parse
+from tallyframe.operators.stats import moments, value_counts
 from tallyframe.queries import bookings as QB
 from tallyframe.queries import credit as QC
 from tallyframe.queries import lines as QL
@@ -54,3 +56,10 @@ def test_line_kind_filter_reaches_the_scan(spark):
     plan = _plan(QL.line_stats_describe(spark, data_dir("sf0.01")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "text_lines" in line]
     assert scans and all("StringStartsWith(dataset,readings_)" in line for line in scans)
+
+
+@pytest.mark.parametrize("measure", [moments, value_counts])
+def test_statistics_match_each_line_once(spark, measure):
+    lines = spark.createDataFrame([("a", 1, 1, "5")], "dataset string, dataset_ord int, line_no long, raw string")
+    plan = _plan(measure(numeric_parse(lines))).lower()
+    assert plan.count("regexp") + plan.count("rlike") == 1
