op10_exact_dedup: verify chunks by digest instead of shuffling them

Symptom: finding exact duplicates shuffled more than the size of its input.
Evidence: at 0.51 GB it wrote 620 MB of shuffle, 573 MB of them the contents of all chunks, sent to verify that no identifier stands for two contents.
Fix: send each chunk's SHA-256 digest for that check; texts were already told apart by that digest when the copies are dropped.
Effect: at 0.6 GB of input CPU 251 -> 260 s, shuffle 0.76 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 138 -> 71 MB; at 6 GB of input CPU 1041 -> 866 s, shuffle 7.66 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 12.62 -> 12.62 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 239 -> 134 MB; with hot keys, at 0.6 GB of input CPU 204 -> 196 s, shuffle 0.24 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 71 MB.

@@ -1,8 +1,8 @@
 """Exact duplicates by content-defined chunk recipes.
 
 A text is cut where its own bytes say so, each chunk gets an identifier, and texts are equal
-when their ordered identifier lists are. The chunks move once, to verify that no identifier
-stands for two contents; after that only the short lists do.
+when their ordered identifier lists are. Each chunk's SHA-256 digest moves once, to verify that
+no identifier stands for two contents; after that only the short lists do.
 """
 
 from __future__ import annotations
@@ -68,23 +68,25 @@ def _recipes(salt: int):
     return recipes
 
 
-def _contents(salt: int):
-    def contents(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _digests(salt: int):
+    """Identifier and SHA-256 digest of each chunk, once per batch."""
+
+    def digests(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for record in batches(records):
             found = {c for t in record.column(1).to_pylist() for c in chunks(t or b"")}
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_identifier(c, salt) for c in found], pa.binary()), pa.array(found, pa.binary())],
-                names=["id", "chunk"],
+                [pa.array([_identifier(c, salt) for c in found], pa.binary()), pa.array([hashlib.sha256(c).digest() for c in found], pa.binary())],
+                names=["id", "digest"],
             )
 
-    return contents
+    return digests
 
 
 def chunk_recipes(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, ``row`` number, ``recipe`` and ``text_sha256``; equal recipes mean equal texts."""
     text = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     for salt in count():
-        distinct = text.mapInArrow(_contents(salt), "id binary, chunk binary").groupBy("id", "chunk").agg(F.count("*"))
+        distinct = text.mapInArrow(_digests(salt), "id binary, digest binary").groupBy("id", "digest").agg(F.count("*"))
         if distinct.groupBy("id").count().where("count > 1").isEmpty():
             break
     recipes = text.mapInArrow(_recipes(salt), "doc_id long, recipe binary, text_sha256 string")
